@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.plans import analytics
+from caseflow.plans import analytics, forum, notifications, status, updates, views
 from caseflow.session import configure
+from caseflow.sources import requests as request_log
 from caseflow.sources.tables import Tables
 
 
@@ -112,3 +113,198 @@ def email_domain_check(spark: SparkSession, root: str) -> DataFrame:
 def build_incident_analytics(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return analytics.build_incident_analytics(t.incident_types, t.incidents)
+
+
+# Read views ----------------------------------------------------------------------------------
+
+
+def search_incidents(spark: SparkSession, root: str, **filters: str | None) -> DataFrame:
+    t = _tables(spark, root)
+    return views.search_incidents(
+        t.incidents, t.incident_types, t.locations, t.users, t.incident_assignments, **filters
+    )
+
+
+def incident_detail(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return views.incident_detail(
+        t.incidents, t.incident_types, t.locations, t.users, t.incident_assignments, t.incident_media
+    )
+
+
+def status_history_view(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return views.status_history_view(t.status_history, t.users)
+
+
+def comments_public(spark: SparkSession, root: str, include_internal: bool = False) -> DataFrame:
+    t = _tables(spark, root)
+    return views.comments_public(t.incident_comments, t.users, include_internal)
+
+
+def assignments_view(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return views.assignments_view(t.incident_assignments, t.users)
+
+
+def photos_view(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return views.photos_view(t.incident_media, t.users)
+
+
+def notifications_unread(spark: SparkSession, root: str, unread_only: bool = True) -> DataFrame:
+    t = _tables(spark, root)
+    return views.notifications_view(t.notifications, t.incidents, t.incident_types, unread_only)
+
+
+def users_by_role(spark: SparkSession, root: str, role: str | None = None, active_only: bool = True) -> DataFrame:
+    return views.users_by_role(_tables(spark, root).users, role, active_only)
+
+
+def latest_history(spark: SparkSession, root: str) -> DataFrame:
+    return views.latest_history(_tables(spark, root).status_history)
+
+
+def current_assignment(spark: SparkSession, root: str) -> DataFrame:
+    return views.current_assignment(_tables(spark, root).incident_assignments)
+
+
+def check_active_assignments(spark: SparkSession, root: str) -> DataFrame:
+    return views.check_active_assignments(_tables(spark, root).incident_assignments)
+
+
+def dimension_listings(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return views.dimension_listings(t.incident_types, t.locations)
+
+
+# Request log ---------------------------------------------------------------------------------
+
+
+def parse_api_requests(spark: SparkSession, root: str) -> DataFrame:
+    return request_log.parse_api_requests(_tables(spark, root).api_requests)
+
+
+def quarantine_bad_requests(spark: SparkSession, root: str) -> DataFrame:
+    return request_log.quarantine_bad_requests(_tables(spark, root).api_requests)
+
+
+# Status, assignments, resolutions ------------------------------------------------------------
+
+
+def status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return status.status_transitions(t.api_requests, t.incidents, t.status_history)
+
+
+def incidents_after_status(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return status.incidents_after_status(t.api_requests, t.incidents)
+
+
+def apply_assignments(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return status.apply_assignments(t.api_requests, t.incidents, t.users, t.incident_assignments)
+
+
+def assignment_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return status.assignment_history(t.api_requests, t.incidents, t.users)
+
+
+def apply_resolutions(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return status.apply_resolutions(t.api_requests, t.incidents, t.incident_assignments)
+
+
+def resolution_comments(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return status.resolution_comments(t.api_requests, t.incidents, t.incident_comments)
+
+
+def status_and_assignment_log(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return status.status_and_assignment_log(t.api_requests, t.incidents, t.users)
+
+
+# Notifications -------------------------------------------------------------------------------
+
+
+def derive_notifications(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return notifications.derive_notifications(t.status_history, t.incident_comments, t.incidents, t.users)
+
+
+def batch_notifications(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    log = status.status_and_assignment_log(t.api_requests, t.incidents, t.users)
+    new_comments = updates.append_comments(t.api_requests, t.incidents, t.users, t.incident_comments)
+    closing = status.resolution_comments(t.api_requests, t.incidents, t.incident_comments)
+    comments = new_comments.select("request_id", "incident_id", "user_id", "comment_time").unionByName(
+        closing.select("request_id", "incident_id", "user_id", "comment_time")
+    )
+    return notifications.status_update_notifications(log, t.incidents, "request_id").unionByName(
+        notifications.staff_comment_notifications(comments, t.incidents, t.users, "request_id")
+    )
+
+
+# Forum ---------------------------------------------------------------------------------------
+
+
+def apply_reactions(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return forum.apply_reactions(t.api_requests, t.forum_posts)
+
+
+def post_reaction_counts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return forum.post_reaction_counts(t.forum_posts, forum.apply_reactions(t.api_requests, t.forum_posts))
+
+
+def thread_posts(spark: SparkSession, root: str, viewer_id: int | None = None) -> DataFrame:
+    t = _tables(spark, root)
+    reactions = forum.apply_reactions(t.api_requests, t.forum_posts)
+    return forum.thread_posts(t.forum_posts, t.users, reactions, viewer_id)
+
+
+def create_threads(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return forum.create_threads(t.api_requests, t.users, t.incidents, t.forum_threads)
+
+
+def append_posts(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return forum.append_posts(t.api_requests, t.forum_threads, t.users, t.forum_posts)
+
+
+# Appends and updates -------------------------------------------------------------------------
+
+
+def append_comments(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return updates.append_comments(t.api_requests, t.incidents, t.users, t.incident_comments)
+
+
+def append_photos(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return updates.append_photos(t.api_requests, t.incidents, t.users, t.incident_media)
+
+
+def patch_incidents(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return updates.patch_incidents(t.api_requests, t.incidents)
+
+
+def patch_users(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return updates.patch_users(t.api_requests, t.users)
+
+
+def mark_read(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return updates.mark_read(t.api_requests, t.notifications)
+
+
+def deactivate_assignments(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return updates.deactivate_assignments(t.api_requests, t.incident_assignments)
