@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.plans import analytics, forum, notifications, status, updates, views
+from caseflow.plans import analytics, forum, intake, notifications, registration, status, updates, views
 from caseflow.session import configure
 from caseflow.sources import requests as request_log
 from caseflow.sources.tables import Tables
@@ -308,3 +308,38 @@ def mark_read(spark: SparkSession, root: str) -> DataFrame:
 def deactivate_assignments(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return updates.deactivate_assignments(t.api_requests, t.incident_assignments)
+
+
+# Intake and registration ---------------------------------------------------------------------
+
+
+def ingest_incidents(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return intake.ingest_incidents(t.api_requests, t.incidents, t.incident_types, t.locations, t.users)
+
+
+def ingest_incidents_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return intake.ingest_incidents_rejects(t.api_requests, t.incident_types, t.locations, t.users)
+
+
+def ingest_incident_media(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return intake.ingest_incident_media(
+        t.api_requests, t.incidents, t.incident_types, t.locations, t.users, t.incident_media
+    )
+
+
+def ingest_users(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return registration.ingest_users(t.api_requests, t.users)
+
+
+def ingest_users_rejects(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return registration.ingest_users_rejects(t.api_requests, t.users)
+
+
+def append_ignore_users(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return registration.append_ignore_users(t.api_requests, t.users)
