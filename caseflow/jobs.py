@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.plans import analytics, forum, intake, notifications, registration, status, updates, views
+from caseflow.plans import analytics, forum, intake, integrity, notifications, registration, status, updates, views
 from caseflow.session import configure
 from caseflow.sources import requests as request_log
+from caseflow.sources import snapshot
 from caseflow.sources.tables import Tables
 
 
@@ -343,3 +344,56 @@ def ingest_users_rejects(spark: SparkSession, root: str) -> DataFrame:
 def append_ignore_users(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return registration.append_ignore_users(t.api_requests, t.users)
+
+
+# Integrity and delete propagation ------------------------------------------------------------
+
+
+def check_domain(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_domain_all(_tables(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_unique_all(_tables(spark, root))
+
+
+def check_fk(spark: SparkSession, root: str) -> DataFrame:
+    return integrity.check_fk_all(_tables(spark, root))
+
+
+def cascade_delete_users(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed or detached by deleting deactivated accounts."""
+    t = _tables(spark, root)
+    return integrity.cascade_delete_users(t, integrity.inactive_users(t))
+
+
+def cascade_delete_blocked(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that block deleting deactivated accounts."""
+    t = _tables(spark, root)
+    return integrity.cascade_delete_blocked(t, integrity.inactive_users(t))
+
+
+def cascade_delete_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed or detached by deleting rejected incidents."""
+    t = _tables(spark, root)
+    return integrity.cascade_delete_incidents(t, integrity.rejected_incidents(t))
+
+
+def cascade_delete_threads(spark: SparkSession, root: str) -> DataFrame:
+    """Rows removed by deleting forum threads about rejected incidents."""
+    t = _tables(spark, root)
+    return integrity.cascade_delete_threads(t, integrity.threads_of_rejected_incidents(t))
+
+
+# Snapshot sources and sinks ------------------------------------------------------------------
+
+
+def describe_tables(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    return snapshot.describe_tables(spark, root)
+
+
+def reload_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    configure(spark)
+    target = out_dir or f"{snapshot.default_output_dir(spark)}/reloaded"
+    return snapshot.reload_snapshot(spark, root, target)
