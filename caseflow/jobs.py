@@ -13,6 +13,9 @@ from caseflow.session import configure
 from caseflow.sources import requests as request_log
 from caseflow.sources import snapshot
 from caseflow.sources.tables import Tables
+from caseflow.streaming import common as streams
+from caseflow.streaming import requests as request_streams
+from caseflow.streaming import state as state_streams
 
 
 def _tables(spark: SparkSession, root: str) -> Tables:
@@ -397,3 +400,79 @@ def reload_snapshot(spark: SparkSession, root: str, out_dir: str | None = None)
     configure(spark)
     target = out_dir or f"{snapshot.default_output_dir(spark)}/reloaded"
     return snapshot.reload_snapshot(spark, root, target)
+
+
+# Streaming jobs: each runs its stream over everything available, then returns the final table.
+
+
+def stream_request_ingest(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    run = streams.run_folder(spark, "request_ingest")
+    source = streams.stream_table(spark, root, "api_requests")
+    streams.run_to_end(request_streams.parsed_stream(source), request_streams.ingest_sink(f"{run}/out"), f"{run}/checkpoint")
+    return request_streams.ranked_requests(spark.read.parquet(f"{run}/out/requests"))
+
+
+def stream_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    run = streams.run_folder(spark, "status_transitions")
+    source = streams.stream_table(spark, root, "api_requests")
+    streams.run_to_end(
+        state_streams.status_stream(source, t.incidents), state_streams.status_sink(f"{run}/out"), f"{run}/checkpoint"
+    )
+    return spark.read.parquet(f"{run}/out/transitions").drop(streams.BATCH)
+
+
+def stream_reactions(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    run = streams.run_folder(spark, "reactions")
+    source = streams.stream_table(spark, root, "api_requests")
+    streams.run_to_end(
+        state_streams.reaction_stream(source, t.forum_posts), state_streams.reaction_sink(f"{run}/out"), f"{run}/checkpoint"
+    )
+    return state_streams.final_reactions(spark.read.parquet(f"{run}/out/states"))
+
+
+def stream_assignments(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    run = streams.run_folder(spark, "assignments")
+    source = streams.stream_table(spark, root, "api_requests")
+    streams.run_to_end(
+        state_streams.assignment_stream(source, t.incidents, t.users),
+        state_streams.assignment_sink(f"{run}/out"), f"{run}/checkpoint", output_mode="update",
+    )
+    return state_streams.final_assignments(spark.read.parquet(f"{run}/out/current"))
+
+
+def stream_notifications(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    run = streams.run_folder(spark, "notifications")
+    history = streams.stream_table(spark, root, "status_history")
+    comments = streams.stream_table(spark, root, "incident_comments")
+    streams.run_to_end(
+        request_streams.notification_stream(history, comments, t.incidents, t.users),
+        request_streams.notification_sink(f"{run}/out"), f"{run}/checkpoint",
+    )
+    return spark.read.parquet(f"{run}/out/notifications").drop(streams.BATCH)
+
+
+def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+    configure(spark)
+    run = streams.run_folder(spark, "daily_counts")
+    source = streams.stream_table(spark, root, "api_requests")
+    streams.run_to_end(
+        request_streams.daily_counts_stream(source), request_streams.counts_sink(f"{run}/out"), f"{run}/checkpoint",
+        output_mode="update",
+    )
+    return request_streams.latest_counts(spark.read.parquet(f"{run}/out/daily_counts"))
+
+
+def stream_intake(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    run = streams.run_folder(spark, "intake")
+    source = streams.stream_table(spark, root, "api_requests")
+    streams.run_to_end(
+        request_streams.intake_stream(source, t.incident_types, t.locations, t.users),
+        request_streams.intake_sink(f"{run}/out", t.incidents, t.incident_media), f"{run}/checkpoint",
+    )
+    return spark.read.parquet(f"{run}/out/incidents").drop(streams.BATCH)

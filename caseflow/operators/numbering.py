@@ -1,63 +1,114 @@
 """Dense, gap-free numbering of rows in a total order, without funnelling rows into one task.
 
 ``row_number()`` over a window with no partition key moves every row to a single task. Here the
-rows are range-partitioned on the ordering (Spark samples the keys to balance the ranges, so a
-hot value of a leading column is spread over several partitions as long as the full key is
-unique), sorted inside each partition, and tagged with ``monotonically_increasing_id`` whose low
-33 bits are the position inside the partition. A tiny aggregate of per-partition sizes (one row
-per partition) is turned into start offsets and broadcast back. The size aggregate and the
-numbered rows read the same shuffle exchange (Spark reuses it), so both see one partitioning.
+key space is cut into ordered buckets; rows are numbered inside their bucket by a window
+partitioned by bucket, and each bucket's start offset comes from a small aggregate of bucket
+sizes (one row per bucket, broadcast back).
+
+Bucket bounds are quantiles of a hash-selected sample of the keys: selection by a hash of the
+full key does not depend on row order or partitioning, so every part of the result (bucket of a
+row, position in the bucket, bucket sizes) is a pure function of the data. The numbering is the
+same however often or wherever Spark recomputes it, which matters because callers join the
+numbered rows with themselves. A hot value of a leading key column is spread over many buckets
+because the bounds cut the full key.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_PART, _MONO, _OFFSET, _SIZE = "__part", "__mono", "__offset", "__size"
+_BUCKET, _LOCAL, _OFFSET, _SIZE = "__bucket", "__local", "__offset", "__size"
+
+# Rows per bucket below which one bucket (one window partition) is used.
+ROWS_PER_BUCKET = 1_000_000
+# Sample rows drawn per bucket to place the bounds.
+SAMPLE_PER_BUCKET = 32
+
+
+def _buckets_for(df: DataFrame, rows: int, num_partitions: int | None, rows_per_bucket: int) -> int:
+    limit = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(limit, math.ceil(rows / rows_per_bucket)))
+
 
+def _literal_key(row, keys: Sequence[str], types) -> Column:
+    return F.struct(*[F.lit(row[k]).cast(types[k]).alias(k) for k in keys])
 
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return num_partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Bucket index in [lo, hi] by binary search over sorted bound keys (bucket i starts at
+    bounds[i - 1]); depth log2(buckets), all JVM-side."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(key < bounds[mid - 1], _bucket_of(key, bounds, lo, mid - 1)).otherwise(
+        _bucket_of(key, bounds, mid, hi)
+    )
+
+
+def key_bounds(df: DataFrame, keys: Sequence[str], buckets: int, rows: int) -> list:
+    """Sorted keys cutting ``df`` into about ``buckets`` equal ranges (the driver receives about
+    ``buckets * SAMPLE_PER_BUCKET`` sample keys)."""
+    if buckets <= 1:
+        return []
+    every = max(1, rows // (buckets * SAMPLE_PER_BUCKET))
+    sample = df.select(*keys)
+    if every > 1:
+        sample = sample.filter(F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(every)) == 0)
+    picked = sample.orderBy(*[F.asc_nulls_first(k) for k in keys]).collect()
+    if len(picked) < 2:
+        return []
+    step = len(picked) / buckets
+    bounds, seen = [], set()
+    for i in range(1, buckets):
+        row = picked[min(len(picked) - 1, int(i * step))]
+        ident = tuple(row)
+        if ident not in seen:
+            seen.add(ident)
+            bounds.append(row)
+    return bounds
 
 
 def number_rows(
     df: DataFrame,
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     name: str = "row_number",
     start: int | Column = 1,
     num_partitions: int | None = None,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Add ``name`` = start, start+1, ... following ``order_by`` (which must be a unique key).
+    """Add ``name`` = start, start+1, ... following ``order_by`` ascending, NULLs first.
 
-    ``start`` may be a literal or a one-row scalar column expression such as a broadcast
-    ``max(id) + 1``; the caller joins that in beforehand and passes the column.
+    ``order_by`` names columns forming a unique key. ``start`` may be a literal or a scalar
+    column such as ``max(id) + 1`` from a scalar subquery. Runs one count job and, for large
+    inputs, one sampling job to place the bucket bounds.
     """
-    n = _partitions(df, num_partitions)
-    exchanged = df.repartitionByRange(n, *order_by)
-    ranged = (
-        exchanged.sortWithinPartitions(*order_by)
-        .withColumn(_PART, F.spark_partition_id())
-        .withColumn(_MONO, F.monotonically_increasing_id())
-    )
-    sizes = exchanged.select(F.spark_partition_id().alias(_PART)).groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
-    # One row per partition: a single-partition window over it is bounded by ``n``.
+    keys = list(order_by)
+    rows = df.count()
+    buckets = _buckets_for(df, rows, num_partitions, rows_per_bucket)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    bounds = key_bounds(df, keys, buckets, rows)
+    key = F.struct(*[F.col(k) for k in keys])
+    bucket = _bucket_of(key, [_literal_key(b, keys, types) for b in bounds], 0, len(bounds)) if bounds else F.lit(0)
+    bucketed = df.withColumn(_BUCKET, bucket)
+    ordered = Window.partitionBy(_BUCKET).orderBy(*[F.asc_nulls_first(k) for k in keys])
+    local = bucketed.withColumn(_LOCAL, F.row_number().over(ordered))
+    sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_SIZE))
+    # One row per bucket: a single-partition window over it is bounded by the bucket count.
     offsets = sizes.select(
-        _PART,
-        (F.sum(_SIZE).over(Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, 0)) - F.col(_SIZE)).alias(
+        _BUCKET,
+        (F.sum(_SIZE).over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, 0)) - F.col(_SIZE)).alias(
             _OFFSET
         ),
     )
-    local = F.col(_MONO) - F.shiftleft(F.col(_PART).cast("long"), 33)
     begin = start if isinstance(start, Column) else F.lit(start)
     return (
-        ranged.join(F.broadcast(offsets), _PART)
-        .withColumn(name, (F.col(_OFFSET) + local + begin).cast("long"))
-        .drop(_PART, _MONO, _OFFSET)
+        local.join(F.broadcast(offsets), _BUCKET)
+        .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL) - 1 + begin).cast("long"))
+        .drop(_BUCKET, _LOCAL, _OFFSET)
     )
 
 
@@ -70,7 +121,7 @@ def append_ids(
     new_rows: DataFrame,
     base: DataFrame,
     base_id: str,
-    order_by: Sequence[str | Column],
+    order_by: Sequence[str],
     name: str,
     num_partitions: int | None = None,
 ) -> DataFrame:

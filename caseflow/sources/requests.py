@@ -41,6 +41,10 @@ UNKNOWN_ROUTE = "unknown"
 # Order of arrival of requests.
 ARRIVAL = ("received_at", "request_id")
 
+# Requests may be logged up to 48 hours after later-stamped ones; streaming dedup state covers
+# that span with a margin.
+REDELIVERY_HORIZON = "50 hours"
+
 
 def read_requests(spark: SparkSession, root: str) -> DataFrame:
     """Raw request log with its declared schema (redelivered copies included)."""
@@ -82,7 +86,12 @@ def requests_of(raw: DataFrame, routes: Iterable[str] | None = None) -> DataFram
     rows = classify(raw)
     if routes is not None:
         rows = rows.filter(F.col("route").isin(*list(routes)))
-    rows = rows.dropDuplicates(["request_id"])
+    if rows.isStreaming:
+        # Copies are identical rows, so they share received_at: keeping dedup state for the
+        # late-arrival tolerance is enough and keeps the state bounded.
+        rows = rows.withWatermark("received_at", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(["request_id"])
+    else:
+        rows = rows.dropDuplicates(["request_id"])
     doc = F.try_parse_json(F.col("body"))
     return (
         rows.withColumn("path_id", numeric_segment(F.col("path"), 1))
