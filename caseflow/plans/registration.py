@@ -82,13 +82,14 @@ def decide_registrations(candidates: DataFrame, users: DataFrame) -> DataFrame:
         .join(stored_emails.withColumn("__stored_email", F.lit(True)), F.col("email") == F.col("__e"), "left")
         .drop("__p", "__e")
     )
-    stored_reason = _reason(
-        (F.coalesce(F.col("__stored_phone"), F.lit(False)), "phone_taken"),
-        (F.coalesce(F.col("__stored_email"), F.lit(False)), "email_taken"),
-    )
-    cands = cands.withColumn("reason", stored_reason)
-    decided = cands.filter(F.col("reason").isNotNull()).select("request_id", "reason")
-    undecided = _checkpoint(cands.filter(F.col("reason").isNull()).select("request_id", "seq", "phone", "email"))
+    stored_phone = F.coalesce(F.col("__stored_phone"), F.lit(False))
+    stored_email = F.coalesce(F.col("__stored_email"), F.lit(False))
+    # A stored phone refuses at once (the phone rule comes first). A stored e-mail refuses too,
+    # but the reason depends on whether an earlier accepted request took the phone, so those
+    # requests are judged after the rounds; being refused, they block nobody.
+    decided = cands.filter(stored_phone).select("request_id", F.lit("phone_taken").alias("reason"))
+    deferred = cands.filter(~stored_phone & stored_email).select("request_id", "seq", "phone")
+    undecided = _checkpoint(cands.filter(~stored_phone & ~stored_email).select("request_id", "seq", "phone", "email"))
     accepted = undecided.limit(0)
     while True:
         ready = (
@@ -118,7 +119,13 @@ def decide_registrations(candidates: DataFrame, users: DataFrame) -> DataFrame:
         undecided = _checkpoint(undecided.join(judged.select("request_id"), "request_id", "left_anti"))
         if undecided.isEmpty():
             break
-    return decided
+    late = deferred.join(_min_seq_by(accepted, "phone", "__ap"), "phone", "left").select(
+        "request_id",
+        F.when(F.coalesce(F.col("__ap") < F.col("seq"), F.lit(False)), F.lit("phone_taken"))
+        .otherwise(F.lit("email_taken"))
+        .alias("reason"),
+    )
+    return decided.unionByName(late)
 
 
 def _decisions(raw: DataFrame, users: DataFrame) -> DataFrame:
