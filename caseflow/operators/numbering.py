@@ -25,6 +25,9 @@ _BUCKET, _LOCAL, _OFFSET, _SIZE = "__bucket", "__local", "__offset", "__size"
 
 # Rows per bucket below which one bucket (one window partition) is used.
 ROWS_PER_BUCKET = 1_000_000
+# Inputs whose scanned files total less than this are numbered in one bucket without the count
+# and sampling jobs; the size only steers speed, never the result.
+SINGLE_BUCKET_BYTES = 256 * 1024 * 1024
 # Sample rows drawn per bucket to place the bounds.
 SAMPLE_PER_BUCKET = 32
 
@@ -34,6 +37,23 @@ def _buckets_for(df: DataFrame, rows: int, num_partitions: int | None, rows_per_
     return max(1, min(limit, math.ceil(rows / rows_per_bucket)))
 
 
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Total size of the inputs a plan scans, from the optimizer's leaf statistics (no job runs).
+
+    Leaf sizes bound the work of filters, projections, semi joins and aggregations over them,
+    unlike the optimizer's estimate for joins, which multiplies sizes. None when unavailable.
+    """
+    try:
+        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
+        total = 0
+        while leaves.hasNext():
+            size = leaves.next().stats().sizeInBytes()
+            total += size if isinstance(size, int) else int(size.toString())
+        return total
+    except Exception:
+        return None
+
+
 def _literal_key(row, keys: Sequence[str], types) -> Column:
     return F.struct(*[F.lit(row[k]).cast(types[k]).alias(k) for k in keys])
 
@@ -83,14 +103,18 @@ def number_rows(
     """Add ``name`` = start, start+1, ... following ``order_by`` ascending, NULLs first.
 
     ``order_by`` names columns forming a unique key. ``start`` may be a literal or a scalar
-    column such as ``max(id) + 1`` from a scalar subquery. Runs one count job and, for large
-    inputs, one sampling job to place the bucket bounds.
+    column such as ``max(id) + 1`` from a scalar subquery. Inputs the optimizer sizes as large
+    run one count job and one sampling job to place the bucket bounds.
     """
     keys = list(order_by)
-    rows = df.count()
-    buckets = _buckets_for(df, rows, num_partitions, rows_per_bucket)
+    size = estimated_bytes(df)
+    if size is not None and size < SINGLE_BUCKET_BYTES and rows_per_bucket == ROWS_PER_BUCKET:
+        bounds = []
+    else:
+        rows = df.count()
+        buckets = _buckets_for(df, rows, num_partitions, rows_per_bucket)
+        bounds = key_bounds(df, keys, buckets, rows)
     types = {f.name: f.dataType for f in df.schema.fields}
-    bounds = key_bounds(df, keys, buckets, rows)
     key = F.struct(*[F.col(k) for k in keys])
     bucket = _bucket_of(key, [_literal_key(b, keys, types) for b in bounds], 0, len(bounds)) if bounds else F.lit(0)
     bucketed = df.withColumn(_BUCKET, bucket)
