@@ -356,3 +356,174 @@ def build_incident_analytics(
         stamp.alias("last_computed_time"),
     )
 
+
+
+# Reference SQL (DuckDB dialect, tables registered as views under their names, session time zone
+# UTC). Shares and means use the same integer rounding as the DataFrame code:
+# round(100 * a / b, 2) = ((20000 * a + b) // (2 * b)) / 100.
+
+OVERALL_STATS_SQL = """
+SELECT count(*) AS total_incidents,
+       count(*) FILTER (WHERE current_status_id = 1) AS reported_count,
+       count(*) FILTER (WHERE current_status_id = 3) AS assigned_count,
+       count(*) FILTER (WHERE current_status_id = 4) AS resolved_count,
+       count(*) FILTER (WHERE current_status_id = 5) AS rejected_count,
+       avg(CASE WHEN current_status_id = 4 THEN epoch_us(last_updated_time) - epoch_us(reported_time) END) / 3.6e9
+           AS avg_resolution_time_hours
+FROM incidents
+WHERE current_status_id BETWEEN 1 AND 5
+"""
+
+LOCATION_HOTSPOTS_SQL = """
+SELECT l.location_id, l.location_name, l.building, coalesce(a.n, 0) AS incident_count,
+       CASE WHEN a.c > 0 THEN ((200 * a.s + a.c) // (2 * a.c)) / 100.0 END AS avg_severity
+FROM locations l
+LEFT JOIN (SELECT location_id, count(*) AS n,
+                  sum(severity_id) FILTER (WHERE severity_id BETWEEN 1 AND 4) AS s,
+                  count(*) FILTER (WHERE severity_id BETWEEN 1 AND 4) AS c
+           FROM incidents GROUP BY location_id) a USING (location_id)
+ORDER BY incident_count DESC, location_id
+"""
+
+STATS_BY_TYPE_SQL = """
+SELECT t.type_id, t.type_name, coalesce(a.n, 0) AS total_count, coalesce(a.r, 0) AS resolved_count,
+       coalesce(a.j, 0) AS rejected_count,
+       CASE WHEN a.n > 0 THEN ((20000 * a.r + a.n) // (2 * a.n)) / 100.0 END AS resolution_rate
+FROM incident_types t
+LEFT JOIN (SELECT type_id, count(*) AS n, count(*) FILTER (WHERE current_status_id = 4) AS r,
+                  count(*) FILTER (WHERE current_status_id = 5) AS j
+           FROM incidents GROUP BY type_id) a USING (type_id)
+ORDER BY total_count DESC, type_id
+"""
+
+DAILY_TREND_SQL = """
+SELECT report_date, n AS incident_count,
+       CASE WHEN c > 0 THEN ((200 * s + c) // (2 * c)) / 100.0 END AS avg_severity
+FROM (SELECT CAST(reported_time AS DATE) AS report_date, count(*) AS n,
+             sum(severity_id) FILTER (WHERE severity_id BETWEEN 1 AND 4) AS s,
+             count(*) FILTER (WHERE severity_id BETWEEN 1 AND 4) AS c
+      FROM incidents GROUP BY 1)
+ORDER BY report_date DESC NULLS FIRST
+LIMIT 30
+"""
+
+TYPE_SHARE_SQL = """
+SELECT CASE WHEN n = 0 THEN 0.0 ELSE ((20000 * m + n) // (2 * n)) / 100.0 END AS medical_percentage,
+       CASE WHEN n = 0 THEN 0.0 ELSE ((20000 * r + n) // (2 * n)) / 100.0 END AS maintenance_percentage,
+       CASE WHEN n = 0 THEN 0.0 ELSE ((20000 * l + n) // (2 * n)) / 100.0 END AS theft_percentage,
+       CASE WHEN n = 0 THEN 0.0 ELSE ((20000 * h + n) // (2 * n)) / 100.0 END AS harassment_percentage,
+       n AS total_incidents
+FROM (SELECT count(*) AS n, count(*) FILTER (WHERE type_id = 4) AS m, count(*) FILTER (WHERE type_id = 3) AS r,
+             count(*) FILTER (WHERE type_id = 1) AS l, count(*) FILTER (WHERE type_id = 2) AS h
+      FROM incidents)
+"""
+
+SEVERITY_DISTRIBUTION_SQL = """
+WITH codes(severity_id, severity_name) AS (VALUES (1, 'Low'), (2, 'Medium'), (3, 'High'), (4, 'Critical')),
+     total AS (SELECT count(*) AS n FROM incidents),
+     counted AS (SELECT severity_id, count(*) AS k FROM incidents GROUP BY severity_id)
+SELECT codes.severity_id, codes.severity_name, CAST(codes.severity_id AS INTEGER) AS priority_score,
+       coalesce(k, 0) AS count,
+       CASE WHEN total.n > 0 THEN ((20000 * coalesce(k, 0) + total.n) // (2 * total.n)) / 100.0 END AS percentage
+FROM codes LEFT JOIN counted USING (severity_id), total
+ORDER BY priority_score
+"""
+
+STATUS_DISTRIBUTION_SQL = """
+WITH codes(status_id, status_name) AS (
+         VALUES (1, 'Reported'), (2, 'In Review'), (3, 'Assigned'), (4, 'Resolved'), (5, 'Rejected')),
+     total AS (SELECT count(*) AS n FROM incidents),
+     counted AS (SELECT current_status_id AS status_id, count(*) AS k FROM incidents GROUP BY 1)
+SELECT codes.status_id, codes.status_name, coalesce(k, 0) AS count,
+       CASE WHEN total.n > 0 THEN ((20000 * coalesce(k, 0) + total.n) // (2 * total.n)) / 100.0 END AS percentage
+FROM codes LEFT JOIN counted USING (status_id), total
+ORDER BY status_id
+"""
+
+RESOLUTION_TIMES_SQL = """
+SELECT i.type_id, t.type_name, avg(epoch_us(last_updated_time) - epoch_us(reported_time)) / 1e6 AS avg_resolution_seconds
+FROM incidents i JOIN incident_types t USING (type_id)
+WHERE current_status_id = 4
+GROUP BY i.type_id, t.type_name
+"""
+
+TOP_REPORTERS_SQL = """
+SELECT u.user_id, u.name, c.n AS count
+FROM (SELECT reported_by AS user_id, count(*) AS n FROM incidents GROUP BY 1) c JOIN users u USING (user_id)
+ORDER BY count DESC, user_id
+LIMIT 10
+"""
+
+TOP_ASSIGNEES_SQL = """
+SELECT u.user_id, u.name, c.n AS count
+FROM (SELECT assigned_to AS user_id, count(*) AS n FROM incident_assignments GROUP BY 1) c JOIN users u USING (user_id)
+ORDER BY count DESC, user_id
+LIMIT 10
+"""
+
+INCIDENTS_BY_WEEKDAY_SQL = """
+SELECT dayname(reported_time) AS day_name, CAST(extract(dow FROM reported_time) AS BIGINT) AS dow, count(*) AS count
+FROM incidents GROUP BY 1, 2 ORDER BY dow NULLS LAST
+"""
+
+INCIDENTS_BY_HOUR_SQL = """
+SELECT CAST(extract(hour FROM reported_time) AS INTEGER) AS hour_of_day, count(*) AS count
+FROM incidents GROUP BY 1 ORDER BY 1 NULLS LAST
+"""
+
+ATTACHMENT_STATS_SQL = """
+SELECT t.type_id, t.type_name, coalesce(x.p, 0) AS photo_count, coalesce(x.v, 0) AS video_count,
+       coalesce(x.a, 0) AS audio_count
+FROM incident_types t
+LEFT JOIN (SELECT i.type_id,
+                  count(DISTINCT m.media_id) FILTER (WHERE m.media_kind = 'photo') AS p,
+                  count(DISTINCT m.media_id) FILTER (WHERE m.media_kind = 'video') AS v,
+                  count(DISTINCT m.media_id) FILTER (WHERE m.media_kind = 'audio') AS a
+           FROM incident_media m JOIN incidents i USING (incident_id) GROUP BY i.type_id) x USING (type_id)
+"""
+
+THREADS_PER_DAY_SQL = """
+SELECT strftime(created_at, '%Y-%m-%d') AS date, count(*) AS thread_count
+FROM forum_threads GROUP BY 1 ORDER BY 1 DESC NULLS FIRST LIMIT 15
+"""
+
+POSTS_PER_DAY_SQL = """
+SELECT strftime(created_at, '%Y-%m-%d') AS date, count(*) AS post_count
+FROM forum_posts GROUP BY 1 ORDER BY 1 DESC NULLS FIRST LIMIT 15
+"""
+
+PUBLIC_RATIO_SQL = """
+SELECT is_public, count(*) AS count, ((20000 * count(*) + any_value(n)) // (2 * any_value(n))) / 100.0 AS percentage
+FROM incidents, (SELECT count(*) AS n FROM incidents) total
+GROUP BY is_public
+"""
+
+THREAD_LIST_SQL = """
+SELECT t.thread_id, t.user_id, t.title, t.created_at, t.is_anonymous, t.incident_id, u.name AS author_name,
+       coalesce(p.n, 0) AS post_count
+FROM forum_threads t
+LEFT JOIN users u USING (user_id)
+LEFT JOIN (SELECT thread_id, count(*) AS n FROM forum_posts GROUP BY 1) p USING (thread_id)
+ORDER BY t.created_at DESC NULLS FIRST, t.thread_id DESC
+"""
+
+FORUM_ACTIVITY_BY_INCIDENT_SQL = """
+SELECT t.incident_id, count(*) AS thread_count, coalesce(sum(p.n), 0) AS post_count, max(p.last_at) AS last_post_at
+FROM forum_threads t
+LEFT JOIN (SELECT thread_id, count(*) AS n, max(created_at) AS last_at FROM forum_posts GROUP BY 1) p USING (thread_id)
+WHERE t.incident_id IN (SELECT incident_id FROM incidents)
+GROUP BY t.incident_id
+"""
+
+LEGACY_CREDENTIAL_AUDIT_SQL = """
+SELECT role, count(*) AS users_total,
+       count(*) FILTER (WHERE NOT coalesce(starts_with(password_hash, '$2'), false)) AS legacy_count,
+       count(*) FILTER (WHERE NOT coalesce(starts_with(password_hash, '$2'), false)) / count(*) AS legacy_share
+FROM users GROUP BY role
+"""
+
+EMAIL_DOMAIN_CHECK_SQL = """
+SELECT user_id, email, role FROM users
+WHERE NOT coalesce(ends_with(email, '@campus.example.edu') OR ends_with(email, '@ugrad.campus.example.edu')
+                   OR ends_with(email, '@cs.campus.example.edu') OR ends_with(email, '@patrol.example.org'), false)
+"""
