@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caseflow.plans import analytics, forum, intake, integrity, notifications, registration, status, updates, views
+from caseflow.plans import analytics, batch, forum, intake, integrity, notifications, registration, status, updates, views
 from caseflow.session import configure
 from caseflow.sources import requests as request_log
 from caseflow.sources import snapshot
@@ -476,3 +476,12 @@ def stream_intake(spark: SparkSession, root: str) -> DataFrame:
         request_streams.intake_sink(f"{run}/out", t.incidents, t.incident_media), f"{run}/checkpoint",
     )
     return spark.read.parquet(f"{run}/out/incidents").drop(streams.BATCH)
+
+
+def apply_request_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the whole request log to the snapshot and publish the new snapshot."""
+    import uuid
+
+    t = _tables(spark, root)
+    target = out_dir or f"{snapshot.default_output_dir(spark)}/request_batch-{uuid.uuid4().hex}"
+    return batch.apply_request_batch(spark, t, target)
