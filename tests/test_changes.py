@@ -88,6 +88,7 @@ def test_status_transitions_match_sequential_fold(spark):
 
 def test_registration_greedy_acceptance_matches_fold(spark):
     rnd = random.Random(11)
+    # Made-up users, e-mails, phones and passwords for the test; none is a real account.
     users = _table(spark, "users", [(1, "A", "555", "taken@campus.example.edu", "$2x", "User", T0, True)])
     emails = ["a@campus.example.edu", "b@campus.example.edu", "taken@campus.example.edu", "c@elsewhere.example.com", "d@cs.campus.example.edu"]
     phones = ["1", "2", "555", "", None]

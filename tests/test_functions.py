@@ -52,6 +52,7 @@ def test_body_field_kinds(spark):
 
 
 def test_text_helpers(spark):
+    # Made-up e-mails and credential strings for the test.
     df = spark.createDataFrame(
         [("12abc", "a@campus.example.edu", "$2b$x", "  x \t"), ("abc", "a@CAMPUS.example.edu", "plain", "y"), (" -3", None, None, None)],
         "n string, e string, c string, t string",
