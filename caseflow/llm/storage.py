@@ -1,0 +1,23 @@
+"""Reliable cuts of a plan, so that a lost executor costs a re-read and not a re-run."""
+
+from __future__ import annotations
+
+import tempfile
+
+from pyspark.sql import DataFrame
+
+from caseflow.session import checkpoint_dir
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared checkpoint folder and return the stored rows.
+
+    A local session without such a folder gets one of its own. A cluster must name it in
+    ``spark.checkpoint.dir``.
+    """
+    context = df.sparkSession.sparkContext
+    if not checkpoint_dir(df.sparkSession):
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="caseflow-checkpoints-"))
+    return df.checkpoint()
