@@ -64,6 +64,14 @@ def judged(documents: DataFrame) -> DataFrame:
     return counts.withColumn("quality", _verdict())
 
 
+def passing(documents: DataFrame) -> DataFrame:
+    """The rows of `documents` that the rules keep, with their columns as they are."""
+    # Spark would move a plain filter below the steps and repeat them for each word. It leaves one
+    # above row numbers where it is.
+    numbered = judged(documents).withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where("quality.kept and _row >= 0").select(documents.columns)
+
+
 def _verdict() -> Column:
     """The table of rules as one expression over the counts."""
     value = "quality."

@@ -270,3 +270,13 @@ def linked_documents(documents: DataFrame) -> DataFrame:
     return summary.join(names, "set", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
+
+
+def one_of_each(documents: DataFrame) -> DataFrame:
+    """The rows of `documents` without near copies: of linked documents the smallest doc_id stays.
+
+    Of rows that repeat a doc_id one stays. Rows without a doc_id all stay.
+    """
+    linked = linked_documents(documents)
+    kept = stored(linked.where("component_id = doc_id").select("doc_id").distinct())
+    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(documents.where("doc_id is null"))

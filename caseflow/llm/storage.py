@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.session import checkpoint_dir
 
 
-def stored(df: DataFrame) -> DataFrame:
-    """Write `df` to the shared checkpoint folder and return the stored rows.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names, which all executors share.
 
-    A local session without such a folder gets one of its own. A cluster must name it in
-    ``spark.checkpoint.dir``.
+    A local session without one gets a folder of its own.
     """
-    context = df.sparkSession.sparkContext
-    if not checkpoint_dir(df.sparkSession):
-        if not context.master.startswith("local"):
+    if not checkpoint_dir(spark):
+        if not spark.sparkContext.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="caseflow-checkpoints-"))
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="caseflow-checkpoints-"))
+    return checkpoint_dir(spark)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """Write `df` to the shared folder and return the stored rows."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
