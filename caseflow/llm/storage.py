@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def stored(df: DataFrame) -> DataFrame:
-    """Write `df` to the shared folder and return the stored rows."""
-    shared_folder(df.sparkSession)
-    return df.checkpoint()
+    """Write `df` as a Parquet table to the shared folder and return the stored rows.
+
+    The tables stay there, as later results may read them; clear the folder when no job runs.
+    """
+    spark, path = df.sparkSession, f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4()}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
