@@ -24,7 +24,7 @@ from caseflow.llm.components import connected
 from caseflow.llm.storage import stored
 from caseflow.llm.words import mix, shingle_sets
 
-GROUPS = 64  # coordinates of a count vector
+GROUPS = 1024  # coordinates of a count vector; each counts up to 65,535
 STARS = 3  # members of each block that are compared with all others before the search
 TILE = 2048  # sets of a block that one task holds on either side of the search
 LEAF, FAN = 16, 8
@@ -111,7 +111,7 @@ def shingles_of(documents: DataFrame) -> DataFrame:
         for batch in batches:
             sets = [found for found in shingle_sets(batch["text"]) if len(found)]
             ids = [set_id(found) for found in sets]
-            counts = [np.bincount((found >> np.uint64(58)).astype(np.int64), minlength=GROUPS).astype("<i4").tobytes() for found in sets]
+            counts = [np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=GROUPS).astype("<u2").tobytes() for found in sets]
             yield pa.record_batch(
                 [pa.array(ids, pa.int64()), pa.array([found.tobytes() for found in sets], pa.binary()), pa.array(counts, pa.binary())],
                 ["set", "shingles", "counts"],
@@ -120,6 +120,36 @@ def shingles_of(documents: DataFrame) -> DataFrame:
     return documents.select("text").mapInArrow(run, "set long, shingles binary, counts binary")
 
 
+def vectors(column: pa.Array) -> np.ndarray:
+    """Count vectors (rows) from their bytes."""
+    return np.frombuffer(b"".join(column.to_pylist()), "<u2").reshape(-1, GROUPS)
+
+
+def may_be_similar(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Whether the smaller coordinates of two points add up to the overlap that 0.8 asks for.
+
+    That is four ninths of both sizes together.
+    """
+    return 9 * np.minimum(left, right).sum(axis=1, dtype=np.int64) >= 4 * sizes
+
+
+def bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that pass the bound of their count vectors."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 4096):
+                part = batch.slice(start, 4096)
+                left, right = vectors(part["own"]), vectors(part["other"])
+                sizes = left.sum(axis=1, dtype=np.int64) + right.sum(axis=1, dtype=np.int64)
+                mask = pa.array(may_be_similar(left, right, sizes))
+                yield pa.record_batch([part["a"].filter(mask), part["b"].filter(mask)], ["a", "b"])
+
+    own = sets.select(F.col("set").alias("a"), F.col("counts").alias("own"))
+    other = sets.select(F.col("set").alias("b"), F.col("counts").alias("other"))
+    return pairs.join(own, "a").join(other, "b").select("a", "b", "own", "other").mapInArrow(run, "a long, b long")
+
+
 def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) of set ids whose sets have a Jaccard similarity of 0.8 or more."""
 
@@ -149,7 +179,7 @@ def tree_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """
 
     def build(points: np.ndarray) -> tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]:
-        sizes = points.sum(axis=1)
+        sizes = points.sum(axis=1, dtype=np.int64)
         order = np.lexsort((points.argmax(axis=1), sizes))
         levels = [(points[order], sizes[order])]
         for fan in [LEAF] + [FAN] * 20:
@@ -168,8 +198,8 @@ def tree_pairs(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     for depth in range(depth - 1, -1, -1):
         (tops, least), (other_tops, other_least) = levels[depth], other_levels[depth]
         passed = [
-            9 * np.minimum(tops[part[:, 0]], other_tops[part[:, 1]]).sum(axis=1) >= 4 * (least[part[:, 0]] + other_least[part[:, 1]])
-            for part in np.array_split(pairs, len(pairs) // 65536 + 1)
+            may_be_similar(tops[part[:, 0]], other_tops[part[:, 1]], least[part[:, 0]] + other_least[part[:, 1]])
+            for part in np.array_split(pairs, len(pairs) // 8192 + 1)
         ]
         pairs = pairs[np.concatenate(passed)]
         if depth:
@@ -213,7 +243,7 @@ def _searched(members: DataFrame, sets: DataFrame) -> DataFrame:
     def search(table: pa.Table) -> pa.Table:
         block, ids, label, part = (table[name].to_numpy() for name in ("block", "set", "label", "part"))
         low = table["low"].to_numpy()
-        points = np.frombuffer(b"".join(table["counts"].to_pylist()), "<i4").reshape(-1, GROUPS)
+        points = vectors(table["counts"])
         order = np.argsort(block, kind="stable")
         pairs = [np.zeros((0, 2), np.int64)]
         for rows in np.split(order, np.flatnonzero(np.diff(block[order])) + 1):
@@ -256,7 +286,7 @@ def linked_documents(documents: DataFrame) -> DataFrame:
         blocks = rows.groupBy("block").agg(centre.alias("star"), F.min("label").alias("low"), F.max("label").alias("high"))
         rows = stored(rows.join(blocks.where("low <> high").select("block", "star.*"), "block").where("set <> centre"))
         pairs = rows.where("label <> centre_label").select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b"))
-        found = stored(similar(pairs.distinct(), sets))
+        found = stored(similar(bounded(pairs.distinct(), sets), sets))
         links = found if links is None else links.union(found)
         labels = connected(links)
         left = rows.select("block", "set")
