@@ -5,9 +5,9 @@ sections as a set's size class asks for. Two sets that are similar enough differ
 quarter of their size, so among the first `size / 4 + 1` filled sections of either at least one is
 the same in both. Sets that share a section, and only those, are compared.
 
-Within such a block no list of all pairs is made. First one member is compared with the others, a
-few times over; that joins large groups of near copies. What is left in several components is
-searched with an R-tree over count vectors: the shingles of a set, counted by group of hashes, make
+Within such a block no list of all pairs is made. First a few members are compared with all others;
+that joins large groups of near copies. Blocks whose other members still lie in several components
+are searched with an R-tree over count vectors: the shingles of a set, counted by group of hashes, make
 a point, and the sum of the smaller coordinates of two points bounds the sets' overlap.
 """
 
@@ -17,14 +17,14 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caseflow.llm.components import connected
 from caseflow.llm.storage import stored
 from caseflow.llm.words import mix, shingle_sets
 
-GROUPS = 1024  # coordinates of a count vector; each counts up to 65,535
+GROUPS = 256  # coordinates of a count vector; each counts up to 65,535
 STARS = 3  # members of each block that are compared with all others before the search
 TILE = 2048  # sets of a block that one task holds on either side of the search
 LEAF, FAN = 16, 8
@@ -51,15 +51,20 @@ def sections(shingles: np.ndarray, level: int) -> np.ndarray:
 
 
 def summaries(documents: DataFrame) -> DataFrame:
-    """(doc_id, set, n_shingles) for each document; set is null where there is no word."""
+    """(doc_id, set, n_shingles, counts) for each document; set is null where there is no word."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(set_id(found) if len(found) else None, len(found)) for found in shingle_sets(batch["text"])]
-            columns = [batch["doc_id"], pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.int64())]
-            yield pa.record_batch(columns, ["doc_id", "set", "n_shingles"])
+            rows = []
+            for found in shingle_sets(batch["text"]):
+                counts = np.bincount((found >> np.uint64(56)).astype(np.int64), minlength=GROUPS)
+                rows.append((set_id(found) if len(found) else None, len(found), counts.astype("<u2").tobytes()))
+            kinds = (pa.int64(), pa.int64(), pa.binary())
+            columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
+            yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "set", "n_shingles", "counts"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, set long, n_shingles long")
+    schema = "doc_id long, set long, n_shingles long, counts binary"
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
 
 
 def section_keys(documents: DataFrame) -> DataFrame:
@@ -105,19 +110,15 @@ def shared_blocks(keys: DataFrame) -> DataFrame:
 
 
 def shingles_of(documents: DataFrame) -> DataFrame:
-    """(set, shingles, counts) of each text: its id, its sorted hashes as bytes and its count vector."""
+    """(set, shingles) of each text: its id and its sorted hashes as bytes."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [found for found in shingle_sets(batch["text"]) if len(found)]
-            ids = [set_id(found) for found in sets]
-            counts = [np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=GROUPS).astype("<u2").tobytes() for found in sets]
-            yield pa.record_batch(
-                [pa.array(ids, pa.int64()), pa.array([found.tobytes() for found in sets], pa.binary()), pa.array(counts, pa.binary())],
-                ["set", "shingles", "counts"],
-            )
+            ids = pa.array([set_id(found) for found in sets], pa.int64())
+            yield pa.record_batch([ids, pa.array([found.tobytes() for found in sets], pa.binary())], ["set", "shingles"])
 
-    return documents.select("text").mapInArrow(run, "set long, shingles binary, counts binary")
+    return documents.select("text").mapInArrow(run, "set long, shingles binary")
 
 
 def vectors(column: pa.Array) -> np.ndarray:
@@ -219,12 +220,12 @@ def _children(pairs: np.ndarray, levels: list, other_levels: list, depth: int) -
     return grid[(grid[:, 0] < own_count) & (grid[:, 1] < other_count)]
 
 
-def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
-    """`members` with the component of each set so far: its own id if it has no link yet."""
-    if labels is None:
-        return members.withColumn("label", F.col("set"))
-    found = labels.withColumnRenamed("node", "set")
-    return members.join(found, "set", "left").withColumn("label", F.coalesce("label", "set"))
+def _verified(pairs: DataFrame, documents: DataFrame, points: DataFrame) -> DataFrame:
+    """The links among stored `pairs` of sets. Only the texts of these sets are fetched."""
+    sets = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    chosen = points.select("set", "doc_id").join(sets, "set").select("doc_id")
+    texts = documents.select("doc_id", "text").join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return stored(similar(pairs, stored(shingles_of(texts)))).distinct()
 
 
 def _searched(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -274,25 +275,23 @@ def linked_documents(documents: DataFrame) -> DataFrame:
     Sets are compared by 64-bit hashes of their shingles.
     """
     summary = stored(summaries(documents))
-    members = stored(shared_blocks(section_keys(documents)))
-    first = summary.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"))
-    needed = first.join(members.select("set").distinct(), "set")
-    sets = stored(shingles_of(documents.select("doc_id", "text").join(needed, "doc_id")).dropDuplicates(["set"]))
-
-    links, labels, left = None, None, members
-    for star in range(STARS):
-        rows = _labelled(left, labels)
-        centre = F.min(F.struct(F.xxhash64("set", F.lit(star)).alias("order"), F.col("set").alias("centre"), F.col("label").alias("centre_label")))
-        blocks = rows.groupBy("block").agg(centre.alias("star"), F.min("label").alias("low"), F.max("label").alias("high"))
-        rows = stored(rows.join(blocks.where("low <> high").select("block", "star.*"), "block").where("set <> centre"))
-        pairs = rows.where("label <> centre_label").select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b"))
-        found = stored(similar(bounded(pairs.distinct(), sets), sets))
-        links = found if links is None else links.union(found)
-        labels = connected(links)
-        left = rows.select("block", "set")
-    rest = stored(similar(_searched(_labelled(left, labels), sets), sets))
-    labels = connected(links.union(rest))
-
+    members = shared_blocks(section_keys(documents))
+    points = summary.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts"))
+    points = stored(points)
+
+    order = Window.partitionBy("block").orderBy(F.xxhash64("set"), "set")
+    placed = stored(members.withColumn("place", F.row_number().over(order)))
+    centres = placed.where(F.col("place") <= STARS).select("block", F.col("set").alias("centre"), F.col("place").alias("centre_place"))
+    stars = placed.join(centres, "block").where("place > centre_place").select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b"))
+    links = _verified(stored(bounded(stars.distinct(), points)), documents, points)
+    labels = connected(links)
+
+    rest = placed.where(F.col("place") > STARS).join(labels.withColumnRenamed("node", "set"), "set", "left")
+    searched = stored(_searched(rest.withColumn("label", F.coalesce("label", "set")), points))
+    if not searched.isEmpty():
+        labels = connected(links.union(_verified(searched, documents, points)))
+
+    first = points.select("set", "doc_id")
     grouped = first.join(labels.withColumnRenamed("node", "set"), "set")
     smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("smallest"))
     linked = grouped.join(smallest, "label").select("set", "smallest")
