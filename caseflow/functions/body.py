@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-_DIGITS = r"^[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
 
 
 def field(body: Column, name: str) -> Column:

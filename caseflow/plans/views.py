@@ -229,12 +229,14 @@ def users_by_role(users: DataFrame, role: str | None = None, active_only: bool =
 
 
 def latest_history(history: DataFrame) -> DataFrame:
-    """Per incident the latest history row: NULL change time first, then newest time, then id."""
+    """Per incident the latest history row: NULL change time first, then newest time, then id.
+
+    Rows without an incident id form one group of their own.
+    """
     order = F.struct(F.col("change_time").isNull(), F.col("change_time"), F.col("history_id"))
     row = F.struct("history_id", "old_status_id", "new_status_id", "changed_by", "change_time")
     return (
-        history.filter(F.col("incident_id").isNotNull())
-        .groupBy("incident_id")
+        history.groupBy("incident_id")
         .agg(F.max_by(row, order).alias("_h"))
         .select("incident_id", "_h.*")
     )

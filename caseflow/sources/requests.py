@@ -19,21 +19,21 @@ from caseflow.sources.tables import read_table
 
 # Known routes: name, HTTP method, exact path shape ({id} = decimal digits).
 ROUTES: tuple[tuple[str, str, str], ...] = (
-    ("intake", "POST", r"^/api/incidents$"),
-    ("register", "POST", r"^/api/auth/register$"),
-    ("status", "POST", r"^/api/incidents/[0-9]+/status$"),
-    ("assign", "POST", r"^/api/incidents/[0-9]+/assignments$"),
-    ("resolve", "POST", r"^/api/incidents/[0-9]+/resolve$"),
-    ("patch_incident", "PUT", r"^/api/incidents/[0-9]+$"),
-    ("user_status", "PUT", r"^/api/users/[0-9]+/status$"),
-    ("user_role", "PUT", r"^/api/users/[0-9]+/role$"),
-    ("comment", "POST", r"^/api/incidents/[0-9]+/comments$"),
-    ("photo", "POST", r"^/api/incidents/[0-9]+/photos$"),
-    ("deactivate", "PUT", r"^/api/incidents/[0-9]+/assignments/[0-9]+$"),
-    ("read", "PUT", r"^/api/notifications/[0-9]+/read$"),
-    ("thread", "POST", r"^/api/forum/threads$"),
-    ("post", "POST", r"^/api/forum/threads/[0-9]+/posts$"),
-    ("react", "POST", r"^/api/forum/posts/[0-9]+/react$"),
+    ("intake", "POST", r"^/api/incidents\z"),
+    ("register", "POST", r"^/api/auth/register\z"),
+    ("status", "POST", r"^/api/incidents/[0-9]+/status\z"),
+    ("assign", "POST", r"^/api/incidents/[0-9]+/assignments\z"),
+    ("resolve", "POST", r"^/api/incidents/[0-9]+/resolve\z"),
+    ("patch_incident", "PUT", r"^/api/incidents/[0-9]+\z"),
+    ("user_status", "PUT", r"^/api/users/[0-9]+/status\z"),
+    ("user_role", "PUT", r"^/api/users/[0-9]+/role\z"),
+    ("comment", "POST", r"^/api/incidents/[0-9]+/comments\z"),
+    ("photo", "POST", r"^/api/incidents/[0-9]+/photos\z"),
+    ("deactivate", "PUT", r"^/api/incidents/[0-9]+/assignments/[0-9]+\z"),
+    ("read", "PUT", r"^/api/notifications/[0-9]+/read\z"),
+    ("thread", "POST", r"^/api/forum/threads\z"),
+    ("post", "POST", r"^/api/forum/threads/[0-9]+/posts\z"),
+    ("react", "POST", r"^/api/forum/posts/[0-9]+/react\z"),
 )
 ROUTE_NAMES: tuple[str, ...] = tuple(r[0] for r in ROUTES)
 UNKNOWN_ROUTE = "unknown"
@@ -41,10 +41,6 @@ UNKNOWN_ROUTE = "unknown"
 # Order of arrival of requests.
 ARRIVAL = ("received_at", "request_id")
 
-# Requests may be logged up to 48 hours after later-stamped ones; streaming dedup state covers
-# that span with a margin.
-REDELIVERY_HORIZON = "50 hours"
-
 
 def read_requests(spark: SparkSession, root: str) -> DataFrame:
     """Raw request log with its declared schema (redelivered copies included)."""
@@ -62,7 +58,7 @@ def route_of(method: Column, path: Column) -> Column:
 
 def numeric_segment(path: Column, position: int) -> Column:
     """The ``position``-th (1-based) all-digit segment of a path as bigint, else NULL."""
-    digits = F.filter(F.split(path, "/"), lambda s: s.rlike(r"^[0-9]+$"))
+    digits = F.filter(F.split(path, "/"), lambda s: s.rlike(r"^[0-9]+\z"))
     return F.try_element_at(digits, F.lit(position)).try_cast("bigint")
 
 
@@ -86,12 +82,8 @@ def requests_of(raw: DataFrame, routes: Iterable[str] | None = None) -> DataFram
     rows = classify(raw)
     if routes is not None:
         rows = rows.filter(F.col("route").isin(*list(routes)))
-    if rows.isStreaming:
-        # Copies are identical rows, so they share received_at: keeping dedup state for the
-        # late-arrival tolerance is enough and keeps the state bounded.
-        rows = rows.withWatermark("received_at", REDELIVERY_HORIZON).dropDuplicatesWithinWatermark(["request_id"])
-    else:
-        rows = rows.dropDuplicates(["request_id"])
+    # A stream keeps the ids it has seen for good: a first delivery may come at any time.
+    rows = rows.dropDuplicates(["request_id"])
     doc = F.try_parse_json(F.col("body"))
     return (
         rows.withColumn("path_id", numeric_segment(F.col("path"), 1))

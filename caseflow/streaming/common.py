@@ -23,11 +23,11 @@ BATCH = "batch_id"
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stored table's files as a stream (new files of the folder are picked up as they land)."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    """A stored table, one file or a folder of part files, as a stream; new part files are picked up."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root}/{name}.parquet*")
 
 
 def batch_path(out_dir: str, output: str, batch_id: int) -> str:
