@@ -1,17 +1,26 @@
 """Runnable jobs: each takes a session and the folder of a table snapshot and returns a DataFrame.
 
 These are the entry points a scheduler calls; each one scans the tables it needs with their
-declared schema and hands them to the plan that does the work. Nothing here runs an action.
+declared schema and hands them to the plan that does the work.
+
+Jobs that change data write what follows from the requests to `out_dir`, by default a new folder
+under the shared one: new versions of tables under the tables' names, appended rows as
+`<table>_added`, refused requests as `rejects` or `not_found`. They return the main result.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from caseflow.plans import analytics, batch, forum, intake, integrity, notifications, registration, status, updates, views
+from caseflow.plans import analytics, batch, commands, forum, intake, integrity, notifications, registration, status, updates, views
+from caseflow.schema import STATUS_ASSIGNED, STATUS_RESOLVED
 from caseflow.session import configure
 from caseflow.sources import requests as request_log
 from caseflow.sources import snapshot
+from caseflow.sources.storage import Landing, stored
 from caseflow.sources.tables import Tables
 from caseflow.streaming import common as streams
 from caseflow.streaming import requests as request_streams
@@ -23,6 +32,11 @@ def _tables(spark: SparkSession, root: str) -> Tables:
     return Tables(spark, root)
 
 
+def _write_all(out: Landing, tables: dict[str, DataFrame]) -> None:
+    for name, df in tables.items():
+        out.write(name, df)
+
+
 # Dashboard analytics -------------------------------------------------------------------------
 
 
@@ -114,9 +128,9 @@ def email_domain_check(spark: SparkSession, root: str) -> DataFrame:
     return analytics.email_domain_check(_tables(spark, root).users)
 
 
-def build_incident_analytics(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return analytics.build_incident_analytics(t.incident_types, t.incidents)
+def build_incident_analytics(spark: SparkSession, root: str, out_dir: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "build_incident_analytics", out_dir)
+    return out.write("incident_analytics", analytics.build_incident_analytics(t.incident_types, t.incidents, as_of))
 
 
 # Read views ----------------------------------------------------------------------------------
@@ -185,30 +199,44 @@ def dimension_listings(spark: SparkSession, root: str) -> DataFrame:
 # Request log ---------------------------------------------------------------------------------
 
 
-def parse_api_requests(spark: SparkSession, root: str) -> DataFrame:
-    return request_log.parse_api_requests(_tables(spark, root).api_requests)
+def parse_api_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "parse_api_requests", out_dir)
+    out.write("quarantine", request_log.quarantine_bad_requests(t.api_requests))
+    return out.write("requests", request_log.parse_api_requests(t.api_requests), "route")
 
 
-def quarantine_bad_requests(spark: SparkSession, root: str) -> DataFrame:
-    return request_log.quarantine_bad_requests(_tables(spark, root).api_requests)
+def quarantine_bad_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "quarantine_bad_requests", out_dir)
+    return out.write("quarantine", request_log.quarantine_bad_requests(t.api_requests))
 
 
 # Status, assignments, resolutions ------------------------------------------------------------
 
 
-def status_transitions(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return status.status_transitions(t.api_requests, t.incidents, t.status_history)
+def status_transitions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "status_transitions", out_dir)
+    raw = request_log.stored_routes(t.api_requests, ["status"])
+    out.write("rejects", commands.rejected(commands.status_commands(raw, t.incidents)))
+    return out.write("status_history_added", status.status_transitions(raw, t.incidents, t.status_history))
 
 
-def incidents_after_status(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return status.incidents_after_status(t.api_requests, t.incidents)
+def incidents_after_status(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "incidents_after_status", out_dir)
+    states = out.write("states", status.incidents_after_status(t.api_requests, t.incidents))
+    out.write("incidents", status.replace_incident_states(t.incidents, states))
+    return states
 
 
-def apply_assignments(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return status.apply_assignments(t.api_requests, t.incidents, t.users, t.incident_assignments)
+def apply_assignments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "apply_assignments", out_dir)
+    raw = request_log.stored_routes(t.api_requests, ["assign"])
+    out.write("rejects", commands.rejected(commands.assign_commands(raw, t.incidents, t.users)))
+    added = out.write("assignments_added", status.apply_assignments(raw, t.incidents, t.users, t.incident_assignments))
+    out.write("incident_assignments", status.rewrite_assignments(t.incident_assignments, added))
+    states = added.groupBy("incident_id").agg(F.max("assigned_time").alias("last_updated_time"))
+    states = states.withColumn("current_status_id", F.lit(STATUS_ASSIGNED).cast("long"))
+    out.write("incidents", status.replace_incident_states(t.incidents, states))
+    return added
 
 
 def assignment_history(spark: SparkSession, root: str) -> DataFrame:
@@ -216,9 +244,18 @@ def assignment_history(spark: SparkSession, root: str) -> DataFrame:
     return status.assignment_history(t.api_requests, t.incidents, t.users)
 
 
-def apply_resolutions(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return status.apply_resolutions(t.api_requests, t.incidents, t.incident_assignments)
+def apply_resolutions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "apply_resolutions", out_dir)
+    raw = request_log.stored_routes(t.api_requests, ["resolve"])
+    resolved = out.write("resolutions", status.apply_resolutions(raw, t.incidents, t.incident_assignments))
+    states = resolved.select(
+        "incident_id", F.lit(STATUS_RESOLVED).cast("long").alias("current_status_id"), F.col("resolved_time").alias("last_updated_time")
+    )
+    out.write("incidents", status.replace_incident_states(t.incidents, states))
+    out.write("incident_assignments", updates.set_flag(t.incident_assignments, "incident_id", resolved, "is_active", False))
+    out.write("status_history_added", status.append_history(status.resolution_history(raw, t.incidents), t.status_history))
+    out.write("comments_added", status.resolution_comments(raw, t.incidents, t.incident_comments))
+    return resolved
 
 
 def resolution_comments(spark: SparkSession, root: str) -> DataFrame:
@@ -226,9 +263,13 @@ def resolution_comments(spark: SparkSession, root: str) -> DataFrame:
     return status.resolution_comments(t.api_requests, t.incidents, t.incident_comments)
 
 
-def status_and_assignment_log(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return status.status_and_assignment_log(t.api_requests, t.incidents, t.users)
+def status_and_assignment_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "status_and_assignment_log", out_dir)
+    steps = stored(status.status_steps(status.log_commands(t.api_requests, t.incidents, t.users), t.incidents))
+    out.write("incidents", status.replace_incident_states(t.incidents, status.final_states(steps)))
+    log = out.write("changes", status.logged_changes(steps))
+    out.write("status_history_added", status.append_history(log, t.status_history))
+    return log
 
 
 # Notifications -------------------------------------------------------------------------------
@@ -239,25 +280,30 @@ def derive_notifications(spark: SparkSession, root: str) -> DataFrame:
     return notifications.derive_notifications(t.status_history, t.incident_comments, t.incidents, t.users)
 
 
-def batch_notifications(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    log = status.status_and_assignment_log(t.api_requests, t.incidents, t.users)
-    new_comments = updates.append_comments(t.api_requests, t.incidents, t.users, t.incident_comments)
-    closing = status.resolution_comments(t.api_requests, t.incidents, t.incident_comments)
-    comments = new_comments.select("request_id", "incident_id", "user_id", "comment_time").unionByName(
-        closing.select("request_id", "incident_id", "user_id", "comment_time")
-    )
-    return notifications.status_update_notifications(log, t.incidents, "request_id").unionByName(
-        notifications.staff_comment_notifications(comments, t.incidents, t.users, "request_id")
+def batch_notifications(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "batch_notifications", out_dir)
+    raw = request_log.stored_routes(t.api_requests, ["status", "assign", "resolve", "comment"])
+    log = status.status_and_assignment_log(raw, t.incidents, t.users)
+    written = commands.accepted(commands.comment_commands(raw, t.incidents, t.users))
+    closing = commands.accepted(commands.resolve_commands(raw, t.incidents)).withColumnRenamed("resolver_id", "user_id")
+    columns = ["request_id", "incident_id", "user_id", F.col("received_at").alias("comment_time")]
+    comments = written.select(columns).unionByName(closing.select(columns))
+    derived = out.write(
+        "derived",
+        notifications.status_update_notifications(log, t.incidents, "request_id").unionByName(
+            notifications.staff_comment_notifications(comments, t.incidents, t.users, "request_id")
+        ),
     )
+    out.write("notifications_added", notifications.append_notifications(derived, t.notifications))
+    return derived
 
 
 # Forum ---------------------------------------------------------------------------------------
 
 
-def apply_reactions(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return forum.apply_reactions(t.api_requests, t.forum_posts)
+def apply_reactions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "apply_reactions", out_dir)
+    return out.write("reactions", forum.apply_reactions(t.api_requests, t.forum_posts))
 
 
 def post_reaction_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -271,55 +317,92 @@ def thread_posts(spark: SparkSession, root: str, viewer_id: int | None = None) -
     return forum.thread_posts(t.forum_posts, t.users, reactions, viewer_id)
 
 
-def create_threads(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return forum.create_threads(t.api_requests, t.users, t.incidents, t.forum_threads)
+def create_threads(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "create_threads", out_dir)
+    raw = request_log.stored_routes(t.api_requests, ["thread"])
+    out.write("rejects", commands.rejected(commands.thread_commands(raw, t.incidents, t.users)))
+    added = out.write("threads_added", forum.create_threads(raw, t.users, t.incidents, t.forum_threads))
+    out.write("posts_added", forum.first_posts(added, t.forum_posts))
+    return added
 
 
-def append_posts(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return forum.append_posts(t.api_requests, t.forum_threads, t.users, t.forum_posts)
+def append_posts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "append_posts", out_dir)
+    raw = request_log.stored_routes(t.api_requests, ["post"])
+    out.write("rejects", commands.rejected(commands.post_commands(raw, t.forum_threads, t.users)))
+    return out.write("posts_added", forum.append_posts(raw, t.forum_threads, t.users, t.forum_posts))
 
 
 # Appends and updates -------------------------------------------------------------------------
 
 
-def append_comments(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return updates.append_comments(t.api_requests, t.incidents, t.users, t.incident_comments)
+def append_comments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "append_comments", out_dir)
+    raw = request_log.stored_routes(t.api_requests, ["comment"])
+    out.write("rejects", commands.rejected(commands.comment_commands(raw, t.incidents, t.users)))
+    added = out.write("comments_added", updates.append_comments(raw, t.incidents, t.users, t.incident_comments))
+    derived = notifications.staff_comment_notifications(added, t.incidents, t.users)
+    out.write("notifications_added", notifications.append_notifications(derived, t.notifications))
+    return added
 
 
-def append_photos(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return updates.append_photos(t.api_requests, t.incidents, t.users, t.incident_media)
+def append_photos(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "append_photos", out_dir)
+    raw = request_log.stored_routes(t.api_requests, ["photo"])
+    out.write("rejects", commands.rejected(commands.photo_commands(raw, t.incidents, t.users)))
+    return out.write("media_added", updates.append_photos(raw, t.incidents, t.users, t.incident_media))
 
 
-def patch_incidents(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return updates.patch_incidents(t.api_requests, t.incidents)
+def patch_incidents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "patch_incidents", out_dir)
+    raw = request_log.stored_routes(t.api_requests, ["patch_incident"])
+    refused = stored(commands.rejected(commands.patch_commands(raw, t.incidents)))
+    out.write("not_found", refused.filter("reason = 'not_found'"))
+    out.write("rejects", refused.filter("reason <> 'not_found'"))
+    patches = out.write("patches", updates.patch_incidents(raw, t.incidents))
+    out.write("incidents", updates.patched(t.incidents, "incident_id", patches, patches.columns[1:]))
+    return patches
 
 
-def patch_users(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return updates.patch_users(t.api_requests, t.users)
+def patch_users(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "patch_users", out_dir)
+    raw = request_log.stored_routes(t.api_requests, ["user_status", "user_role"])
+    refused = stored(commands.rejected(commands.user_commands(raw, t.users)))
+    out.write("not_found", refused.filter("reason = 'not_found'"))
+    out.write("rejects", refused.filter("reason <> 'not_found'"))
+    patches = out.write("patches", updates.patch_users(raw, t.users))
+    out.write("users", updates.patched(t.users, "user_id", patches, patches.columns[1:]))
+    return patches
 
 
-def mark_read(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return updates.mark_read(t.api_requests, t.notifications)
+def mark_read(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "mark_read", out_dir)
+    raw = request_log.stored_routes(t.api_requests, ["read"])
+    out.write("not_found", updates.read_not_found(raw, t.notifications))
+    read = out.write("read", updates.mark_read(raw, t.notifications))
+    out.write("notifications", updates.set_flag(t.notifications, "notification_id", read, "is_read", True))
+    return read
 
 
-def deactivate_assignments(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return updates.deactivate_assignments(t.api_requests, t.incident_assignments)
+def deactivate_assignments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "deactivate_assignments", out_dir)
+    raw = request_log.stored_routes(t.api_requests, ["deactivate"])
+    out.write("not_found", updates.deactivations_not_found(raw, t.incident_assignments))
+    ended = out.write("deactivated", updates.deactivate_assignments(raw, t.incident_assignments))
+    out.write("incident_assignments", updates.set_flag(t.incident_assignments, "assignment_id", ended, "is_active", False))
+    return ended
 
 
 # Intake and registration ---------------------------------------------------------------------
 
 
-def ingest_incidents(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return intake.ingest_incidents(t.api_requests, t.incidents, t.incident_types, t.locations, t.users)
+def ingest_incidents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "ingest_incidents", out_dir)
+    checked = stored(intake.intake_checked(t.api_requests, t.incident_types, t.locations, t.users))
+    out.write("rejects", commands.rejected(checked))
+    numbered = intake.numbered_incidents(checked, t.incidents)
+    out.write("media_added", intake.intake_media(numbered, t.incident_media))
+    return out.write("incidents_added", intake.incident_rows(numbered))
 
 
 def ingest_incidents_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -334,14 +417,18 @@ def ingest_incident_media(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def ingest_users(spark: SparkSession, root: str) -> DataFrame:
-    t = _tables(spark, root)
-    return registration.ingest_users(t.api_requests, t.users)
+def ingest_users(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    t, out = _tables(spark, root), Landing(spark, "ingest_users", out_dir)
+    judged = registration.judged_registrations(t.api_requests, t.users)
+    out.write("rejects", registration.refused_registrations(judged))
+    added = stored(registration.ingest_users(judged, t.users))
+    out.write("users_added", registration.user_rows(added, t.users.columns))
+    return added
 
 
 def ingest_users_rejects(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
-    return registration.ingest_users_rejects(t.api_requests, t.users)
+    return registration.refused_registrations(registration.judged_registrations(t.api_requests, t.users))
 
 
 def append_ignore_users(spark: SparkSession, root: str) -> DataFrame:
@@ -364,10 +451,17 @@ def check_fk(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_fk_all(_tables(spark, root))
 
 
-def cascade_delete_users(spark: SparkSession, root: str) -> DataFrame:
-    """Rows removed or detached by deleting deactivated accounts."""
-    t = _tables(spark, root)
-    return integrity.cascade_delete_users(t, integrity.inactive_users(t))
+def cascade_delete_users(spark: SparkSession, root: str, out_dir: str | None = None, user_ids: list[int] | None = None) -> DataFrame:
+    """Rows removed or detached by deleting users, by default the deactivated accounts.
+
+    New tables are written only if no other row still refers to a deleted user.
+    """
+    t, out = _tables(spark, root), Landing(spark, "cascade_delete_users", out_dir)
+    keys = t.users.select("user_id").filter(F.col("user_id").isin(user_ids)) if user_ids is not None else integrity.inactive_users(t)
+    affected = integrity.cascade_users(t, keys)
+    if out.write("blockers", integrity.cascade_delete_blocked(t, keys)).isEmpty():
+        _write_all(out, integrity.apply_cascade(t, affected))
+    return integrity.cascade_delete_users(t, keys)
 
 
 def cascade_delete_blocked(spark: SparkSession, root: str) -> DataFrame:
@@ -376,16 +470,20 @@ def cascade_delete_blocked(spark: SparkSession, root: str) -> DataFrame:
     return integrity.cascade_delete_blocked(t, integrity.inactive_users(t))
 
 
-def cascade_delete_incidents(spark: SparkSession, root: str) -> DataFrame:
-    """Rows removed or detached by deleting rejected incidents."""
-    t = _tables(spark, root)
-    return integrity.cascade_delete_incidents(t, integrity.rejected_incidents(t))
+def cascade_delete_incidents(spark: SparkSession, root: str, out_dir: str | None = None, incident_ids: list[int] | None = None) -> DataFrame:
+    """Rows removed or detached by deleting incidents, by default the rejected ones."""
+    t, out = _tables(spark, root), Landing(spark, "cascade_delete_incidents", out_dir)
+    keys = t.incidents.select("incident_id").filter(F.col("incident_id").isin(incident_ids)) if incident_ids is not None else integrity.rejected_incidents(t)
+    _write_all(out, integrity.apply_cascade(t, integrity.cascade_incidents(t, keys)))
+    return integrity.cascade_delete_incidents(t, keys)
 
 
-def cascade_delete_threads(spark: SparkSession, root: str) -> DataFrame:
-    """Rows removed by deleting forum threads about rejected incidents."""
-    t = _tables(spark, root)
-    return integrity.cascade_delete_threads(t, integrity.threads_of_rejected_incidents(t))
+def cascade_delete_threads(spark: SparkSession, root: str, out_dir: str | None = None, thread_ids: list[int] | None = None) -> DataFrame:
+    """Rows removed by deleting forum threads, by default those about rejected incidents."""
+    t, out = _tables(spark, root), Landing(spark, "cascade_delete_threads", out_dir)
+    keys = t.forum_threads.select("thread_id").filter(F.col("thread_id").isin(thread_ids)) if thread_ids is not None else integrity.threads_of_rejected_incidents(t)
+    _write_all(out, integrity.apply_cascade(t, integrity.cascade_threads(t, keys)))
+    return integrity.cascade_delete_threads(t, keys)
 
 
 # Snapshot sources and sinks ------------------------------------------------------------------

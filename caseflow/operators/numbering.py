@@ -1,95 +1,28 @@
 """Dense, gap-free numbering of rows in a total order, without funnelling rows into one task.
 
 ``row_number()`` over a window with no partition key moves every row to a single task. Here the
-key space is cut into ordered buckets; rows are numbered inside their bucket by a window
-partitioned by bucket, and each bucket's start offset comes from a small aggregate of bucket
-sizes (one row per bucket, broadcast back).
-
-Bucket bounds are quantiles of a hash-selected sample of the keys: selection by a hash of the
-full key does not depend on row order or partitioning, so every part of the result (bucket of a
-row, position in the bucket, bucket sizes) is a pure function of the data. The numbering is the
-same however often or wherever Spark recomputes it, which matters because callers join the
-numbered rows with themselves. A hot value of a leading key column is spread over many buckets
-because the bounds cut the full key.
+rows are range-partitioned by the full key, so that a hot value of a leading key column is spread
+over many partitions. Rows are numbered inside their partition, and each partition's start offset
+comes from the partitions' row counts (one row each, broadcast back).
+
+Both the input and the partitioned rows are written to the shared folder. The input's plan thus
+runs once, and everything that reads the numbered rows sees the same partitions; a plan that Spark
+works out twice may place the range bounds differently each time.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET, _LOCAL, _OFFSET, _SIZE = "__bucket", "__local", "__offset", "__size"
-
-# Rows per bucket below which one bucket (one window partition) is used.
-ROWS_PER_BUCKET = 1_000_000
-# Inputs whose scanned files total less than this are numbered in one bucket without the count
-# and sampling jobs; the size only steers speed, never the result.
-SINGLE_BUCKET_BYTES = 256 * 1024 * 1024
-# Sample rows drawn per bucket to place the bounds.
-SAMPLE_PER_BUCKET = 32
-
-
-def _buckets_for(df: DataFrame, rows: int, num_partitions: int | None, rows_per_bucket: int) -> int:
-    limit = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(limit, math.ceil(rows / rows_per_bucket)))
-
+from caseflow.sources.storage import stored
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """Total size of the inputs a plan scans, from the optimizer's leaf statistics (no job runs).
-
-    Leaf sizes bound the work of filters, projections, semi joins and aggregations over them,
-    unlike the optimizer's estimate for joins, which multiplies sizes. None when unavailable.
-    """
-    try:
-        leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves().iterator()
-        total = 0
-        while leaves.hasNext():
-            size = leaves.next().stats().sizeInBytes()
-            total += size if isinstance(size, int) else int(size.toString())
-        return total
-    except Exception:
-        return None
-
-
-def _literal_key(row, keys: Sequence[str], types) -> Column:
-    return F.struct(*[F.lit(row[k]).cast(types[k]).alias(k) for k in keys])
-
-
-def _bucket_of(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Bucket index in [lo, hi] by binary search over sorted bound keys (bucket i starts at
-    bounds[i - 1]); depth log2(buckets), all JVM-side."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key < bounds[mid - 1], _bucket_of(key, bounds, lo, mid - 1)).otherwise(
-        _bucket_of(key, bounds, mid, hi)
-    )
+_PART, _LOCAL, _OFFSET, _SIZE = "__part", "__local", "__offset", "__size"
 
-
-def key_bounds(df: DataFrame, keys: Sequence[str], buckets: int, rows: int) -> list:
-    """Sorted keys cutting ``df`` into about ``buckets`` equal ranges (the driver receives about
-    ``buckets * SAMPLE_PER_BUCKET`` sample keys)."""
-    if buckets <= 1:
-        return []
-    every = max(1, rows // (buckets * SAMPLE_PER_BUCKET))
-    sample = df.select(*keys)
-    if every > 1:
-        sample = sample.filter(F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(every)) == 0)
-    picked = sample.orderBy(*[F.asc_nulls_first(k) for k in keys]).collect()
-    if len(picked) < 2:
-        return []
-    step = len(picked) / buckets
-    bounds, seen = [], set()
-    for i in range(1, buckets):
-        row = picked[min(len(picked) - 1, int(i * step))]
-        ident = tuple(row)
-        if ident not in seen:
-            seen.add(ident)
-            bounds.append(row)
-    return bounds
+# Rows that one task sorts, about; the number of partitions follows from it and the row count.
+ROWS_PER_PARTITION = 500_000
 
 
 def number_rows(
@@ -97,42 +30,27 @@ def number_rows(
     order_by: Sequence[str],
     name: str = "row_number",
     start: int | Column = 1,
-    num_partitions: int | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows_per_partition: int = ROWS_PER_PARTITION,
 ) -> DataFrame:
     """Add ``name`` = start, start+1, ... following ``order_by`` ascending, NULLs first.
 
     ``order_by`` names columns forming a unique key. ``start`` may be a literal or a scalar
-    column such as ``max(id) + 1`` from a scalar subquery. Inputs the optimizer sizes as large
-    run one count job and one sampling job to place the bucket bounds.
+    column such as ``max(id) + 1`` from a scalar subquery.
     """
-    keys = list(order_by)
-    size = estimated_bytes(df)
-    if size is not None and size < SINGLE_BUCKET_BYTES and rows_per_bucket == ROWS_PER_BUCKET:
-        bounds = []
-    else:
-        rows = df.count()
-        buckets = _buckets_for(df, rows, num_partitions, rows_per_bucket)
-        bounds = key_bounds(df, keys, buckets, rows)
-    types = {f.name: f.dataType for f in df.schema.fields}
-    key = F.struct(*[F.col(k) for k in keys])
-    bucket = _bucket_of(key, [_literal_key(b, keys, types) for b in bounds], 0, len(bounds)) if bounds else F.lit(0)
-    bucketed = df.withColumn(_BUCKET, bucket)
-    ordered = Window.partitionBy(_BUCKET).orderBy(*[F.asc_nulls_first(k) for k in keys])
-    local = bucketed.withColumn(_LOCAL, F.row_number().over(ordered))
-    sizes = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias(_SIZE))
-    # One row per bucket: a single-partition window over it is bounded by the bucket count.
-    offsets = sizes.select(
-        _BUCKET,
-        (F.sum(_SIZE).over(Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, 0)) - F.col(_SIZE)).alias(
-            _OFFSET
-        ),
-    )
+    keys = [F.asc_nulls_first(k) for k in order_by]
+    rows = stored(df)
+    partitions = rows.count() // rows_per_partition + 1
+    parts = stored(rows.repartitionByRange(partitions, *keys).withColumn(_PART, F.spark_partition_id()))
+    # One row per partition: a window over all of them is bounded by the partition count.
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sizes = parts.groupBy(_PART).agg(F.count(F.lit(1)).alias(_SIZE))
+    offsets = sizes.select(_PART, (F.sum(_SIZE).over(before) - F.col(_SIZE)).alias(_OFFSET))
     begin = start if isinstance(start, Column) else F.lit(start)
     return (
-        local.join(F.broadcast(offsets), _BUCKET)
+        parts.withColumn(_LOCAL, F.row_number().over(Window.partitionBy(_PART).orderBy(*keys)))
+        .join(F.broadcast(offsets), _PART)
         .withColumn(name, (F.col(_OFFSET) + F.col(_LOCAL) - 1 + begin).cast("long"))
-        .drop(_BUCKET, _LOCAL, _OFFSET)
+        .drop(_PART, _LOCAL, _OFFSET)
     )
 
 
@@ -147,10 +65,9 @@ def append_ids(
     base_id: str,
     order_by: Sequence[str],
     name: str,
-    num_partitions: int | None = None,
 ) -> DataFrame:
     """Give new rows dense ids continuing after ``max(base.base_id)``, following ``order_by``.
 
     The max is one global aggregate (partial per task, one final row) used as a scalar subquery.
     """
-    return number_rows(new_rows, order_by, name=name, start=next_id(base, base_id).scalar(), num_partitions=num_partitions)
+    return number_rows(new_rows, order_by, name=name, start=next_id(base, base_id).scalar())

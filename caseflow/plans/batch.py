@@ -21,16 +21,6 @@ from caseflow.sources.tables import Tables
 ARRIVAL = ["received_at", "request_id"]
 
 
-def _patched(table: DataFrame, key: str, changes: DataFrame, columns: list[str]) -> DataFrame:
-    """``table`` with ``columns`` taken from ``changes`` where it has a row for the key."""
-    c = changes.select(key, *[F.col(x).alias(f"__new_{x}") for x in columns], F.lit(True).alias("__hit"))
-    out = table.join(c, key, "left")
-    hit = F.coalesce(F.col("__hit"), F.lit(False))
-    return out.select(
-        *[F.when(hit, F.col(f"__new_{x}")).otherwise(F.col(x)).alias(x) if x in columns else F.col(x) for x in table.columns]
-    )
-
-
 def request_batch_tables(t: Tables) -> dict[str, DataFrame]:
     """New versions of every snapshot table after applying the request log."""
     raw = t.api_requests
@@ -42,7 +32,7 @@ def request_batch_tables(t: Tables) -> dict[str, DataFrame]:
     patches = updates.patch_incidents(raw, t.incidents).join(
         states.select("incident_id", F.col("last_updated_time").alias("__status_time")), "incident_id", "left"
     ).withColumn("last_updated_time", F.greatest("last_updated_time", "__status_time"))
-    incidents = _patched(incidents, "incident_id", patches, ["description", "is_public", "severity_id", "last_updated_time"])
+    incidents = updates.patched(incidents, "incident_id", patches, ["description", "is_public", "severity_id", "last_updated_time"])
     checked = intake.intake_checked(raw, t.incident_types, t.locations, t.users).filter(F.col("reason").isNull())
     new_incidents = append_ids(checked.drop("reason"), t.incidents, "incident_id", ARRIVAL, "incident_id")
     incidents = incidents.unionByName(
@@ -60,16 +50,20 @@ def request_batch_tables(t: Tables) -> dict[str, DataFrame]:
     new_history = status.append_history(changes, t.status_history)
     history = t.status_history.unionByName(new_history.drop("request_id"))
 
-    # Assignments: new ones (newest active), older ones of touched or resolved incidents inactive,
-    # single deactivations.
+    # Assignments: new ones (newest active), older ones of touched incidents inactive. A resolution
+    # or deactivation ends only what was assigned before it.
     new_assignments = status.apply_assignments(raw, t.incidents, t.users, t.incident_assignments)
-    assignments = status.rewrite_assignments(t.incident_assignments, new_assignments.drop("request_id", "assigned_by"))
-    resolved = accepted(resolve_commands(raw, t.incidents)).select("incident_id")
-    named = updates.deactivation_requests(raw).select("incident_id", "assignment_id")
-    off = assignments.join(resolved.distinct(), "incident_id", "left_semi").select("assignment_id").unionByName(
-        assignments.join(named.distinct(), ["assignment_id", "incident_id"], "left_semi").select("assignment_id")
+    last = F.max(F.struct(*ARRIVAL))
+    resolved = accepted(resolve_commands(raw, t.incidents)).groupBy("incident_id").agg(last.alias("__resolved"))
+    named = updates.deactivation_requests(raw).groupBy("incident_id", "assignment_id").agg(last.alias("__named"))
+    made = new_assignments.select("assignment_id", F.struct(F.col("assigned_time").alias("received_at"), "request_id").alias("__made"))
+    ended = F.greatest("__resolved", "__named")
+    assignments = (
+        status.rewrite_assignments(t.incident_assignments, new_assignments)
+        .join(made, "assignment_id", "left").join(resolved, "incident_id", "left").join(named, ["incident_id", "assignment_id"], "left")
+        .withColumn("is_active", F.when(F.coalesce(ended > F.col("__made"), ended.isNotNull()), F.lit(False)).otherwise(F.col("is_active")))
+        .select(t.incident_assignments.columns)
     )
-    assignments = updates.set_flag(assignments, "assignment_id", off, "is_active", False)
 
     # Comments: new comments, then resolution comments, numbered one after the other.
     new_comments = append_ids(
@@ -102,14 +96,9 @@ def request_batch_tables(t: Tables) -> dict[str, DataFrame]:
     notes = stored_notes.unionByName(notifications.append_notifications(derived, t.notifications))
 
     # Users: admin updates, then registrations.
-    users = _patched(t.users, "user_id", updates.patch_users(raw, t.users), ["role", "is_active"])
-    registered = registration.ingest_users(raw, t.users)
-    users = users.unionByName(
-        registered.select(
-            "user_id", "name", "phone", "email", F.lit(None).cast("string").alias("password_hash"), "role",
-            "created_at", "is_active",
-        )
-    )
+    users = updates.patched(t.users, "user_id", updates.patch_users(raw, t.users), ["role", "is_active"])
+    registered = registration.ingest_users(registration.judged_registrations(raw, t.users), t.users)
+    users = users.unionByName(registration.user_rows(registered, t.users.columns))
 
     # Forum: new threads with first posts, then posts on stored threads.
     new_threads = forum.create_threads(raw, t.users, t.incidents, t.forum_threads)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from caseflow.functions import body as J
 from caseflow.schema import ROLES
 from caseflow.sources.requests import requests_of
+from caseflow.sources.storage import stored
 
 ARRIVAL = ("received_at", "request_id")
 
@@ -33,10 +34,11 @@ def rejected(commands: DataFrame) -> DataFrame:
 def _flag_known(df: DataFrame, keys: DataFrame, key_col: str, on: str | Column, flag: str) -> DataFrame:
     """Left-join a boolean ``flag``: whether the value of ``on`` exists as ``key_col`` in ``keys``.
 
-    ``keys`` is reduced to distinct key values first, so the join never multiplies rows.
+    ``keys`` is reduced to distinct key values first, so the join never multiplies rows. They are
+    stored, as Spark splits the rows of a hot key only where no aggregate feeds the join.
     """
     known = keys.select(F.col(key_col).alias(f"__{flag}_key")).filter(F.col(f"__{flag}_key").isNotNull())
-    known = known.dropDuplicates().withColumn(flag, F.lit(True))
+    known = stored(known.dropDuplicates()).withColumn(flag, F.lit(True))
     probe = on if isinstance(on, Column) else F.col(on)
     out = df.join(known, probe == F.col(f"__{flag}_key"), "left").drop(f"__{flag}_key")
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

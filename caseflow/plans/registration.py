@@ -3,11 +3,9 @@
 Registration accepts requests greedily in arrival order: a request whose phone or e-mail was
 taken by an earlier *accepted* request is refused, while refused requests block nothing. That
 order dependence is resolved in rounds. In each round every undecided request that has no
-earlier undecided request sharing its phone or e-mail is "ready"; ready requests never share a
-key with each other, so all of them are decided at once against the requests accepted so far.
-Requests with keys of their own (nearly all) are ready in the first round; the number of rounds
-is the length of the longest chain of requests sharing keys. Each round is a few aggregations
-by phone and by e-mail (partial aggregation absorbs a key shared by many requests).
+earlier undecided request sharing its phone or e-mail is accepted, and all others that share a
+key with an accepted one are refused at once. So a key shared by any number of requests takes one
+round; more are needed only for chains, where a refused request blocked another by its other key.
 """
 
 from __future__ import annotations
@@ -19,9 +17,9 @@ from caseflow.functions import body as J
 from caseflow.functions.text import ends_with_any, trimmed
 from caseflow.operators.numbering import append_ids
 from caseflow.plans.commands import _reason
-from caseflow.schema import ALLOWED_EMAIL_SUFFIXES, ROLES
-from caseflow.session import checkpoint_dir
+from caseflow.schema import ALLOWED_EMAIL_SUFFIXES, LOCKED_CREDENTIAL, ROLES
 from caseflow.sources.requests import requests_of
+from caseflow.sources.storage import stored
 
 ARRIVAL = ["received_at", "request_id"]
 MIN_PASSWORD = 6
@@ -52,20 +50,22 @@ def registration_requests(raw: DataFrame) -> DataFrame:
         (F.char_length("password") < MIN_PASSWORD, "weak_password"),
         (~ends_with_any(F.col("email"), ALLOWED_EMAIL_SUFFIXES), "bad_domain"),
     )
-    return df.withColumn("reason", reason).withColumn(
-        "phone", F.when(F.col("phone") != "", F.col("phone"))
-    )
+    # Passwords end here: nothing later stores or returns them.
+    return df.withColumn("reason", reason).withColumn("phone", F.when(F.col("phone") != "", F.col("phone"))).drop("password")
+
 
+def _first_by(df: DataFrame, key: str, name: str) -> DataFrame:
+    """The earliest request of each value of ``key``."""
+    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("seq").alias(name))
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a round when the session names a shared checkpoint folder."""
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
 
+def _first_if_shared(df: DataFrame, key: str, name: str) -> DataFrame:
+    """The earliest request of each value of ``key`` that several requests have.
 
-def _min_seq_by(df: DataFrame, key: str, name: str) -> DataFrame:
-    return df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("seq").alias(name))
+    Stored, as Spark splits the rows of a hot key only where no aggregate feeds the join.
+    """
+    firsts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min("seq").alias(name), F.count("*").alias("n"))
+    return stored(firsts.filter("n > 1").drop("n"))
 
 
 def decide_registrations(candidates: DataFrame, users: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def decide_registrations(candidates: DataFrame, users: DataFrame) -> DataFrame:
     cands = candidates.withColumn("seq", arrival)
     stored_phones = users.select(F.col("phone").alias("__p")).filter(F.col("__p").isNotNull()).distinct()
     stored_emails = users.select(F.col("email").alias("__e")).filter(F.col("__e").isNotNull()).distinct()
-    cands = (
+    cands = stored(
         cands.join(stored_phones.withColumn("__stored_phone", F.lit(True)), F.col("phone") == F.col("__p"), "left")
         .join(stored_emails.withColumn("__stored_email", F.lit(True)), F.col("email") == F.col("__e"), "left")
         .drop("__p", "__e")
@@ -89,37 +89,26 @@ def decide_registrations(candidates: DataFrame, users: DataFrame) -> DataFrame:
     # requests are judged after the rounds; being refused, they block nobody.
     decided = cands.filter(stored_phone).select("request_id", F.lit("phone_taken").alias("reason"))
     deferred = cands.filter(~stored_phone & stored_email).select("request_id", "seq", "phone")
-    undecided = _checkpoint(cands.filter(~stored_phone & ~stored_email).select("request_id", "seq", "phone", "email"))
+    undecided = stored(cands.filter(~stored_phone & ~stored_email).select("request_id", "seq", "phone", "email"))
     accepted = undecided.limit(0)
-    while True:
-        ready = (
-            undecided.join(_min_seq_by(undecided, "phone", "__mp"), "phone", "left")
-            .join(_min_seq_by(undecided, "email", "__me"), "email", "left")
-            .filter(
-                (F.col("__mp").isNull() | (F.col("__mp") == F.col("seq")))
-                & (F.col("__me").isNull() | (F.col("__me") == F.col("seq")))
-            )
-            .select("request_id", "seq", "phone", "email")
-        )
-        judged = (
-            ready.join(_min_seq_by(accepted, "phone", "__ap"), "phone", "left")
-            .join(_min_seq_by(accepted, "email", "__ae"), "email", "left")
-            .withColumn(
-                "reason",
-                _reason(
-                    (F.coalesce(F.col("__ap") < F.col("seq"), F.lit(False)), "phone_taken"),
-                    (F.coalesce(F.col("__ae") < F.col("seq"), F.lit(False)), "email_taken"),
-                ),
-            )
-            .select("request_id", "seq", "phone", "email", "reason")
+    while not undecided.isEmpty():
+        first = F.coalesce(F.col("__mp") == F.col("seq"), F.lit(True)) & F.coalesce(F.col("__me") == F.col("seq"), F.lit(True))
+        marked = stored(
+            undecided.join(_first_if_shared(undecided, "phone", "__mp"), "phone", "left")
+            .join(_first_if_shared(undecided, "email", "__me"), "email", "left")
+            .select("request_id", "seq", "phone", "email", first.alias("first"))
         )
-        judged = _checkpoint(judged)
-        accepted = _checkpoint(accepted.unionByName(judged.filter(F.col("reason").isNull()).drop("reason")))
-        decided = decided.unionByName(judged.select("request_id", "reason"))
-        undecided = _checkpoint(undecided.join(judged.select("request_id"), "request_id", "left_anti"))
-        if undecided.isEmpty():
-            break
-    late = deferred.join(_min_seq_by(accepted, "phone", "__ap"), "phone", "left").select(
+        taken = marked.filter("first").drop("first")
+        phones = taken.filter("phone is not null").select("phone", F.lit(True).alias("phone_taken"))
+        emails = taken.filter("email is not null").select("email", F.lit(True).alias("email_taken"))
+        others = stored(marked.filter("not first").drop("first").join(phones, "phone", "left").join(emails, "email", "left"))
+        accepted = accepted.unionByName(taken)
+        decided = decided.unionByName(others.filter("phone_taken").select("request_id", F.lit("phone_taken").alias("reason")))
+        # Refused by its e-mail; whether its phone is taken too shows only when all are decided.
+        deferred = deferred.unionByName(others.filter("phone_taken is null and email_taken").select(deferred.columns))
+        undecided = others.filter("phone_taken is null and email_taken is null").select(undecided.columns)
+    decided = decided.unionByName(accepted.select("request_id", F.lit(None).cast("string").alias("reason")))
+    late = deferred.join(_first_by(accepted, "phone", "__ap"), "phone", "left").select(
         "request_id",
         F.when(F.coalesce(F.col("__ap") < F.col("seq"), F.lit(False)), F.lit("phone_taken"))
         .otherwise(F.lit("email_taken"))
@@ -128,17 +117,18 @@ def decide_registrations(candidates: DataFrame, users: DataFrame) -> DataFrame:
     return decided.unionByName(late)
 
 
-def _decisions(raw: DataFrame, users: DataFrame) -> DataFrame:
-    reqs = registration_requests(raw)
-    rule_failed = reqs.filter(F.col("reason").isNotNull()).select("request_id", "reason")
-    cands = reqs.filter(F.col("reason").isNull()).select("request_id", "received_at", "phone", "email")
-    return rule_failed.unionByName(decide_registrations(cands, users))
+def judged_registrations(raw: DataFrame, users: DataFrame) -> DataFrame:
+    """Every distinct register request with its fields and ``reason`` (NULL = accepted)."""
+    reqs = stored(registration_requests(raw))
+    failed = reqs.filter(F.col("reason").isNotNull())
+    passed = reqs.filter(F.col("reason").isNull()).drop("reason")
+    decisions = decide_registrations(passed.select("request_id", "received_at", "phone", "email"), users)
+    return stored(failed.unionByName(passed.join(decisions, "request_id")))
 
 
-def ingest_users(raw: DataFrame, users: DataFrame) -> DataFrame:
+def ingest_users(judged: DataFrame, users: DataFrame) -> DataFrame:
     """Accepted registrations as new users, ids after the stored maximum in arrival order."""
-    reqs = registration_requests(raw).drop("reason")
-    accepted = reqs.join(_decisions(raw, users).filter(F.col("reason").isNull()).select("request_id"), "request_id", "left_semi")
+    accepted = judged.filter(F.col("reason").isNull())
     numbered = append_ids(accepted, users, "user_id", ARRIVAL, "user_id")
     role = F.when(F.col("given_role").isin(*ROLES), F.col("given_role")).otherwise(F.lit("User"))
     return numbered.select(
@@ -147,10 +137,14 @@ def ingest_users(raw: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def ingest_users_rejects(raw: DataFrame, users: DataFrame) -> DataFrame:
+def refused_registrations(judged: DataFrame) -> DataFrame:
     """Registration requests refused, with the first failing reason."""
-    refused = _decisions(raw, users).filter(F.col("reason").isNotNull())
-    return registration_requests(raw).select("request_id", "received_at").join(refused, "request_id")
+    return judged.filter(F.col("reason").isNotNull()).select("request_id", "received_at", "reason")
+
+
+def user_rows(new_users: DataFrame, columns: list[str]) -> DataFrame:
+    """New users as rows of the users table. Their credential is locked until they set a password."""
+    return new_users.withColumn("password_hash", F.lit(LOCKED_CREDENTIAL)).select(columns)
 
 
 def append_ignore_users(raw: DataFrame, users: DataFrame) -> DataFrame:

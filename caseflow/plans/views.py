@@ -245,17 +245,17 @@ def latest_history(history: DataFrame) -> DataFrame:
 def current_assignment(assignments: DataFrame) -> DataFrame:
     """Enforce one active assignment per incident: the newest by (time, id) wins.
 
-    The newest id per incident is a partial aggregate; joining it back is a shuffle join that
-    adaptive execution splits when one incident holds a large share of the rows.
+    The newest id per incident is a partial aggregate. It is joined back on incident and id
+    together, so the rows of an incident with very many assignments stay spread.
     """
     rows = assignments.filter(F.col("incident_id").isNotNull())
     newest = rows.groupBy("incident_id").agg(
-        F.max_by("assignment_id", _recency("assigned_time", "assignment_id")).alias("__newest")
+        F.max_by("assignment_id", _recency("assigned_time", "assignment_id")).alias("assignment_id")
     )
-    return rows.join(newest, "incident_id").select(
+    return rows.join(newest.withColumn("__newest", F.lit(True)), ["incident_id", "assignment_id"], "left").select(
         "assignment_id", "incident_id", "assigned_to", "assigned_time",
         F.col("is_active").alias("was_active"),
-        (F.col("assignment_id") == F.col("__newest")).alias("is_active"),
+        F.coalesce("__newest", F.lit(False)).alias("is_active"),
     )
 
 

@@ -92,6 +92,8 @@ STATUSES: tuple[tuple[int, str], ...] = (
 STATUS_REPORTED, STATUS_IN_REVIEW, STATUS_ASSIGNED, STATUS_RESOLVED, STATUS_REJECTED = 1, 2, 3, 4, 5
 
 # Valid user roles, and the roles whose comments count as staff comments.
+# Credential of accounts that must set a password first; no hash equals it.
+LOCKED_CREDENTIAL = "!"
 ROLES: tuple[str, ...] = ("User", "Admin", "Analyst", "Responder")
 STAFF_ROLES: tuple[str, ...] = ("Admin", "Responder", "Analyst")
 

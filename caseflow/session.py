@@ -11,6 +11,8 @@ SESSION_SETTINGS: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A request may name a field twice; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams remember every request id, which must not have to fit in memory.
     "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }

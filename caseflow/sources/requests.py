@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.operators.numbering import number_rows
+from caseflow.sources.storage import stored
 from caseflow.sources.tables import read_table
 
 # Known routes: name, HTTP method, exact path shape ({id} = decimal digits).
@@ -62,6 +63,16 @@ def numeric_segment(path: Column, position: int) -> Column:
     return F.try_element_at(digits, F.lit(position)).try_cast("bigint")
 
 
+def parsed_body(body: Column) -> Column:
+    """The body as VARIANT, NULL when it is no JSON value or when anything follows the value.
+
+    The parser ignores what comes after a value. No such text fits both into an object and a list.
+    """
+    inside = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    return F.when(listed.isNotNull(), F.variant_get(inside, "$.body", "variant"))
+
+
 def body_ok(body: Column, doc: Column) -> Column:
     """True when the body is NULL or a JSON object; false when it does not parse or is not an object."""
     return body.isNull() | (doc.isNotNull() & body.rlike(r"^[ \t\n\r]*\{"))
@@ -84,7 +95,7 @@ def requests_of(raw: DataFrame, routes: Iterable[str] | None = None) -> DataFram
         rows = rows.filter(F.col("route").isin(*list(routes)))
     # A stream keeps the ids it has seen for good: a first delivery may come at any time.
     rows = rows.dropDuplicates(["request_id"])
-    doc = F.try_parse_json(F.col("body"))
+    doc = parsed_body(F.col("body"))
     return (
         rows.withColumn("path_id", numeric_segment(F.col("path"), 1))
         .withColumn("path_id2", numeric_segment(F.col("path"), 2))
@@ -93,6 +104,12 @@ def requests_of(raw: DataFrame, routes: Iterable[str] | None = None) -> DataFram
     )
 
 
+def stored_routes(raw: DataFrame, routes: Iterable[str]) -> DataFrame:
+    """The distinct raw rows of some routes, stored, for jobs that read several kinds of them."""
+    rows = classify(raw).filter(F.col("route").isin(*list(routes)))
+    return stored(rows.select(*raw.columns).dropDuplicates(["request_id"]))
+
+
 def parse_api_requests(raw: DataFrame) -> DataFrame:
     """One row per distinct request with route, path ids, body validity and arrival rank."""
     parsed = requests_of(raw).select(
@@ -112,9 +129,3 @@ def quarantine_bad_requests(raw: DataFrame) -> DataFrame:
         .filter(F.col("reason").isNotNull())
         .select("request_id", "received_at", "method", "path", "body", "reason")
     )
-
-
-def write_parsed_requests(parsed: DataFrame, quarantined: DataFrame, out_dir: str) -> None:
-    """Land parsed requests partitioned by route and the quarantine table beside them."""
-    parsed.write.mode("overwrite").partitionBy("route").parquet(f"{out_dir}/requests")
-    quarantined.write.mode("overwrite").parquet(f"{out_dir}/quarantine")

@@ -98,8 +98,9 @@ def test_registration_greedy_acceptance_matches_fold(spark):
                 "password": rnd.choice(["secret1", "abc"]), "role": rnd.choice(["Admin", "boss", None])}
         rows.append((rid, rnd.randint(0, 30), "POST", "/api/auth/register", None, body))
     raw = _requests(spark, rows)
-    got_users = {r.request_id: (r.user_id, r.role, r.is_active, r.phone) for r in registration.ingest_users(raw, users).collect()}
-    got_rejects = {r.request_id: r.reason for r in registration.ingest_users_rejects(raw, users).collect()}
+    judged = registration.judged_registrations(raw, users)
+    got_users = {r.request_id: (r.user_id, r.role, r.is_active, r.phone) for r in registration.ingest_users(judged, users).collect()}
+    got_rejects = {r.request_id: r.reason for r in registration.refused_registrations(judged).collect()}
 
     phones_taken, emails_taken = {"555"}, {"taken@campus.example.edu"}
     next_id, want_users, want_rejects = 2, {}, {}

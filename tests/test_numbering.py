@@ -5,12 +5,12 @@ from caseflow.operators.numbering import append_ids, number_rows
 
 
 def test_dense_numbering_matches_global_row_number(spark):
-    # A hot leading key (a third of the rows), NULL keys and several buckets.
+    # A hot leading key (a third of the rows), NULL keys and several partitions.
     df = spark.range(0, 30000).select(
         F.when(F.col("id") % 3 == 0, F.lit(42)).otherwise(F.col("id") % 500).alias("g"),
         (F.col("id") * 7919 % 30011).alias("k"),
     ).unionByName(spark.createDataFrame([(None, 1), (5, None)], "g long, k long"))
-    got = number_rows(df, ["g", "k"], name="rn", rows_per_bucket=2000)
+    got = number_rows(df, ["g", "k"], name="rn", rows_per_partition=2000)
     want = got.withColumn("exp", F.row_number().over(Window.orderBy(F.asc_nulls_first("g"), F.asc_nulls_first("k"))))
     assert want.filter("rn != exp").count() == 0
     stats = got.agg(F.min("rn"), F.max("rn"), F.countDistinct("rn")).first()
@@ -19,7 +19,7 @@ def test_dense_numbering_matches_global_row_number(spark):
 
 def test_numbering_is_stable_across_recomputation(spark):
     df = spark.range(0, 5000).select((F.col("id") * 31 % 5003).alias("k"))
-    numbered = number_rows(df, ["k"], name="rn", rows_per_bucket=500)
+    numbered = number_rows(df, ["k"], name="rn", rows_per_partition=500)
     joined = numbered.alias("a").join(numbered.alias("b"), F.col("a.k") == F.col("b.k"))
     assert joined.filter(F.col("a.rn") != F.col("b.rn")).count() == 0
 
