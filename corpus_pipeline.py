@@ -18,7 +18,7 @@ from caseflow.llm.line_dedup import without_shared_lines
 from caseflow.llm.quality_rules import passing
 from caseflow.llm.queries import VOCABULARY
 from caseflow.llm.shingle_join import one_of_each
-from caseflow.llm.storage import shared_folder
+from caseflow.sources.storage import shared_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
