@@ -20,7 +20,7 @@ from caseflow.schema import STATUS_ASSIGNED, STATUS_RESOLVED
 from caseflow.session import configure
 from caseflow.sources import requests as request_log
 from caseflow.sources import snapshot
-from caseflow.sources.storage import Landing, stored
+from caseflow.sources.storage import Landing, shared_folder, stored
 from caseflow.sources.tables import Tables
 from caseflow.streaming import common as streams
 from caseflow.streaming import requests as request_streams
@@ -496,45 +496,46 @@ def describe_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def reload_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     configure(spark)
-    target = out_dir or f"{snapshot.default_output_dir(spark)}/reloaded"
-    return snapshot.reload_snapshot(spark, root, target)
+    return snapshot.reload_snapshot(spark, root, out_dir or f"{shared_folder(spark)}/reloaded")
 
 
 # Streaming jobs: each runs its stream over everything available, then returns the final table.
+# Given the `run_dir` of an earlier run, a job reads only what has come since and returns the result
+# over both. `files_per_batch` bounds a micro-batch.
 
 
-def stream_request_ingest(spark: SparkSession, root: str) -> DataFrame:
+def stream_request_ingest(spark: SparkSession, root: str, run_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     configure(spark)
-    run = streams.run_folder(spark, "request_ingest")
-    source = streams.stream_table(spark, root, "api_requests")
+    run = streams.run_folder(spark, "request_ingest", run_dir)
+    source = streams.stream_table(spark, root, "api_requests", files_per_batch)
     streams.run_to_end(request_streams.parsed_stream(source), request_streams.ingest_sink(f"{run}/out"), f"{run}/checkpoint")
     return request_streams.ranked_requests(spark.read.parquet(f"{run}/out/requests"))
 
 
-def stream_status_transitions(spark: SparkSession, root: str) -> DataFrame:
+def stream_status_transitions(spark: SparkSession, root: str, run_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     t = _tables(spark, root)
-    run = streams.run_folder(spark, "status_transitions")
-    source = streams.stream_table(spark, root, "api_requests")
+    run = streams.run_folder(spark, "status_transitions", run_dir)
+    source = streams.stream_table(spark, root, "api_requests", files_per_batch)
     streams.run_to_end(
         state_streams.status_stream(source, t.incidents), state_streams.status_sink(f"{run}/out"), f"{run}/checkpoint"
     )
     return spark.read.parquet(f"{run}/out/transitions").drop(streams.BATCH)
 
 
-def stream_reactions(spark: SparkSession, root: str) -> DataFrame:
+def stream_reactions(spark: SparkSession, root: str, run_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     t = _tables(spark, root)
-    run = streams.run_folder(spark, "reactions")
-    source = streams.stream_table(spark, root, "api_requests")
+    run = streams.run_folder(spark, "reactions", run_dir)
+    source = streams.stream_table(spark, root, "api_requests", files_per_batch)
     streams.run_to_end(
         state_streams.reaction_stream(source, t.forum_posts), state_streams.reaction_sink(f"{run}/out"), f"{run}/checkpoint"
     )
     return state_streams.final_reactions(spark.read.parquet(f"{run}/out/states"))
 
 
-def stream_assignments(spark: SparkSession, root: str) -> DataFrame:
+def stream_assignments(spark: SparkSession, root: str, run_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     t = _tables(spark, root)
-    run = streams.run_folder(spark, "assignments")
-    source = streams.stream_table(spark, root, "api_requests")
+    run = streams.run_folder(spark, "assignments", run_dir)
+    source = streams.stream_table(spark, root, "api_requests", files_per_batch)
     streams.run_to_end(
         state_streams.assignment_stream(source, t.incidents, t.users),
         state_streams.assignment_sink(f"{run}/out"), f"{run}/checkpoint", output_mode="update",
@@ -542,11 +543,11 @@ def stream_assignments(spark: SparkSession, root: str) -> DataFrame:
     return state_streams.final_assignments(spark.read.parquet(f"{run}/out/current"))
 
 
-def stream_notifications(spark: SparkSession, root: str) -> DataFrame:
+def stream_notifications(spark: SparkSession, root: str, run_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     t = _tables(spark, root)
-    run = streams.run_folder(spark, "notifications")
-    history = streams.stream_table(spark, root, "status_history")
-    comments = streams.stream_table(spark, root, "incident_comments")
+    run = streams.run_folder(spark, "notifications", run_dir)
+    history = streams.stream_table(spark, root, "status_history", files_per_batch)
+    comments = streams.stream_table(spark, root, "incident_comments", files_per_batch)
     streams.run_to_end(
         request_streams.notification_stream(history, comments, t.incidents, t.users),
         request_streams.notification_sink(f"{run}/out"), f"{run}/checkpoint",
@@ -554,10 +555,10 @@ def stream_notifications(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{run}/out/notifications").drop(streams.BATCH)
 
 
-def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_counts(spark: SparkSession, root: str, run_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     configure(spark)
-    run = streams.run_folder(spark, "daily_counts")
-    source = streams.stream_table(spark, root, "api_requests")
+    run = streams.run_folder(spark, "daily_counts", run_dir)
+    source = streams.stream_table(spark, root, "api_requests", files_per_batch)
     streams.run_to_end(
         request_streams.daily_counts_stream(source), request_streams.counts_sink(f"{run}/out"), f"{run}/checkpoint",
         output_mode="update",
@@ -565,10 +566,10 @@ def stream_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     return request_streams.latest_counts(spark.read.parquet(f"{run}/out/daily_counts"))
 
 
-def stream_intake(spark: SparkSession, root: str) -> DataFrame:
+def stream_intake(spark: SparkSession, root: str, run_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     t = _tables(spark, root)
-    run = streams.run_folder(spark, "intake")
-    source = streams.stream_table(spark, root, "api_requests")
+    run = streams.run_folder(spark, "intake", run_dir)
+    source = streams.stream_table(spark, root, "api_requests", files_per_batch)
     streams.run_to_end(
         request_streams.intake_stream(source, t.incident_types, t.locations, t.users),
         request_streams.intake_sink(f"{run}/out", t.incidents, t.incident_media), f"{run}/checkpoint",
@@ -578,8 +579,4 @@ def stream_intake(spark: SparkSession, root: str) -> DataFrame:
 
 def apply_request_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Apply the whole request log to the snapshot and publish the new snapshot."""
-    import uuid
-
-    t = _tables(spark, root)
-    target = out_dir or f"{snapshot.default_output_dir(spark)}/request_batch-{uuid.uuid4().hex}"
-    return batch.apply_request_batch(spark, t, target)
+    return batch.apply_request_batch(spark, _tables(spark, root), out_dir or f"{shared_folder(spark)}/nightly")

@@ -16,6 +16,7 @@ from caseflow.operators.numbering import append_ids
 from caseflow.plans import forum, intake, notifications, registration, status, updates
 from caseflow.plans.commands import accepted, comment_commands, photo_commands, resolve_commands
 from caseflow.sources.snapshot import table_figures, write_snapshot
+from caseflow.sources.storage import stored
 from caseflow.sources.tables import Tables
 
 ARRIVAL = ["received_at", "request_id"]
@@ -23,7 +24,8 @@ ARRIVAL = ["received_at", "request_id"]
 
 def request_batch_tables(t: Tables) -> dict[str, DataFrame]:
     """New versions of every snapshot table after applying the request log."""
-    raw = t.api_requests
+    # Each request once, stored, as all the steps below read the log.
+    raw = stored(t.api_requests.dropDuplicates(["request_id"]))
 
     # Incidents: status log (status, assignment, resolution commands), then patches, then intake.
     steps = status.status_steps(status.log_commands(raw, t.incidents, t.users), t.incidents)
@@ -115,7 +117,6 @@ def request_batch_tables(t: Tables) -> dict[str, DataFrame]:
 
 
 def apply_request_batch(spark: SparkSession, t: Tables, out_dir: str) -> DataFrame:
-    """Publish the new snapshot to ``out_dir`` and return (table_name, row_count, min_id, max_id)."""
+    """Publish the new snapshot in ``out_dir`` and return (table_name, row_count, min_id, max_id)."""
     tables = request_batch_tables(t)
-    write_snapshot(spark, tables, out_dir)
-    return table_figures(spark, out_dir, list(tables))
+    return table_figures(spark, write_snapshot(spark, tables, out_dir), list(tables))

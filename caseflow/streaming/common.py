@@ -9,15 +9,14 @@ rewritten rather than appended to, so output is exactly once. Readers read the w
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.schema import SCHEMAS
-from caseflow.session import checkpoint_dir
-from caseflow.sources.snapshot import default_output_dir
+from caseflow.sources.storage import shared_folder
 
 BATCH = "batch_id"
 
@@ -57,14 +56,13 @@ def earlier_batches(df: DataFrame, batch_id: int) -> DataFrame:
     return df.filter(F.col(BATCH) < batch_id).drop(BATCH)
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A new folder for one run of a streaming job: sink and checkpoint live under it.
+def run_folder(spark: SparkSession, job: str, run_dir: str | None = None) -> str:
+    """The folder that holds a streaming job's output and checkpoint.
 
-    It sits under the session's shared checkpoint folder when one is set, else under the
-    warehouse folder; a fresh name per run means nothing is ever cleared.
+    A run given the folder of an earlier one continues where that one stopped. Without one it
+    starts afresh in a new folder under the shared one.
     """
-    base = checkpoint_dir(spark) or default_output_dir(spark)
-    return f"{base.rstrip('/')}/streams/{job}-{uuid.uuid4().hex}"
+    return (run_dir or f"{shared_folder(spark)}/streams/{job}-{uuid.uuid4().hex}").rstrip("/")
 
 
 def run_to_end(
@@ -86,13 +84,3 @@ def run_to_end(
     query = writer.start()
     query.awaitTermination()
     return query
-
-
-def split_by(column: str, outputs: Mapping[str, str], out_dir: str) -> Callable[[DataFrame, int], None]:
-    """A batch handler writing rows to one output per value of ``column`` (value -> output name)."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        for value, output in outputs.items():
-            write_batch(batch.filter(F.col(column) == value).drop(column), out_dir, output, batch_id)
-
-    return handle
