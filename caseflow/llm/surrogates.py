@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,12 +20,16 @@ GIVEN_NAMES = {
 PATTERNS: dict[str, str] = {
     "email": r"(?<![\p{L}\p{N}._%+-])[\p{L}\p{N}._%+-]++@(?:[\p{L}\p{N}-]++\.)+\p{L}{2,}+",
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\d|\.\d)",
-    "secret": r"(?<![\p{L}\p{N}])(?=[a-f]*+\d)(?=\d*+[a-f])[0-9a-f]{32,}+(?![\p{L}\p{N}])",
+    "secret": r"(?<![\p{L}\p{N}])(?=[a-fA-F]*+\d)(?=\d*+[a-fA-F])[0-9a-fA-F]{32,}+(?![\p{L}\p{N}])",
     "card": r"(?<![\d-])(?:\d{4}[ -]?){3}\d{1,7}(?![\d-])",
-    "phone": r"(?<![\d\p{L}])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?!\d)",
+    "phone": r"(?<![\d\p{L}])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}"
+    # After a country code also: pairs of digits, an area code and the rest, or no grouping at all.
+    r"|\+\d{1,3}[ .-]?\(?\d{1,3}\)?(?:[ .-]\d{3})?(?:[ .-]\d{2}){2,4}|\+\d{1,3}[ .-]?\(?\d{1,5}\)?[ .-]\d{4,10}|\+\d{1,3}[ .-]?\d{6,12})(?!\d)",
     "person": r"(?<!\p{L})(?:" + "|".join(t for titles in TITLES.values() for t in titles) + r")\.? \p{Lu}\p{L}+(?: \p{Lu}\p{L}+)?",
 }
 ANY = "|".join(PATTERNS.values())
+# Country codes have one to three digits, which the first ones tell.
+COUNTRY = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 HINT = r"[@\d]|" + PATTERNS["person"]  # no entity without one of these
 # A character gives way to another of its own alphabet, so script, case and layout stay.
 ALPHABETS = (
@@ -68,20 +74,27 @@ def surrogate(entity: Column, kind: Column, attempt: Column, key: str) -> Column
     """The replacement of an entity: the same for all its mentions, whatever their layout."""
     digest = F.sha2(F.concat_ws("|", F.lit(key), kind, canonical(entity, kind), attempt.cast("string")), 512)
     parts = {  # what stays, what is respelled, what stays
-        "email": r"^()(.*)(\.\p{L}+)$", "phone": r"^(\+\d{1,3}(?=\D)|)(.*)()$", "card": r"^()(.*)()$",
+        "email": r"^()(.*)(\.\p{L}+)$", "phone": rf"^({COUNTRY}|)(.*)()$", "card": r"^()(.*)()$",
     }
     spelled = {
         name: F.concat(F.regexp_extract(entity, cut, 1), _respelled(F.regexp_extract(entity, cut, 2), digest), F.regexp_extract(entity, cut, 3))
         for name, cut in parts.items()
     }
     octets = F.array_join(F.transform(F.split(entity, r"\."), lambda _, i: (F.pmod(_number(digest, i), F.lit(254)) + 1).cast("string")), ".")
-    secret = F.substring(F.repeat(digest, F.ceil(F.length(entity) / 128).cast("int")), F.lit(1), F.length(entity))
+    drawn = F.substring(F.repeat(digest, F.ceil(F.length(entity) / 128).cast("int")), F.lit(1), F.length(entity))
+    secret = F.when(entity.rlike("[A-F]"), _cased(drawn, entity)).otherwise(drawn)
     return (
         F.when(kind == "ip", octets).when(kind == "secret", secret).when(kind == "person", _renamed(entity, digest))
         .when(kind == "email", spelled["email"]).when(kind == "card", spelled["card"]).otherwise(spelled["phone"])
     )
 
 
+def _cased(drawn: Column, entity: Column) -> Column:
+    """Hexadecimal digits in upper case where the entity has capitals, or throughout if it has no small letter."""
+    mixed = F.transform(F.split(drawn, ""), lambda digit, i: F.when(F.substring(entity, i + 1, F.lit(1)).rlike("[A-F]"), F.upper(digit)).otherwise(digit))
+    return F.when(entity.rlike("[a-f]"), F.array_join(mixed, "")).otherwise(F.upper(drawn))
+
+
 def _renamed(entity: Column, digest: Column) -> Column:
     """Keep the title, take a given name of its gender and script, respell the family name."""
     words = F.split(entity, " ")
@@ -97,6 +110,32 @@ def _renamed(entity: Column, digest: Column) -> Column:
     return F.concat_ws(" ", title, F.when(F.size(words) > 2, given), _respelled(family, digest))
 
 
+def bare_names(entities: Column) -> Column:
+    """(name, made) for the ways to mention persons without a title: in full, by family or by given name.
+
+    `entities` lists (entity, made), the mentions of a text with their surrogates. Full names come
+    first, and of persons who share a name the first one.
+    """
+    persons = F.filter(entities, lambda x: x["entity"].rlike("^(?:" + PATTERNS["person"] + ")$"))
+    words = F.transform(persons, lambda x: F.struct(F.split(x["entity"], " ").alias("name"), F.split(x["made"], " ").alias("made")))
+    in_full = F.filter(words, lambda x: F.size(x["name"]) > 2)
+
+    def part(people: Column, pick: Callable[[Column], Column]) -> Column:
+        return F.transform(people, lambda x: F.struct(pick(x["name"]).alias("name"), pick(x["made"]).alias("made")))
+
+    return F.concat(
+        part(in_full, lambda name: F.concat_ws(" ", F.get(name, F.lit(1)), F.get(name, F.lit(2)))),
+        part(words, lambda name: F.element_at(name, -1)),
+        part(in_full, lambda name: F.get(name, F.lit(1))),
+    )
+
+
+def _zipped(between: Column, made: Column) -> Column:
+    """The pieces of a text with the surrogates that go between them."""
+    pairs = F.arrays_zip(between.alias("before"), made.alias("made"))
+    return F.array_join(F.transform(pairs, lambda part: F.concat(part["before"], F.coalesce(part["made"], F.lit("")))), "")
+
+
 def reissued(entities: DataFrame, key: str) -> DataFrame:
     """(kind, canonical, attempt) of the entities whose first surrogate is taken.
 
@@ -122,7 +161,7 @@ def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
     """`documents` with each personal datum in `text` replaced, plus n_entities.
 
     Finds e-mail and IP addresses, phone and card numbers, hexadecimal secrets and persons named
-    with a title. The same datum gets the same surrogate in all documents, different data get
+    with a title; these also where the same text names them without it. The same datum gets the same surrogate in all documents, different data get
     different ones, and without `key` none can be traced back. A text without any is unchanged; a null stays null
     with 0 entities. Repeated rows are kept. A column named n_entities is replaced.
     """
@@ -144,14 +183,23 @@ def pseudonymised(documents: DataFrame, key: str) -> DataFrame:
         attempt = F.coalesce(F.element_at(attempts, F.concat_ws("|", kind, canonical(entity, kind))), F.lit(0))
         return surrogate(entity, kind, attempt, key)
 
-    joined = F.transform(
-        F.arrays_zip(F.split("text", ANY).alias("before"), F.transform("_found", replaced).alias("entity")),
-        lambda part: F.concat(part["before"], F.coalesce(part["entity"], F.lit(""))),
-    )
+    def without_names(piece: Column) -> Column:
+        """Replace the bare names in a piece of text between two entities."""
+        made = F.transform(F.regexp_extract_all(piece, F.col("_bare"), F.lit(0)), lambda name: F.get(F.filter("_names", lambda x: x["name"] == name), F.lit(0))["made"])
+        return _zipped(F.split(piece, F.col("_bare")), made)
+
+    entities = F.arrays_zip(F.col("_found").alias("entity"), F.col("_made").alias("made"))
+    any_name = F.array_join(F.array_distinct(F.transform("_names", lambda x: x["name"])), "|")
+    bare = F.when(F.size("_names") > 0, F.concat(F.lit(r"(?<!\p{L})(?:"), any_name, F.lit(r")(?!\p{L})")))
+    n_bare = F.when(F.col("_bare").isNotNull(), F.regexp_count(F.array_join("_between", "\n"), F.col("_bare")))
+    between = F.when(F.col("_bare").isNotNull(), F.transform("_between", without_names)).otherwise(F.col("_between"))
     return (
         rows.withColumn("_found", found)
-        .withColumn("n_entities", F.coalesce(F.size("_found"), F.lit(0)))
-        .withColumn("n_entities", F.greatest("n_entities", F.lit(0)).cast("long"))
-        .withColumn("text", F.when(F.col("n_entities") > 0, F.array_join(joined, "")).otherwise(F.col("text")))
-        .drop("_found", "_attempts")
+        .withColumn("_made", F.transform("_found", replaced))
+        .withColumn("_between", F.when(F.size("_found") > 0, F.split("text", ANY)))
+        .withColumn("_names", bare_names(entities))
+        .withColumn("_bare", bare)
+        .withColumn("n_entities", (F.greatest(F.coalesce(F.size("_found"), F.lit(0)), F.lit(0)) + F.coalesce(n_bare, F.lit(0))).cast("long"))
+        .withColumn("text", F.when(F.col("n_entities") > 0, _zipped(between, F.col("_made"))).otherwise(F.col("text")))
+        .drop("_found", "_made", "_between", "_names", "_bare", "_attempts")
     )

@@ -144,6 +144,29 @@ def test_surrogates_keep_form_and_identity(spark):
     assert [rows[i].text for i in (3, 4, 5)] == texts[3:]
 
 
+def test_surrogates_of_capital_secrets_phone_groupings_and_bare_names(spark):
+    # Made-up personal data and secrets.
+    secret = "0123456789abcdef" * 2
+    phones = ["+15551234567", "+1 555 123-4567", "+49 30 12345678", "+33 6 12 34 56 78", "+41 44 123 45 67", "+7 912 345-67-89"]
+    texts = [
+        f"{secret} {secret.upper()} {secret[:16]}{secret[16:].upper()}", " / ".join(phones),
+        "Anna Schmidt came. Mrs Anna Schmidt and Mr Jonas Weber spoke. Schmidt said that Anna, not Weber or Schmidtke, paid.", "Schmidt stays here",
+    ]
+    rows = {row.doc_id: row for row in surrogates.pseudonymised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()}
+    small, capital, mixed = rows[0].text.split(" ")
+    assert re.fullmatch("[0-9a-f]{32}", small) and small != secret
+    assert capital == small.upper() and mixed.lower() == small
+    made = rows[1].text.split(" / ")
+    assert [re.sub(r"\d", "0", phone) for phone in made] == [re.sub(r"\d", "0", phone) for phone in phones]
+    assert not set(made) & set(phones)
+    assert re.sub(r"\D", "", made[0]) == re.sub(r"\D", "", made[1])
+    given, family, other = re.search(r"Mrs (\w+) (\w+) and Mr \w+ (\w+) spoke", rows[2].text).groups()
+    assert rows[2].text.startswith(f"{given} {family} came. ")
+    assert rows[2].text.endswith(f" {family} said that {given}, not {other} or Schmidtke, paid.")
+    assert "Schmidt" != family and rows[2].n_entities == 6
+    assert rows[3].text == texts[3]
+
+
 def test_taken_surrogates_are_drawn_again(spark):
     entities = spark.range(60).select(F.lit("phone").alias("kind"), F.format_string("%02d", "id").alias("canonical"), F.format_string("%02d", "id").alias("entity"))
     with pytest.raises(ValueError, match="more entities"):
