@@ -1,9 +1,10 @@
 """Find benchmark items in documents, also with their numbers, names and units changed.
 
 Texts become templates: numbers, names and units give way to placeholders of their type. Windows
-of a template that also occur in an item's template are hits. An item counts as found if hits
-cover enough of it and its values were replaced consistently: one value of the item always stands
-for one value of the document, and the reverse.
+of a template that also occur in an item's template are hits, and so are equal windows of the plain
+tokens, whatever their case. An item counts as found if hits cover enough of it and its values were
+replaced consistently: one value of the item always stands for one value of the document, and the
+reverse. Items shorter than a window are found where all their tokens follow one another.
 """
 
 from __future__ import annotations
@@ -35,6 +36,19 @@ def _codes(characters: str) -> np.ndarray:
 
 
 DIGIT, UPPER, INNER, STOPS = _codes("0123456789"), _codes("ABCDEFGHIJKLMNOPQRSTUVWXYZ"), _codes(".,"), _codes(".!?:\n")
+
+
+def _small_letters() -> np.ndarray:
+    """The small letter of each letter of two UTF-8 bytes, both as 16-bit numbers."""
+    table = np.arange(1 << 16, dtype=np.uint16)
+    for code in range(0x80, 0x800):
+        small = chr(code).lower().encode()
+        if len(small) == 2:
+            table[int.from_bytes(chr(code).encode())] = int.from_bytes(small)
+    return table
+
+
+SMALL_LETTERS = _small_letters()
 LETTER = np.array([chr(b).isalnum() or b >= 128 for b in range(128)] + [True] * 128)
 
 
@@ -51,14 +65,25 @@ class Template:
     slots: np.ndarray
     bounds: np.ndarray
 
+    def plain(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """Hash of the `width` plain tokens from each token on, and whether one text holds them all."""
+        hashes = window_hashes(self.values, width)
+        ends = np.repeat(self.bounds[1:], np.diff(self.bounds))[: len(hashes)]
+        return hashes, np.arange(len(hashes)) + width <= ends
+
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
-        """Hash of the window at each token, and whether it is whole and has enough literals."""
+        """Hashes and places of all windows: of the template where it has enough literals, and plain ones.
+
+        A window without placeholders is the same in both forms and is listed once.
+        """
+        plain, whole = self.plain(WIDTH)
+        if not len(plain):
+            return plain, np.zeros(0, np.int64)
         shown = np.where(self.slots > 0, mix(self.slots.astype(np.uint64)), self.values)
-        hashes = window_hashes(shown, WIDTH)
         literals = np.concatenate(([0], np.cumsum(self.slots == 0)))
-        usable = literals[WIDTH:] - literals[:-WIDTH] >= LITERALS if len(hashes) else np.zeros(0, bool)
-        ends = np.repeat(self.bounds[1:], np.diff(self.bounds))[: len(hashes)]
-        return hashes, usable & (np.arange(len(hashes)) + WIDTH <= ends)
+        literals = literals[WIDTH:] - literals[:-WIDTH]
+        typed, literal = np.flatnonzero(whole & (literals >= LITERALS)), np.flatnonzero(whole & (literals < WIDTH))
+        return np.concatenate((window_hashes(shown, WIDTH)[typed], plain[literal])), np.concatenate((typed, literal))
 
 
 def template(column: pa.Array) -> Template:
@@ -72,8 +97,10 @@ def template(column: pa.Array) -> Template:
     if len(data) > 2:
         solid[1:-1] |= INNER[data[1:-1]] & DIGIT[data[:-2]] & DIGIT[data[2:]]
     starts, ends = spans(solid, bounds)
-    folded = data.copy()  # accented Latin capitals count as small letters, as A-Z do
-    folded[1:] += np.uint8(32) * ((data[:-1] == 0xC3) & (data[1:] >= 0x80) & (data[1:] <= 0x9E))
+    folded = data.copy()  # capitals of any alphabet count as small letters, as A-Z do
+    leads = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xDF))
+    small = SMALL_LETTERS[data[leads].astype(np.int64) * 256 + data[leads + 1]]
+    folded[leads], folded[leads + 1] = small >> 8, small & 255
     values, texts = span_hashes(folded, starts, ends), np.searchsorted(starts, bounds)
     number = DIGIT[data[starts]]
     second = data[np.minimum(starts + 1, len(data) - 1)] if len(data) else data[starts]
@@ -91,20 +118,56 @@ def template(column: pa.Array) -> Template:
 
 @dataclass
 class Items:
-    """Benchmark items with their windows in the order of the hashes."""
+    """Benchmark items with their windows in the order of the hashes.
+
+    `short` has the items of fewer tokens than a window, by length: sorted hashes and item numbers.
+    """
 
     ids: list[int]
     template: Template
     hashes: np.ndarray
     places: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def index_items(ids: list[int], texts: pa.Array) -> Items:
     found = template(texts)
-    hashes, usable = found.windows()
-    places = np.flatnonzero(usable)
-    order = np.argsort(hashes[places], kind="stable")
-    return Items(ids, found, hashes[places][order], places[order])
+    hashes, places = found.windows()
+    order = np.argsort(hashes, kind="stable")
+    short, lengths = {}, np.diff(found.bounds)
+    for length in range(1, WIDTH):
+        numbers = np.flatnonzero(lengths == length)
+        if len(numbers):
+            whole = found.plain(length)[0][found.bounds[numbers]]
+            by_hash = np.argsort(whole, kind="stable")
+            short[length] = whole[by_hash], numbers[by_hash]
+    return Items(ids, found, hashes[order], places[order], short)
+
+
+def _matches(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs of equal values in `hashes` and in the sorted `known`."""
+    if not len(known):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    low = np.searchsorted(known, hashes, "left")
+    hit = np.flatnonzero(known[np.minimum(low, len(known) - 1)] == hashes)
+    low = low[hit]
+    many = np.searchsorted(known, hashes[hit], "right") - low
+    return np.repeat(hit, many), np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+
+
+def _copies(at: np.ndarray, among: np.ndarray, rows: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
+    """Groups of hits that may be one copy of an item and are enough to cover it.
+
+    A new copy of an item begins where its tokens start over.
+    """
+    by_text = np.lexsort((among, at, numbers, rows))
+    falls = np.diff(among[by_text]) <= 0
+    for order, apart in ((by_text, falls),):
+        new = apart | (np.diff(rows[order]) != 0) | (np.diff(numbers[order]) != 0)
+        bounds = np.concatenate(([0], np.flatnonzero(new) + 1, [len(order)]))
+        enough = np.diff(bounds) * WIDTH >= COVERAGE * lengths[numbers[order[bounds[:-1]]]]
+        for k in np.flatnonzero(enough):
+            yield order[bounds[k] : bounds[k + 1]]
 
 
 def _consistent(own: np.ndarray, other: np.ndarray) -> bool:
@@ -115,31 +178,28 @@ def _consistent(own: np.ndarray, other: np.ndarray) -> bool:
 
 def leaks(column: pa.Array, items: Items) -> Iterator[tuple[int, int, float, int]]:
     """(row, item number, share covered, values changed) for each item found in each text."""
-    if not len(items.hashes):
-        return
-    texts = template(column)
-    hashes, usable = texts.windows()
-    places = np.flatnonzero(usable)
-    low = np.searchsorted(items.hashes, hashes[places], "left")
-    hit = items.hashes[np.minimum(low, len(items.hashes) - 1)] == hashes[places]
-    places, low = places[hit], low[hit]
-    many = np.searchsorted(items.hashes, hashes[places], "right") - low
-    at = np.repeat(places, many)
-    among = items.places[np.repeat(low, many) + np.arange(len(at)) - np.repeat(np.cumsum(many) - many, many)]
+    texts, lengths = template(column), np.diff(items.template.bounds)
+    best: dict[tuple[int, int], tuple[float, int]] = {}
+    for length, (known, short) in items.short.items():
+        hashes, whole = texts.plain(length)
+        places = np.flatnonzero(whole)
+        hit, item = _matches(hashes[places], known)
+        rows = np.searchsorted(texts.bounds, places[hit], "right") - 1
+        best.update(dict.fromkeys(zip(rows.tolist(), short[item].tolist(), strict=True), (1.0, 0)))
+    hashes, places = texts.windows()
+    hit, item = _matches(hashes, items.hashes)
+    at, among = np.unique(np.stack((places[hit], items.places[item])), axis=1)
     rows = np.searchsorted(texts.bounds, at, "right") - 1
     numbers = np.searchsorted(items.template.bounds, among, "right") - 1
-    order = np.lexsort((at, numbers, rows))
-    at, among, rows, numbers = at[order], among[order], rows[order], numbers[order]
-    # A new copy of an item begins where its tokens start over.
-    new = (np.diff(rows) != 0) | (np.diff(numbers) != 0) | (np.diff(among) <= 0)
-    best: dict[tuple[int, int], tuple[float, int]] = {}
-    for copy in np.split(np.arange(len(at)), np.flatnonzero(new) + 1):
-        if not len(copy):
-            continue
-        token = (among[copy][:, None] + np.arange(WIDTH)).ravel()
-        match = (at[copy][:, None] + np.arange(WIDTH)).ravel()
+    for copy in _copies(at, among, rows, numbers, lengths) if len(at) else ():
+        # Each token of the item goes with one of the text, by the offset that most hits have.
+        offsets = at[copy] - among[copy]
+        found, counts = np.unique(offsets, return_counts=True)
+        near = copy[np.argsort(np.abs(offsets - found[counts.argmax()]), kind="stable")]
+        token, first = np.unique((among[near][:, None] + np.arange(WIDTH)).ravel(), return_index=True)
+        match = (at[near][:, None] + np.arange(WIDTH)).ravel()[first]
         number = int(numbers[copy[0]])
-        share = len(np.unique(token)) / (items.template.bounds[number + 1] - items.template.bounds[number])
+        share = len(token) / lengths[number]
         slot = items.template.slots[token] > 0
         own, other = items.template.values[token[slot]], texts.values[match[slot]]
         if share >= COVERAGE and _consistent(own, other):
@@ -162,8 +222,8 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, coverage, changed_values) for each benchmark item found in a document.
 
-    Every row of `documents` (doc_id, text) meets every item. Null texts and items, and items of
-    fewer than eight tokens, are never found. Repeated rows are reported each. Other columns are
+    Every row of `documents` (doc_id, text) meets every item. Null texts and items, and items
+    without a token, are never found. Repeated rows are reported each. Other columns are
     ignored. changed_values counts the item's values that the document replaces.
     """
     texts, found = documents.select(F.col("doc_id").cast("long"), "text"), None

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -131,6 +132,21 @@ def test_items_are_found_with_other_values_if_these_are_consistent(spark):
     assert {(row.doc_id, row.item_id): row.changed_values for row in found} == {(0, 7): 0, (1, 7): 2}
 
 
+def leaked(texts, items):
+    index = decontamination.index_items(list(range(len(items))), pa.array(items, pa.string()))
+    return {(row, number): share for row, number, share, _ in decontamination.leaks(pa.array(texts, pa.string()), index)}
+
+
+def test_short_numeric_and_recased_copies_of_items_are_found():
+    items = [
+        "What is the capital city of Australia?", "What is 12 + 7 * 3 - 5 + 40 / 8 - 6 * 2 + 9",
+        "Then Carl met Dora and Emil near Bonn while Élodie saw Иван and Olga in Rome with Paul", None, "",
+    ]
+    texts = [f"Before. {text} After" for item in items[:3] for text in (item, item.lower(), item.upper())] + ["What is the capital city", None]
+    assert leaked(texts, items) == {(3 * number + k, number): 1.0 for number in range(3) for k in range(3)}
+    assert leaked(texts, [None, ""]) == leaked([], items) == leaked([None, ""], items) == {}
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # Made-up personal data.
     texts = ["Mail anna.b@mail.example.com or ANNA.B@mail.example.com", "+1 (555) 123-4567, +1 555 123-4567", "Mrs Anna Schmidt at 10.0.0.1", "year 2024", None, ""]
