@@ -21,6 +21,7 @@ from caseflow.llm.words import mix, span_hashes, spans, text_bytes, window_hashe
 
 WIDTH = 8  # tokens in a window
 LITERALS = 4  # of them that must be no placeholders
+SHIFT = 8  # tokens by which successive hits of a copy may be moved against each other
 COVERAGE = 0.5  # share of an item's tokens that hits must cover
 BLOCK_BYTES = 64 << 20  # benchmark text that workers hold at a time
 UNITS = (
@@ -158,11 +159,12 @@ def _matches(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndar
 def _copies(at: np.ndarray, among: np.ndarray, rows: np.ndarray, numbers: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
     """Groups of hits that may be one copy of an item and are enough to cover it.
 
-    A new copy of an item begins where its tokens start over.
+    Hits of a copy lie at nearly equal offsets from their places in the item, also where the item
+    repeats a phrase. With longer insertions a copy still shows as a run of growing item places.
     """
-    by_text = np.lexsort((among, at, numbers, rows))
-    falls = np.diff(among[by_text]) <= 0
-    for order, apart in ((by_text, falls),):
+    by_offset, by_text = np.lexsort((at, at - among, numbers, rows)), np.lexsort((among, at, numbers, rows))
+    jumps, falls = np.diff((at - among)[by_offset]) > SHIFT, np.diff(among[by_text]) <= 0
+    for order, apart in ((by_offset, jumps), (by_text, falls)):
         new = apart | (np.diff(rows[order]) != 0) | (np.diff(numbers[order]) != 0)
         bounds = np.concatenate(([0], np.flatnonzero(new) + 1, [len(order)]))
         enough = np.diff(bounds) * WIDTH >= COVERAGE * lengths[numbers[order[bounds[:-1]]]]

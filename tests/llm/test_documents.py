@@ -147,6 +147,13 @@ def test_short_numeric_and_recased_copies_of_items_are_found():
     assert leaked(texts, [None, ""]) == leaked([], items) == leaked([None, ""], items) == {}
 
 
+def test_items_that_repeat_a_phrase_are_found():
+    phrase = "A train leaves the station and travels at a constant speed of {} km for {} hours. "
+    item = phrase.format(50, 2) + phrase.format(60, 3) + phrase.format(70, 4) + "How far do all of them go?"
+    other = phrase.format(51, 5) + phrase.format(61, 6) + phrase.format(71, 7) + "How far do all of them go?"
+    assert leaked(["Exercise one. " + item, other, item + " " + item, "a b " * 50], [item, "a b " * 20]) == {(0, 0): 1.0, (1, 0): 1.0, (2, 0): 1.0, (3, 1): 1.0}
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # Made-up personal data.
     texts = ["Mail anna.b@mail.example.com or ANNA.B@mail.example.com", "+1 (555) 123-4567, +1 555 123-4567", "Mrs Anna Schmidt at 10.0.0.1", "year 2024", None, ""]
