@@ -19,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from caseflow.llm.components import connected
 from caseflow.sources.storage import stored
@@ -262,17 +263,10 @@ def _searched(members: DataFrame, sets: DataFrame) -> DataFrame:
     return columns.groupBy("task").applyInArrow(search, "a long, b long").distinct()
 
 
-def linked_documents(documents: DataFrame) -> DataFrame:
-    """(doc_id, n_shingles, component_id) for each row of `documents` (doc_id, text).
+def _components(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `summaries` of all rows, and (set, doc_id, first) for each set.
 
-    Two documents link when their sets of five-word shingles have a Jaccard similarity of 0.8 or
-    more; component_id is the smallest doc_id that links lead to. Words are runs without ASCII
-    white space, with A-Z in lower case. A document of fewer words has its whole sequence as one
-    shingle; one without words, or with a null text, has none and stands alone. Rows that repeat
-    a doc_id are linked by their texts like any others. A row without a doc_id takes part but
-    names no component. Other columns are ignored.
-
-    Sets are compared by 64-bit hashes of their shingles.
+    `first` is the smallest (doc_id, set) among the sets that links lead to, of those with a doc_id.
     """
     summary = stored(summaries(documents))
     members = shared_blocks(section_keys(documents))
@@ -291,21 +285,52 @@ def linked_documents(documents: DataFrame) -> DataFrame:
     if not searched.isEmpty():
         labels = connected(links.union(_verified(searched, documents, points)))
 
-    first = points.select("set", "doc_id")
-    grouped = first.join(labels.withColumnRenamed("node", "set"), "set")
-    smallest = grouped.groupBy("label").agg(F.min("doc_id").alias("smallest"))
+    own = points.select("set", "doc_id", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "set")).alias("own"))
+    grouped = own.join(labels.withColumnRenamed("node", "set"), "set")
+    smallest = grouped.groupBy("label").agg(F.min("own").alias("smallest"))
     linked = grouped.join(smallest, "label").select("set", "smallest")
-    names = stored(first.join(linked, "set", "left").select("set", F.coalesce("smallest", "doc_id").alias("component_id")))
+    return summary, stored(own.join(linked, "set", "left").select("set", "doc_id", F.coalesce("smallest", "own").alias("first")))
+
+
+def linked_documents(documents: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, component_id) for each row of `documents` (doc_id, text).
+
+    Two documents link when their sets of five-word shingles have a Jaccard similarity of 0.8 or
+    more; component_id is the smallest doc_id that links lead to. Words are runs without ASCII
+    white space, with A-Z in lower case. A document of fewer words has its whole sequence as one
+    shingle; one without words, or with a null text, has none and stands alone. Rows that repeat
+    a doc_id are linked by their texts like any others. A row without a doc_id takes part but
+    names no component. Other columns are ignored.
+
+    Sets are compared by 64-bit hashes of their shingles.
+    """
+    summary, sets = _components(documents)
+    names = sets.select("set", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
     return summary.join(names, "set", "left").select(
         "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")
     )
 
 
+def _with_sets(documents: DataFrame) -> DataFrame:
+    """Add `_set` to each row: the id of its text's set, 0 where there is no word."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pa.array([set_id(found) if len(found) else 0 for found in shingle_sets(batch["text"])], pa.int64())
+            yield pa.record_batch([*batch.columns, ids], [*batch.schema.names, "_set"])
+
+    return documents.mapInArrow(run, StructType([*documents.schema.fields, StructField("_set", LongType())]))
+
+
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """The rows of `documents` without near copies: of linked documents the smallest doc_id stays.
+    """The rows of `documents` without near copies: of linked texts the one with the smallest doc_id stays.
 
-    Of rows that repeat a doc_id one stays. Rows without a doc_id all stay.
+    Unlike texts under one doc_id all stay; of equal ones, or such without words, one does. Rows
+    without a doc_id all stay.
     """
-    linked = linked_documents(documents)
-    kept = stored(linked.where("component_id = doc_id").select("doc_id").distinct())
-    return documents.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).union(documents.where("doc_id is null"))
+    summary, sets = _components(documents)
+    firsts = sets.where("doc_id is not null and first.set = set").select("doc_id", F.col("set").alias("_set"))
+    wordless = summary.where("doc_id is not null and set is null").select("doc_id", F.lit(0).cast("long").alias("_set"))
+    kept = stored(firsts.union(wordless.distinct()))
+    rows = _with_sets(documents.where("doc_id is not null")).join(kept, ["doc_id", "_set"], "left_semi")
+    return rows.dropDuplicates(["doc_id", "_set"]).drop("_set").union(documents.where("doc_id is null"))

@@ -102,6 +102,13 @@ def test_links_match_all_pairs(spark, none):
     assert shingle_join.linked_documents(none).count() == 0
 
 
+def test_unlike_texts_under_one_id_all_stay(spark):
+    other, third = SENTENCE.replace("e", "o"), SENTENCE.replace("e", "u")
+    rows = [(1, SENTENCE), (2, SENTENCE.upper()), (2, other), (2, third), (2, third), (3, other), (4, ""), (4, None), (4, third + " more"), (None, "x")]
+    kept = shingle_join.one_of_each(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert Counter((row.doc_id, row.text or "") for row in kept) == Counter([(1, SENTENCE), (2, other), (2, third), (4, ""), (None, "x")])
+
+
 def test_the_tree_finds_all_pairs_within_the_bound():
     points = np.random.default_rng(1).poisson(3, (300, shingle_join.GROUPS)).astype("<u2")
     points[::7] = points[0] + (np.arange(shingle_join.GROUPS) % 9 == 0)
