@@ -19,6 +19,16 @@ STOP_WORDS = (
     "el", "los", "las", "y", "en", "del", "se", "por", "con", "para", "no", "lo", "su", "al", "una",
 )
 
+LISTED = ("en", "eng", "de", "deu", "ger", "fr", "fra", "fre", "es", "spa")
+UNKNOWN = ("", "und", "mul", "zxx", "unknown")
+# Function words of other languages in Latin letters, for texts whose language is not given.
+OTHER_WORDS = (
+    "il", "di", "che", "è", "per", "non", "sono", "della", "uma", "não", "os", "do", "da", "em", "são", "het", "een", "van", "niet", "dat", "zijn", "voor", "met",
+    "och", "att", "det", "som", "är", "på", "inte", "og", "er", "til", "ikke", "av", "af", "að", "w", "z", "na", "się", "nie", "jest", "że", "je", "se", "že", "v", "sa", "su",
+    "ja", "ei", "että", "oli", "és", "az", "hogy", "nem", "egy", "și", "în", "este", "cu", "nu", "ve", "bir", "bu", "için", "ile", "yang", "dan", "ini", "itu", "dengan", "untuk",
+    "và", "của", "là", "không", "có", "ir", "yra", "kad", "els", "amb", "ya", "wa", "kwa", "ang", "ng", "të", "dhe", "në", "eta",
+)
+
 # A text is kept if each ratio lies between its two limits.
 RULES: tuple[tuple[str, str, float, float], ...] = (
     # name, ratio of the counts, lowest, highest
@@ -37,6 +47,9 @@ def judged(documents: DataFrame) -> DataFrame:
 
     Words are runs without ASCII white space. A null or blank text has none and fails. Rows are
     neither dropped nor reordered. A column named quality is replaced.
+
+    The stop-word limit holds for texts in Latin letters and in a language of the word list. A column
+    named lang, if there is one, tells the language; without it the words of a text do.
     """
     # Each step is a column of its own, so that Spark works it out once for all that use it.
     text = F.coalesce("text", F.lit(""))
@@ -61,7 +74,8 @@ def judged(documents: DataFrame) -> DataFrame:
             F.regexp_count(text, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
         ),
     ).drop("_words", "_windows", "_sorted", "_repeats", "_lines")
-    return counts.withColumn("quality", _verdict())
+    lang = F.lower(F.regexp_extract(F.coalesce(F.col("lang").cast("string"), F.lit("")), "^[A-Za-z]*", 0)) if "lang" in documents.columns else F.lit("")
+    return counts.withColumn("quality", _verdict(_listed(text, lang)))
 
 
 def passing(documents: DataFrame) -> DataFrame:
@@ -72,15 +86,23 @@ def passing(documents: DataFrame) -> DataFrame:
     return numbered.where("quality.kept and _row >= 0").select(documents.columns)
 
 
-def _verdict() -> Column:
-    """The table of rules as one expression over the counts."""
+def _listed(text: Column, lang: Column) -> Column:
+    """Whether the stop words can be expected in a text, by its script and language."""
+    latin = 2 * F.regexp_count(text, F.lit(r"\p{IsLatin}")) >= F.regexp_count(text, F.lit(r"\p{L}"))
+    others = F.size(F.filter(F.split(text, WORD_BREAK), lambda word: F.lower(word).isin(*OTHER_WORDS)))
+    lowest = next(low for name, _, low, _ in RULES if name == "stop_word_share")
+    return latin & (lang.isin(*LISTED) | (lang.isin(*UNKNOWN) & (others < lowest * F.col("quality.n_words"))))
+
+
+def _verdict(listed: Column) -> Column:
+    """The table of rules as one expression over the counts; `listed` tells where stop words count."""
     value = "quality."
     base = (F.col(value + "n_words") < FEWEST_WORDS) | (
         100 * F.col(value + "n_repeat_words") > MOST_REPEATED * F.col(value + "n_words")
     )
-    failed = F.array_compact(
-        F.array(*(F.when(~F.coalesce(_ratio(ratio).between(low, high), F.lit(False)), F.lit(name)) for name, ratio, low, high in RULES))
-    )
+    broken = {name: ~F.coalesce(_ratio(ratio).between(low, high), F.lit(False)) for name, ratio, low, high in RULES}
+    broken["stop_word_share"] &= listed
+    failed = F.array_compact(F.array(*(F.when(rule, F.lit(name)) for name, rule in broken.items())))
     whole = F.col("quality").withField("base_failed", base).withField("failed", failed)
     return whole.withField("kept", ~base & (F.size(failed) == 0))
 

@@ -41,7 +41,7 @@ def size_shards(spark: SparkSession, folder: str) -> DataFrame:
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of each text and whether the quality rules keep it."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failed")
-    judged = quality_rules.judged(_table(spark, folder, "documents").select("doc_id", "text"))
+    judged = quality_rules.judged(_table(spark, folder, "documents").select("doc_id", "text", "lang"))
     return judged.select("doc_id", *(f"quality.{name}" for name in counts))
 
 

@@ -51,6 +51,17 @@ def test_counts_match_a_plain_loop(documents):
     assert quality_rules.passing(documents).columns == documents.columns
 
 
+def test_stop_words_count_only_in_languages_of_the_list(spark):
+    russian = " ".join(f"слово{chr(1072 + i % 32)}{chr(1072 + i // 2)}" for i in range(40))
+    greek = russian.translate({code: 0x3B1 + code % 17 for code in range(1072, 1104)})
+    polish = " ".join(f"kwiat{chr(97 + i % 26)}{chr(97 + i // 2)}" for i in range(40))
+    rows = [(russian, "ru"), (russian, None), (greek, None), (polish, "pl"), (polish + " się nie", None), (polish, None), (polish, "en"), (polish, "de-AT")]
+    judged = quality_rules.judged(spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string"))
+    failed = [row.quality.failed for row in sorted(judged.collect(), key=lambda row: row.doc_id)]
+    assert failed == [[]] * 5 + [["stop_word_share"]] * 3
+    assert quality_rules.passing(judged.select("doc_id", "text")).count() == 4
+
+
 def test_shards_are_contiguous_and_even(documents, none):
     rows = sorted(sharding.balanced_shards(documents.union(documents), 4).collect(), key=lambda row: (row.shard, row.slot))
     assert len(rows) == 2 * len(TEXTS)
