@@ -131,9 +131,10 @@ def best_labels(scores: np.ndarray) -> np.ndarray:
 
 
 def never_switches(scores: np.ndarray, bounds: np.ndarray, leader: np.ndarray) -> np.ndarray:
-    """Texts for which no run of words gains as much as one switch away from their best language.
+    """Texts for which no run of words gains half a switch or more over their best language.
 
-    For these the best sequence is that language throughout.
+    For these the best sequence is that language throughout: m spans without it cost m - 1 switches,
+    which is at least half a switch for each span.
     """
     texts = np.repeat(np.arange(len(leader)), np.diff(bounds))
     filled = np.flatnonzero(np.diff(bounds))
@@ -146,7 +147,7 @@ def never_switches(scores: np.ndarray, bounds: np.ndarray, leader: np.ndarray) -
         offset = texts * (np.abs(sums).max(initial=0) * 2 + 1)
         lowest = np.minimum.accumulate(before - offset) + offset
         gain[filled] = np.maximum(gain[filled], np.maximum.reduceat(sums - lowest, bounds[filled]))
-    return gain < SWITCH
+    return gain < SWITCH / 2
 
 
 def label_spans(documents: DataFrame, model: Model) -> DataFrame:

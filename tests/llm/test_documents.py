@@ -223,6 +223,13 @@ def test_languages_of_mixed_texts(spark):
     assert [span.lang for span in sorted(rows)[2].spans] == ["de", "en"]
 
 
+def test_two_languages_can_beat_the_one_that_leads_overall():
+    scores = np.array([[0, 14, -100], [0, -100, 14]], np.float32)
+    assert language.best_labels(scores).tolist() == [1, 2]
+    assert not language.never_switches(scores, np.array([0, 2]), np.array([0])).any()
+    assert language.never_switches(scores / 2, np.array([0, 2]), np.array([0])).all()
+
+
 def test_derived_records_refer_to_their_source():
     # A made-up response.
     record = (
