@@ -87,8 +87,23 @@ def _descend(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None)
     return Model(theta[:-1].astype(np.float32), float(theta[-1]), share)
 
 
-def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Share of positives in the unlabelled rows.
+def shares_above(documents: DataFrame, model: Model, cuts: np.ndarray) -> np.ndarray:
+    """Share of all `documents` (text) that score at least as high as each of the rising `cuts`."""
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(cuts) + 1, np.int64)
+        for batch in batches:
+            totals += np.bincount(np.searchsorted(cuts, model.score(features(batch["text"])), "right"), minlength=len(totals))
+        yield pa.record_batch([np.arange(len(totals)), totals], ["passed", "n"])
+
+    counted = documents.select("text").mapInArrow(run, "passed long, n long").groupBy("passed").agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros(len(cuts) + 1)
+    totals[counted["passed"]] = counted["n"]
+    return totals[::-1].cumsum()[::-1][1:] / max(1, totals.sum())
+
+
+def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, documents: DataFrame) -> float:
+    """Share of positives in all unlabelled `documents`, of which `unlabelled` is a sample.
 
     A model that tells the samples apart scores rows by how typical of positives they are. Above
     any threshold, the unlabelled rows hold at least that share of the positives there; the
@@ -96,31 +111,35 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
     """
     half = len(positive) // 2
     model = _descend(positive[:half], unlabelled, None)
-    held, rest = np.sort(model.score(positive[half:])), np.sort(model.score(unlabelled))
+    held = np.sort(model.score(positive[half:]))
     cuts = np.quantile(held, np.linspace(0, 0.7, 36))
-    above = [1 - np.searchsorted(scores, cuts) / len(scores) for scores in (held, rest)]
-    return float(np.clip((above[1] / above[0]).min(), 0.05, 0.95))
+    above = 1 - np.searchsorted(held, cuts) / len(held)
+    return float(np.clip((shares_above(documents, model, cuts) / above).min(), 0.05, 0.95))
+
+
+def sampled(documents: DataFrame, most: int, seed: int) -> DataFrame:
+    """The texts of at most `most` rows. Copies of a text are drawn each by itself and so keep their share."""
+    return documents.orderBy(F.xxhash64("doc_id", "text", F.lit(seed))).limit(most).select("text")
 
 
 def fit(documents: DataFrame, positive: Column, seed: int = 0) -> Model:
-    """Fit on `documents` (text), whose trusted rows satisfy `positive`; all rows are unlabelled text.
+    """Fit on `documents` (doc_id, text), whose trusted rows satisfy `positive`; all rows are unlabelled text.
 
-    At most POSITIVES and UNLABELLED rows, chosen by a hash of the text, reach the driver, as
-    feature vectors. Null texts are left out. Without positives every text scores one half.
+    At most POSITIVES and UNLABELLED rows, chosen by a hash of id and text, reach the driver, as
+    feature vectors; the share of positives is estimated over all rows. Null texts are left out. Without positives every text scores one half.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.record_batch([pa.array([row.tobytes() for row in features(batch["text"])], pa.binary())], ["features"])
 
-    samples = []
-    for most, rows in ((POSITIVES, documents.where(positive)), (UNLABELLED, documents)):
-        chosen = rows.where("text is not null").select("text").orderBy(F.xxhash64("text", F.lit(seed))).limit(most)
-        vectors = chosen.mapInArrow(run, "features binary").toPandas()["features"]
+    samples, texts = [], documents.where("text is not null")
+    for most, rows in ((POSITIVES, texts.where(positive)), (UNLABELLED, texts)):
+        vectors = sampled(rows.select("doc_id", "text"), most, seed).mapInArrow(run, "features binary").toPandas()["features"]
         samples.append(np.frombuffer(b"".join(vectors), np.float32).reshape(-1, PAIRS))
     if len(samples[0]) < 2:
         return Model(np.zeros(PAIRS, np.float32), 0.0, 0.5)
-    return _descend(*samples, estimate_prior(*samples))
+    return _descend(*samples, estimate_prior(*samples, texts))
 
 
 def scored(documents: DataFrame, model: Model) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from caseflow.llm import byte_pair, decontamination, language, line_dedup, quality_rules, sharding, shingle_join, surrogates, warc
+from caseflow.llm import byte_pair, decontamination, language, line_dedup, quality_classifier, quality_rules, sharding, shingle_join, surrogates, warc
 
 WORD, BLANKS = re.compile(r"[^\x20\x09-\x0D]+"), " \t\n\x0b\f\r"
 SMALL = {i: i + 32 for i in range(65, 91)}
@@ -223,6 +223,17 @@ def test_languages_of_mixed_texts(spark):
     assert [span.lang for span in sorted(rows)[2].spans] == ["de", "en"]
 
 
+def test_samples_and_the_prior_count_each_copy(spark):
+    texts = ["the same text again and again"] * 100 + [f"text number {i} of its own, with {i * i} words" for i in range(200)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    drawn = [row.text for row in quality_classifier.sampled(rows, 90, 0).collect()]
+    assert len(drawn) == 90 and 15 <= drawn.count(texts[0]) <= 45
+    model = quality_classifier.Model(np.linspace(-9, 9, quality_classifier.PAIRS).astype(np.float32), 0.0, 0.5)
+    scores = model.score(quality_classifier.features(pa.array(texts)))
+    cuts = np.quantile(scores, [0.1, 0.5, 0.9]) + 1e-7
+    assert np.allclose(quality_classifier.shares_above(rows, model, cuts), [(scores >= cut).mean() for cut in cuts])
+
+
 def test_two_languages_can_beat_the_one_that_leads_overall():
     scores = np.array([[0, 14, -100], [0, -100, 14]], np.float32)
     assert language.best_labels(scores).tolist() == [1, 2]
