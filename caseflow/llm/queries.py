@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import byte_pair, decontamination, language, line_dedup, quality_classifier, quality_rules, sharding, shingle_join, surrogates
+from caseflow.llm import byte_pair, decontamination, language, line_dedup, manifest, quality_classifier, quality_rules, sharding, shingle_join, surrogates
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
@@ -80,3 +81,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles overlap by 80 per cent or more."""
     return shingle_join.linked_documents(_table(spark, folder, "documents"))
+
+
+def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle proof of each document, checked against a fifth of the rows with their text changed."""
+    documents = _table(spark, folder, "documents")
+    text, others = F.col("text"), [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    changed = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    leaves = documents.select(
+        "doc_id", "source", manifest.leaf_hash(*others, text).alias("leaf"), F.when(_remainder(5) == 0, manifest.leaf_hash(*others, changed)).alias("claimed")
+    )
+    proven = manifest.proofs(leaves)
+    siblings = F.array_join(F.transform("path", lambda step: F.concat(step["before"], step["after"])), "")
+    found = proven.withColumn("folded_root", manifest.folded(F.coalesce("claimed", "leaf"), F.col("path")))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
+    )
