@@ -8,11 +8,16 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import byte_pair, decontamination, language, line_dedup, manifest, quality_classifier, quality_rules, sharding, shingle_join, surrogates
+from caseflow.llm import alignment, byte_pair, decontamination, language, line_dedup, manifest, quality_classifier, quality_rules, sharding, shingle_join, surrogates
+from caseflow.sources.storage import stored
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
+def _vocabularies() -> str:
+    return os.environ["TOKENIZER_DIR"]
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -29,7 +34,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, a digest of its ids and one of the text decoded from them."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
+    path = os.path.join(_vocabularies(), VOCABULARY)
     return byte_pair.decode_documents(byte_pair.encode_documents(_table(spark, folder, "documents"), path), path)
 
 
@@ -97,3 +102,12 @@ def row_proofs(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), "folded_root", (F.col("folded_root") == F.col("root")).alias("verified")
     )
+
+
+def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of tokens by which two tokenizers divide each text, and how usual their links are."""
+    found = alignment.aligned(_table(spark, folder, "documents"), _vocabularies())
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    n_groups = F.expr("octet_length(links) div 4").cast("long").alias("n_groups")
+    counted = alignment.with_link_counts(stored(found.select("doc_id", "n_a", "n_b", n_groups, digest, "links")), _vocabularies())
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
