@@ -8,7 +8,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm import alignment, byte_pair, decontamination, language, line_dedup, manifest, quality_classifier, quality_rules, sharding, shingle_join, surrogates
+from caseflow.llm import alignment, byte_pair, decontamination, language, line_dedup, manifest, quality_classifier, quality_rules, repeats, sharding, shingle_join, surrogates
 from caseflow.sources.storage import stored
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -111,3 +111,9 @@ def token_alignments(spark: SparkSession, folder: str) -> DataFrame:
     n_groups = F.expr("octet_length(links) div 4").cast("long").alias("n_groups")
     counted = alignment.with_link_counts(stored(found.select("doc_id", "n_a", "n_b", n_groups, digest, "links")), _vocabularies())
     return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Word counts of each document and a digest of its text without passages that occur twice."""
+    rest = repeats.without_repeats(_table(spark, folder, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

@@ -6,10 +6,14 @@ hashes of all words at once, so that no Python object is made for a word.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 PIECE = 1 << 20  # bytes hashed at a time; bounds the working memory for any text length
+PART = 2 << 20  # bytes of text that an operator turns into arrays at a time
 BASE = 0x9E3779B97F4A7C15
 SPACES = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 WINDOW = 5  # words in a shingle
@@ -31,6 +35,7 @@ def _powers(base: int) -> np.ndarray:
 FOLDED = np.arange(256, dtype=np.uint64)
 FOLDED[65:91] += np.uint64(32)  # A-Z count as a-z
 CODES = mix(FOLDED + np.uint64(1))
+CASED_CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _TABLES: list[np.ndarray] = []
 
 
@@ -41,6 +46,18 @@ def _power_tables() -> list[np.ndarray]:
     return _TABLES
 
 
+def in_parts(batches: Iterable[pa.RecordBatch], most: int = PART) -> Iterator[pa.RecordBatch]:
+    """Cut batches so that their texts have `most` bytes together, or are one longer text each."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).fill_null(0).to_numpy(zero_copy_only=False))
+        start = 0
+        while start < batch.num_rows:
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + most, "right")))
+            yield batch.slice(start, end - start)
+            start = end
+
+
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string column, and where each text starts and ends in them. Null is empty."""
     column = column.fill_null("").cast(pa.large_string())
@@ -62,19 +79,19 @@ def spans(solid: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return np.flatnonzero(opens), np.flatnonzero(closes) + 1
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span, blind to the case of A-Z."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, letters: np.ndarray = CODES) -> np.ndarray:
+    """A 64-bit hash of each span, blind to the case of A-Z unless `letters` are CASED_CODES."""
     powers, inverses = _power_tables()
     out, k = np.empty(len(starts), np.uint64), 0
     while k < len(starts):
         base = int(starts[k])
         if ends[k] - base > PIECE:
-            parts = ((CODES[data[i : min(i + PIECE, ends[k])]], i - base) for i in range(base, int(ends[k]), PIECE))
+            parts = ((letters[data[i : min(i + PIECE, ends[k])]], i - base) for i in range(base, int(ends[k]), PIECE))
             out[k] = sum(int((codes * powers[: len(codes)]).sum()) * pow(BASE, shift, 2**64) for codes, shift in parts) % 2**64
             k += 1
             continue
         last = int(np.searchsorted(ends, base + PIECE, "right"))
-        codes = CODES[data[base : ends[last - 1]]]
+        codes = letters[data[base : ends[last - 1]]]
         sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(codes * powers[: len(codes)])))
         at = starts[k:last] - base
         out[k:last] = (sums[ends[k:last] - base] - sums[at]) * inverses[at]
@@ -82,11 +99,11 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
-def word_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(column: pa.Array, letters: np.ndarray = CODES) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of a column, and the bounds of each text's words among them."""
     data, bounds = text_bytes(column)
     starts, ends = spans(~SPACES[data], bounds)
-    return span_hashes(data, starts, ends), np.searchsorted(starts, bounds)
+    return span_hashes(data, starts, ends, letters), np.searchsorted(starts, bounds)
 
 
 def window_hashes(words: np.ndarray, width: int) -> np.ndarray:
