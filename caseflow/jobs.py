@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.plans import analytics, batch, commands, forum, intake, integrity, notifications, registration, status, updates, views
+from caseflow.plans import accounts, analytics, batch, cases, commands, forum, intake, integrity, loading, notifications, registration, status, timeline, updates, views
 from caseflow.schema import STATUS_ASSIGNED, STATUS_RESOLVED
 from caseflow.session import configure
 from caseflow.sources import requests as request_log
@@ -133,6 +133,25 @@ def build_incident_analytics(spark: SparkSession, root: str, out_dir: str | None
     return out.write("incident_analytics", analytics.build_incident_analytics(t.incident_types, t.incidents, as_of))
 
 
+def status_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return timeline.status_backlog_daily(t.incidents, t.status_history)
+
+
+def first_response_times(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return timeline.first_response_times(t.incidents, t.status_history, t.incident_comments, t.users)
+
+
+def report_surges(spark: SparkSession, root: str) -> DataFrame:
+    return timeline.report_surges(_tables(spark, root).incidents)
+
+
+def group_repeat_reports(spark: SparkSession, root: str, minutes: int = 60, metres: float = 200.0) -> DataFrame:
+    t = _tables(spark, root)
+    return cases.group_repeat_reports(t.incidents, t.locations, minutes, metres)
+
+
 # Read views ----------------------------------------------------------------------------------
 
 
@@ -196,6 +215,14 @@ def dimension_listings(spark: SparkSession, root: str) -> DataFrame:
     return views.dimension_listings(t.incident_types, t.locations)
 
 
+def export_case_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Case files as a table, and as one JSON document per line under `case_files_json`."""
+    t, out = _tables(spark, root), Landing(spark, "export_case_files", out_dir)
+    files = out.write("case_files", cases.case_files(t))
+    files.write.option("ignoreNullFields", "false").json(f"{out.folder}/case_files_json")
+    return files
+
+
 # Request log ---------------------------------------------------------------------------------
 
 
@@ -210,6 +237,12 @@ def quarantine_bad_requests(spark: SparkSession, root: str, out_dir: str | None
     return out.write("quarantine", request_log.quarantine_bad_requests(t.api_requests))
 
 
+def audit_request_permissions(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    registered = stored(registration.ingest_users(registration.judged_registrations(t.api_requests, t.users), t.users))
+    return accounts.access_violations(t.api_requests, t.users, registered)
+
+
 # Status, assignments, resolutions ------------------------------------------------------------
 
 
@@ -486,6 +519,33 @@ def cascade_delete_threads(spark: SparkSession, root: str, out_dir: str | None =
     return integrity.cascade_delete_threads(t, keys)
 
 
+def load_valid_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write `loaded/`, a snapshot without the rows that declared rules refuse, and these under `refused/`."""
+    t, out = _tables(spark, root), Landing(spark, "load_valid_snapshot", out_dir)
+    refused = out.write("reasons", loading.refused_rows(t))
+    for name, (kept, others) in loading.split_tables(t, refused).items():
+        out.write(f"loaded/{name}.parquet", kept)
+        out.write(f"refused/{name}.parquet", others)
+    return refused
+
+
+def merge_duplicate_users(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the tables with each person under one account, and return what was merged."""
+    t, out = _tables(spark, root), Landing(spark, "merge_duplicate_users", out_dir)
+    merged = stored(accounts.same_person(t.users))
+    for name, df in accounts.moved_tables(t, merged).items():
+        out.write(f"{name}.parquet", df)
+    return out.write("merged", accounts.merged_users(t, merged))
+
+
+def repair_status_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Write the completed history and return the changes that were missing."""
+    t, out = _tables(spark, root), Landing(spark, "repair_status_history", out_dir)
+    completed = out.write("completed_history", timeline.completed_history(t.incidents, t.status_history))
+    added = completed.where("history_id is null")
+    return added.select("incident_id", "position", "old_status_id", "new_status_id", "not_before", "not_after")
+
+
 # Snapshot sources and sinks ------------------------------------------------------------------
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.quality import Rule, check_domain, check_fk, check_unique, union_all
+from caseflow.operators.quality import Rule, check_domain, check_fk, check_unique, references, union_all
 from caseflow.schema import MAX_LENGTHS, NOTIFICATION_TYPES, ROLES, key_column
 from caseflow.sources.tables import Tables
 
@@ -60,6 +62,9 @@ REFERENCES: tuple[tuple[str, str, str | tuple[int, ...]], ...] = (
     ("forum_posts", "user_id", "users"),
 )
 
+PARENTS = ("users", "incidents", "incident_types", "locations", "forum_threads")
+CODES = {SEVERITY_IDS: "severity codes", STATUS_IDS: "status codes"}
+
 
 def check_domain_all(t: Tables) -> DataFrame:
     """Every (table, row id, column, rule) broken in the snapshot."""
@@ -73,13 +78,24 @@ def check_unique_all(t: Tables) -> DataFrame:
     return union_all(frames)
 
 
+def all_references(t: Tables, tables: Iterable[str]) -> DataFrame:
+    """Every non-NULL reference of some tables, as (table_name, row_id, column_name, parent, value)."""
+    by_table: dict[str, dict[str, str]] = {}
+    for child, column, parent in REFERENCES:
+        by_table.setdefault(child, {})[column] = parent if isinstance(parent, str) else CODES[parent]
+    return union_all([references(t[name], name, key_column(name), by_table[name]) for name in tables if name in by_table])
+
+
+def parent_keys(t: Tables, parents: Iterable[str] = PARENTS) -> DataFrame:
+    """(parent, value): the ids of some parent tables, and the fixed codes."""
+    codes = [(name, i) for ids, name in CODES.items() for i in ids]
+    frames = [t[name].select(F.lit(name).alias("parent"), F.col(key_column(name)).alias("value")) for name in parents]
+    return union_all([t.spark.createDataFrame(codes, "parent string, value long"), *frames])
+
+
 def check_fk_all(t: Tables) -> DataFrame:
     """Non-NULL references to ids that do not exist."""
-    frames = []
-    for child, column, parent in REFERENCES:
-        keys = t[parent].select(key_column(parent)) if isinstance(parent, str) else parent
-        frames.append(check_fk(t[child], child, key_column(child), column, keys))
-    return union_all(frames)
+    return check_fk(all_references(t, dict.fromkeys(child for child, *_ in REFERENCES)), parent_keys(t))
 
 
 # Delete propagation ---------------------------------------------------------------------------
