@@ -129,8 +129,10 @@ def email_domain_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_incident_analytics(spark: SparkSession, root: str, out_dir: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
-    t, out = _tables(spark, root), Landing(spark, "build_incident_analytics", out_dir)
-    return out.write("incident_analytics", analytics.build_incident_analytics(t.incident_types, t.incidents, as_of))
+    """Publish the analytics table as the newest version in `out_dir`; earlier versions stay readable."""
+    t, folder = _tables(spark, root), out_dir or f"{shared_folder(spark)}/incident_analytics"
+    built = analytics.build_incident_analytics(t.incident_types, t.incidents, as_of)
+    return spark.read.parquet(f"{snapshot.write_snapshot(spark, {'incident_analytics': built}, folder)}/incident_analytics.parquet")
 
 
 def status_backlog_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -228,8 +230,9 @@ def export_case_files(spark: SparkSession, root: str, out_dir: str | None = None
 
 def parse_api_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "parse_api_requests", out_dir)
-    out.write("quarantine", request_log.quarantine_bad_requests(t.api_requests))
-    return out.write("requests", request_log.parse_api_requests(t.api_requests), "route")
+    checked = stored(request_log.checked_requests(t.api_requests))
+    out.write("quarantine", request_log.refused_requests(checked))
+    return out.write("requests", request_log.ranked_requests(checked), "route")
 
 
 def quarantine_bad_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -491,10 +494,10 @@ def cascade_delete_users(spark: SparkSession, root: str, out_dir: str | None = N
     """
     t, out = _tables(spark, root), Landing(spark, "cascade_delete_users", out_dir)
     keys = t.users.select("user_id").filter(F.col("user_id").isin(user_ids)) if user_ids is not None else integrity.inactive_users(t)
-    affected = integrity.cascade_users(t, keys)
-    if out.write("blockers", integrity.cascade_delete_blocked(t, keys)).isEmpty():
+    changes, affected = integrity.stored_cascade(integrity.cascade_users(t, keys))
+    if out.write("blockers", integrity.blockers(t, affected)).isEmpty():
         _write_all(out, integrity.apply_cascade(t, affected))
-    return integrity.cascade_delete_users(t, keys)
+    return changes
 
 
 def cascade_delete_blocked(spark: SparkSession, root: str) -> DataFrame:
@@ -507,16 +510,18 @@ def cascade_delete_incidents(spark: SparkSession, root: str, out_dir: str | None
     """Rows removed or detached by deleting incidents, by default the rejected ones."""
     t, out = _tables(spark, root), Landing(spark, "cascade_delete_incidents", out_dir)
     keys = t.incidents.select("incident_id").filter(F.col("incident_id").isin(incident_ids)) if incident_ids is not None else integrity.rejected_incidents(t)
-    _write_all(out, integrity.apply_cascade(t, integrity.cascade_incidents(t, keys)))
-    return integrity.cascade_delete_incidents(t, keys)
+    changes, affected = integrity.stored_cascade(integrity.cascade_incidents(t, keys))
+    _write_all(out, integrity.apply_cascade(t, affected))
+    return changes
 
 
 def cascade_delete_threads(spark: SparkSession, root: str, out_dir: str | None = None, thread_ids: list[int] | None = None) -> DataFrame:
     """Rows removed by deleting forum threads, by default those about rejected incidents."""
     t, out = _tables(spark, root), Landing(spark, "cascade_delete_threads", out_dir)
     keys = t.forum_threads.select("thread_id").filter(F.col("thread_id").isin(thread_ids)) if thread_ids is not None else integrity.threads_of_rejected_incidents(t)
-    _write_all(out, integrity.apply_cascade(t, integrity.cascade_threads(t, keys)))
-    return integrity.cascade_delete_threads(t, keys)
+    changes, affected = integrity.stored_cascade(integrity.cascade_threads(t, keys))
+    _write_all(out, integrity.apply_cascade(t, affected))
+    return changes
 
 
 def load_valid_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from caseflow.functions import body as J
 from caseflow.schema import ROLES
 from caseflow.sources.requests import requests_of
-from caseflow.sources.storage import stored
 
 ARRIVAL = ("received_at", "request_id")
+SINCE = "__since"
 
 
 def _doc() -> Column:
@@ -32,16 +32,19 @@ def rejected(commands: DataFrame) -> DataFrame:
 
 
 def _flag_known(df: DataFrame, keys: DataFrame, key_col: str, on: str | Column, flag: str) -> DataFrame:
-    """Left-join a boolean ``flag``: whether the value of ``on`` exists as ``key_col`` in ``keys``.
+    """Add a boolean ``flag``: whether the value of ``on`` is an id in ``keys``, a table with that primary key.
 
-    ``keys`` is reduced to distinct key values first, so the join never multiplies rows. They are
-    stored, as Spark splits the rows of a hot key only where no aggregate feeds the join.
+    The plain key column is joined, so that Spark can split the rows of a hot key. If ``keys`` has
+    the column SINCE, the arrival of the request that made a row, the row is known to later requests only.
     """
-    known = keys.select(F.col(key_col).alias(f"__{flag}_key")).filter(F.col(f"__{flag}_key").isNotNull())
-    known = stored(known.dropDuplicates()).withColumn(flag, F.lit(True))
+    since = F.col(SINCE) if SINCE in keys.columns else F.lit(None)
+    known = keys.select(F.col(key_col).alias(f"__{flag}_key"), since.alias(f"__{flag}_since"))
     probe = on if isinstance(on, Column) else F.col(on)
-    out = df.join(known, probe == F.col(f"__{flag}_key"), "left").drop(f"__{flag}_key")
-    return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    found = F.col(f"__{flag}_key").isNotNull()
+    if SINCE in keys.columns:
+        found &= F.col(f"__{flag}_since").isNull() | (F.col(f"__{flag}_since") < F.struct(*ARRIVAL))
+    out = df.join(known, probe == F.col(f"__{flag}_key"), "left").withColumn(flag, found)
+    return out.drop(f"__{flag}_key", f"__{flag}_since")
 
 
 def _reason(*rules: tuple[Column, str]) -> Column:

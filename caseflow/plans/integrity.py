@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.quality import Rule, check_domain, check_fk, check_unique, references, union_all
 from caseflow.schema import MAX_LENGTHS, NOTIFICATION_TYPES, ROLES, key_column
+from caseflow.sources.storage import stored
 from caseflow.sources.tables import Tables
 
 SEVERITY_IDS = (1, 2, 3, 4)
@@ -164,9 +165,20 @@ def cascade_delete_users(t: Tables, user_keys: DataFrame) -> DataFrame:
     return _change_list(cascade_users(t, user_keys))
 
 
+def stored_cascade(affected: dict[str, DataFrame]) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """The change list of a cascade, worked out once, and the same rows by table for the next steps."""
+    changes = stored(_change_list(affected))
+    by_table = {name: changes.where(F.col("table_name") == name) for name in affected}
+    return changes, {name: df.select(F.col("row_id").alias(key_column(name)), F.col("action").alias("__action")) for name, df in by_table.items()}
+
+
 def cascade_delete_blocked(t: Tables, user_keys: DataFrame) -> DataFrame:
     """Surviving rows that reference a deleted user through a column without cascade."""
-    affected = cascade_users(t, user_keys)
+    return blockers(t, cascade_users(t, user_keys))
+
+
+def blockers(t: Tables, affected: dict[str, DataFrame]) -> DataFrame:
+    """Rows outside a cascade that still refer to its users."""
     deleted_users = affected["users"].select(F.col("user_id").alias("__uid"))
     frames = []
     for table, column in USER_BLOCKERS:

@@ -110,22 +110,33 @@ def stored_routes(raw: DataFrame, routes: Iterable[str]) -> DataFrame:
     return stored(rows.select(*raw.columns).dropDuplicates(["request_id"]))
 
 
+def checked_requests(raw: DataFrame) -> DataFrame:
+    """Distinct requests with route, path ids and body validity, and why no change job can apply them.
+
+    ``reason`` is unknown_route first, then bad_json; only rows with a reason keep method, path and body.
+    """
+    reason = F.when(F.col("route") == UNKNOWN_ROUTE, F.lit("unknown_route")).when(~F.col("body_ok"), F.lit("bad_json"))
+    texts = [F.when(F.col("reason").isNotNull(), F.col(name)).alias(name) for name in ("method", "path", "body")]
+    return requests_of(raw).withColumn("reason", reason).select(
+        "request_id", "received_at", "route", "path_id", "path_id2", "actor_id", "body_ok", "reason", *texts
+    )
+
+
+def ranked_requests(checked: DataFrame) -> DataFrame:
+    """Checked requests with their arrival rank."""
+    return number_rows(checked.drop("reason", "method", "path", "body"), list(ARRIVAL), name="arrival_rank")
+
+
+def refused_requests(checked: DataFrame) -> DataFrame:
+    """Checked requests that no change job can apply."""
+    return checked.filter(F.col("reason").isNotNull()).select("request_id", "received_at", "method", "path", "body", "reason")
+
+
 def parse_api_requests(raw: DataFrame) -> DataFrame:
     """One row per distinct request with route, path ids, body validity and arrival rank."""
-    parsed = requests_of(raw).select(
-        "request_id", "received_at", "route", "path_id", "path_id2", "actor_id", "body_ok"
-    )
-    return number_rows(parsed, list(ARRIVAL), name="arrival_rank")
+    return ranked_requests(checked_requests(raw))
 
 
 def quarantine_bad_requests(raw: DataFrame) -> DataFrame:
     """Distinct requests that no change job can apply: unknown route first, then bad JSON."""
-    reqs = requests_of(raw)
-    reason = F.when(F.col("route") == UNKNOWN_ROUTE, F.lit("unknown_route")).when(
-        ~F.col("body_ok"), F.lit("bad_json")
-    )
-    return (
-        reqs.withColumn("reason", reason)
-        .filter(F.col("reason").isNotNull())
-        .select("request_id", "received_at", "method", "path", "body", "reason")
-    )
+    return refused_requests(checked_requests(raw))
