@@ -23,10 +23,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caseflow.llm.words import map_texts
+
 # How byte_bpe vocabularies cut a text into pieces that are encoded separately.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-STATES_KEPT = 200_000  # made states and remembered pieces are dropped beyond these counts
-PIECES_KEPT = 500_000
+# What a worker has worked out is dropped beyond these counts, at most about 250 MB together.
+STATES_KEPT = 130_000
+PIECES_KEPT = 400_000
+NEIGHBOURS_KEPT = 300_000
 SLICE = 1 << 18  # characters (decoding: tokens) handled at a time, for texts of any length
 
 
@@ -50,6 +54,8 @@ def merge(text: bytes, ranks: dict[bytes, int]) -> list[int]:
 class State:
     """What can follow: `ways` are (trie node, last token, tokens not yet emitted)."""
 
+    __slots__ = ("steps", "ways")
+
     def __init__(self, ways: tuple):
         self.ways = ways
         self.steps: dict[int, tuple[State, tuple[int, ...]]] = {}
@@ -68,19 +74,28 @@ class Transducer(dict):
             for byte in token:
                 node = self.children.setdefault(256 * node + byte, len(self.children) + 1)
             self.ends[node] = rank
-        self.neighbours = lru_cache(1 << 20)(self._neighbours)
+        self.neighbours: dict[int, bool] = {}  # by left * 2**32 + right
+        self.states: dict[tuple, State] = {}
         self._restart()
 
     def _restart(self) -> None:
+        for state in self.states.values():
+            state.steps.clear()  # states lead back to each other, which would keep them in memory
         self.start = State(((0, None, ()),))
         self.states = {self.start.ways: self.start}
 
-    def _neighbours(self, left: int | None, right: int) -> bool:
+    def _follows(self, left: int | None, right: int) -> bool:
         """Whether `right` may follow `left`: encoding both together gives just these two."""
         if left is None:
             return merge(self.tokens[right], self.ranks) == [right]
-        together = self.tokens[left] + self.tokens[right]
-        return together not in self.ranks and merge(together, self.ranks) == [left, right]
+        pair = (left << 32) + right
+        known = self.neighbours.get(pair)
+        if known is None:
+            if len(self.neighbours) >= NEIGHBOURS_KEPT:
+                self.neighbours.clear()
+            together = self.tokens[left] + self.tokens[right]
+            known = self.neighbours[pair] = together not in self.ranks and merge(together, self.ranks) == [left, right]
+        return known
 
     def _step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
         ways = []
@@ -88,7 +103,7 @@ class Transducer(dict):
             if child := self.children.get(256 * node + byte):
                 ways.append((child, last, held))
                 token = self.ends.get(child)
-                if token is not None and self.neighbours(last, token):
+                if token is not None and self._follows(last, token):
                     ways.append((0, token, (*held, token)))
         agreed = ways[0][2]
         for _, _, held in ways:
@@ -158,6 +173,12 @@ def loaded(path: str, pattern: str) -> tuple[Transducer, regex.Pattern]:
     return Transducer(read_ranks(path)), regex.compile(pattern)
 
 
+@lru_cache(2)
+def token_bytes(path: str) -> dict[int, bytes]:
+    """The bytes of each id, all that decoding needs of a vocabulary."""
+    return {rank: token for token, rank in read_ranks(path).items()}
+
+
 def encode_documents(documents: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """(doc_id, ids binary) for each row of `documents`: its whole text in packed 32-bit ids.
 
@@ -171,10 +192,10 @@ def encode_documents(documents: DataFrame, ranks_path: str, pattern: str = SPLIT
             ids = [encode(text.as_py() or "", machine, pieces) for text in batch["text"]]
             yield pa.record_batch([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, ids binary")
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, ids binary")
 
 
-def decode_documents(encoded: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN) -> DataFrame:
+def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Digests of encoded documents and of the texts that their ids decode to.
 
     Gives doc_id, n_tokens, ids_sha256 and decoded_sha256 (lowercase hex; the second of the text's
@@ -182,12 +203,12 @@ def decode_documents(encoded: DataFrame, ranks_path: str, pattern: str = SPLIT_P
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        machine, _ = loaded(ranks_path, pattern)
+        tokens = token_bytes(ranks_path)
         for batch in batches:
             rows = []
             for packed in batch["ids"]:
                 ids, decoded = np.frombuffer(packed.as_py() or b"", "<u4"), hashlib.sha256()
-                for text in decode_stream((ids[i : i + SLICE] for i in range(0, len(ids), SLICE)), machine.tokens):
+                for text in decode_stream((ids[i : i + SLICE] for i in range(0, len(ids), SLICE)), tokens):
                     decoded.update(text.encode())
                 rows.append((len(ids), hashlib.sha256(ids).hexdigest(), decoded.hexdigest()))
             counts, ids_sha, text_sha = zip(*rows, strict=True) if rows else ((), (), ())

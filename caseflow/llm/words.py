@@ -6,11 +6,13 @@ hashes of all words at once, so that no Python object is made for a word.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 PIECE = 1 << 20  # bytes hashed at a time; bounds the working memory for any text length
 PART = 2 << 20  # bytes of text that an operator turns into arrays at a time
@@ -46,6 +48,15 @@ def _power_tables() -> list[np.ndarray]:
     return _TABLES
 
 
+def map_texts(rows: DataFrame, run: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str | StructType) -> DataFrame:
+    """`mapInArrow` over rows with a column `text`, in batches of bounded size whatever the texts' lengths.
+
+    This also sets how many bytes Spark hands to a worker at a time, for the rest of the session.
+    """
+    rows.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(2 * PART))
+    return rows.mapInArrow(lambda batches: run(in_parts(batches)), schema)
+
+
 def in_parts(batches: Iterable[pa.RecordBatch], most: int = PART) -> Iterator[pa.RecordBatch]:
     """Cut batches so that their texts have `most` bytes together, or are one longer text each."""
     for batch in batches:
