@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.words import PIECE, SPACES, spans, text_bytes
+from caseflow.llm.words import PIECE, SPACES, map_texts, spans, text_bytes
 
 TRIPLES = 1 << 15  # hashed letter triples
 SWITCH = 15.0  # log-likelihood that a change of language costs
@@ -87,7 +87,7 @@ def fit(documents: DataFrame) -> Model:
             yield pa.record_batch([pa.array([lang] * len(feature), pa.string()), feature, counts[feature]], ["lang", "feature", "n"])
 
     rows = documents.select("text", "lang").where("text is not null and lang is not null")
-    counted = rows.mapInArrow(run, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()
+    counted = map_texts(rows, run, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counted["lang"].unique())
     counts = np.zeros((TRIPLES + len(SCRIPTS) + 1, len(languages)))
     counts[counted["feature"], np.searchsorted(languages, counted["lang"])] = counted["n"]
@@ -192,4 +192,4 @@ def label_spans(documents: DataFrame, model: Model) -> DataFrame:
         return documents.select(F.col("doc_id").cast("long"), F.lit("und").alias("lang"), F.lit(0.0).alias("score"), F.expr(nothing).alias("spans"))
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("lettered")
     schema = "doc_id long, lang string, score double, spans array<struct<lang: string, first_word: long, n_words: long>>"
-    return documents.select(F.col("doc_id").cast("long"), "text", lettered).mapInArrow(run, schema)
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text", lettered), run, schema)
