@@ -12,13 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.words import PIECE, WINDOW, text_bytes, window_hashes, word_hashes
+from caseflow.llm.words import PIECE, WINDOW, map_texts, text_bytes, window_hashes, word_hashes
 
 PAIRS = 512  # hashed pairs of neighbouring bytes
-POSITIVES = UNLABELLED = 8000  # rows sampled for fitting, at most
+POSITIVES = UNLABELLED = 8000  # rows sampled for fitting, about
 STEPS, RATE, SHRINKAGE = 600, 0.05, 1e-4
 
 
@@ -96,7 +96,7 @@ def shares_above(documents: DataFrame, model: Model, cuts: np.ndarray) -> np.nda
             totals += np.bincount(np.searchsorted(cuts, model.score(features(batch["text"])), "right"), minlength=len(totals))
         yield pa.record_batch([np.arange(len(totals)), totals], ["passed", "n"])
 
-    counted = documents.select("text").mapInArrow(run, "passed long, n long").groupBy("passed").agg(F.sum("n").alias("n")).toPandas()
+    counted = map_texts(documents.select("text"), run, "passed long, n long").groupBy("passed").agg(F.sum("n").alias("n")).toPandas()
     totals = np.zeros(len(cuts) + 1)
     totals[counted["passed"]] = counted["n"]
     return totals[::-1].cumsum()[::-1][1:] / max(1, totals.sum())
@@ -117,26 +117,40 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray, documents: Data
     return float(np.clip((shares_above(documents, model, cuts) / above).min(), 0.05, 0.95))
 
 
-def sampled(documents: DataFrame, most: int, seed: int) -> DataFrame:
-    """The texts of at most `most` rows. Copies of a text are drawn each by itself and so keep their share."""
-    return documents.orderBy(F.xxhash64("doc_id", "text", F.lit(seed))).limit(most).select("text")
+def sampled(texts: DataFrame, trusted: DataFrame, seed: int) -> DataFrame:
+    """(text, trusted, unlabelled): about POSITIVES rows of `trusted` ids and UNLABELLED of all rows.
 
-
-def fit(documents: DataFrame, positive: Column, seed: int = 0) -> Model:
-    """Fit on `documents` (doc_id, text), whose trusted rows satisfy `positive`; all rows are unlabelled text.
-
-    At most POSITIVES and UNLABELLED rows, chosen by a hash of id and text, reach the driver, as
-    feature vectors; the share of positives is estimated over all rows. Null texts are left out. Without positives every text scores one half.
+    Rows are drawn by a hash of id and text, so copies of a text keep their share. Only hashes are
+    joined with the ids; the drawn ones, whose number is bounded, then meet the texts.
+    """
+    code = F.xxhash64("doc_id", "text", F.lit(seed))
+    rows = texts.select("doc_id", code.alias("code")).join(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct(), "doc_id", "left")
+    known, all_rows = rows.agg(F.count("trusted"), F.count("*")).first()
+    share = F.col("code") / 2.0**64 + 0.5
+    drawn = rows.select(
+        "code", (F.col("trusted").isNotNull() & (share < POSITIVES / max(1, known))).alias("trusted"), (share < UNLABELLED / max(1, all_rows)).alias("unlabelled")
+    )
+    drawn = drawn.where("trusted or unlabelled").distinct()
+    return texts.withColumn("code", code).join(F.broadcast(drawn), "code").select("text", "trusted", "unlabelled")
+
+
+def fit(documents: DataFrame, trusted: DataFrame, seed: int = 0) -> Model:
+    """Fit on `documents` (doc_id, text), of which those in `trusted` (doc_id) are positives; all rows are unlabelled text.
+
+    About POSITIVES and UNLABELLED rows reach the driver, as feature vectors; the share of positives
+    is estimated over all rows. Null texts are left out. Without two positives every text scores
+    one half.
     """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch([pa.array([row.tobytes() for row in features(batch["text"])], pa.binary())], ["features"])
+            vectors = pa.array([row.tobytes() for row in features(batch["text"])], pa.binary())
+            yield pa.record_batch([vectors, batch["trusted"], batch["unlabelled"]], ["features", "trusted", "unlabelled"])
 
-    samples, texts = [], documents.where("text is not null")
-    for most, rows in ((POSITIVES, texts.where(positive)), (UNLABELLED, texts)):
-        vectors = sampled(rows.select("doc_id", "text"), most, seed).mapInArrow(run, "features binary").toPandas()["features"]
-        samples.append(np.frombuffer(b"".join(vectors), np.float32).reshape(-1, PAIRS))
+    texts = documents.where("text is not null").select("doc_id", "text")
+    rows = map_texts(sampled(texts, trusted, seed), run, "features binary, trusted boolean, unlabelled boolean").toPandas()
+    vectors = np.frombuffer(b"".join(rows["features"]), np.float32).reshape(-1, PAIRS)
+    samples = [vectors[rows[name].to_numpy(bool)] for name in ("trusted", "unlabelled")]
     if len(samples[0]) < 2:
         return Model(np.zeros(PAIRS, np.float32), 0.0, 0.5)
     return _descend(*samples, estimate_prior(*samples, texts))
@@ -149,4 +163,4 @@ def scored(documents: DataFrame, model: Model) -> DataFrame:
         for batch in batches:
             yield pa.record_batch([batch["doc_id"], model.score(features(batch["text"])).astype(np.float64)], ["doc_id", "score"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, score double")
