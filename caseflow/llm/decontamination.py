@@ -4,26 +4,30 @@ Texts become templates: numbers, names and units give way to placeholders of the
 of a template that also occur in an item's template are hits, and so are equal windows of the plain
 tokens, whatever their case. An item counts as found if hits cover enough of it and its values were
 replaced consistently: one value of the item always stands for one value of the document, and the
-reverse. Items shorter than a window are found where all their tokens follow one another.
+reverse. Words that many items have in common, such as an opening, tell little: hits must also cover
+half of the item when each token counts by how few items share its window. Items shorter than a
+window are found where all their tokens follow one another.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.llm.words import mix, span_hashes, spans, text_bytes, window_hashes
+from caseflow.llm.words import map_texts, mix, span_hashes, spans, text_bytes, window_hashes
+from caseflow.sources.storage import stored
 
 WIDTH = 8  # tokens in a window
 LITERALS = 4  # of them that must be no placeholders
 SHIFT = 8  # tokens by which successive hits of a copy may be moved against each other
 COVERAGE = 0.5  # share of an item's tokens that hits must cover
-BLOCK_BYTES = 64 << 20  # benchmark text that workers hold at a time
+BLOCK_BYTES = 8 << 20  # benchmark text that is indexed and sent to workers at a time
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t lb oz ml cl l s sec min h hr hrs ms w kw v a hz khz mhz ghz kb mb gb tb "
     "meter meters metre metres kilometers kilometres miles feet inches grams kilograms pounds litres liters seconds minutes hours "
@@ -72,6 +76,10 @@ class Template:
         ends = np.repeat(self.bounds[1:], np.diff(self.bounds))[: len(hashes)]
         return hashes, np.arange(len(hashes)) + width <= ends
 
+    def typed(self) -> np.ndarray:
+        """Hash of each window with placeholders for the slots."""
+        return window_hashes(np.where(self.slots > 0, mix(self.slots.astype(np.uint64)), self.values), WIDTH)
+
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes and places of all windows: of the template where it has enough literals, and plain ones.
 
@@ -80,11 +88,10 @@ class Template:
         plain, whole = self.plain(WIDTH)
         if not len(plain):
             return plain, np.zeros(0, np.int64)
-        shown = np.where(self.slots > 0, mix(self.slots.astype(np.uint64)), self.values)
         literals = np.concatenate(([0], np.cumsum(self.slots == 0)))
         literals = literals[WIDTH:] - literals[:-WIDTH]
         typed, literal = np.flatnonzero(whole & (literals >= LITERALS)), np.flatnonzero(whole & (literals < WIDTH))
-        return np.concatenate((window_hashes(shown, WIDTH)[typed], plain[literal])), np.concatenate((typed, literal))
+        return np.concatenate((self.typed()[typed], plain[literal])), np.concatenate((typed, literal))
 
 
 def template(column: pa.Array) -> Template:
@@ -119,22 +126,61 @@ def template(column: pa.Array) -> Template:
 
 @dataclass
 class Items:
-    """Benchmark items with their windows in the order of the hashes.
+    """Benchmark items with their telling windows in the order of the hashes.
 
-    `short` has the items of fewer tokens than a window, by length: sorted hashes and item numbers.
+    The others, whose tokens can't make up half of an item's weight, are listed by item in `common`
+    (hashes, places, bounds). `short` has the items of fewer tokens than a window, by length: sorted
+    hashes and item numbers.
     """
 
     ids: list[int]
     template: Template
+    weights: np.ndarray
     hashes: np.ndarray
     places: np.ndarray
+    common: tuple[np.ndarray, np.ndarray, np.ndarray]
     short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
+def _weights(found: Template) -> np.ndarray:
+    """Weight of each token: one by the number of items that have its window, of all its windows the most common."""
+    weights = np.ones(len(found.values))
+    starts = np.flatnonzero(found.plain(WIDTH)[1])
+    if len(starts):
+        items = np.searchsorted(found.bounds, starts, "right") - 1
+        _, which = np.unique(found.typed()[starts], return_inverse=True)
+        holders = np.bincount(np.unique(which * len(found.bounds) + items) // len(found.bounds))
+        for k in range(WIDTH):
+            weights[starts + k] = np.minimum(weights[starts + k], 1 / holders[which])
+    return weights
+
+
+def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    total = np.concatenate(([0], np.cumsum(values)))
+    return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def _common(weights: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Tokens that, with all of the same item that weigh no more, stay below the coverage asked for."""
+    items = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    order = np.lexsort((weights, items))
+    last = np.append((np.diff(weights[order]) != 0) | (np.diff(items[order]) != 0), True)[: len(order)]
+    ends = np.flatnonzero(last)[np.cumsum(last) - last]  # of each token's run of equal weights
+    total = np.concatenate(([0], np.cumsum(weights[order])))
+    common = np.zeros(len(weights), bool)
+    common[order] = total[ends + 1] - total[bounds[:-1]][items] < COVERAGE * _sums(weights, bounds)[items] - 1e-9
+    return common
+
+
 def index_items(ids: list[int], texts: pa.Array) -> Items:
     found = template(texts)
+    weights = _weights(found)
     hashes, places = found.windows()
-    order = np.argsort(hashes, kind="stable")
+    shared = np.concatenate(([0], np.cumsum(_common(weights, found.bounds))))
+    light = shared[places + WIDTH] - shared[places] == WIDTH
+    order = np.argsort(hashes[~light], kind="stable")
+    by_place = np.flatnonzero(light)[np.argsort(places[light], kind="stable")]
+    common = hashes[by_place], places[by_place], np.searchsorted(places[by_place], found.bounds)
     short, lengths = {}, np.diff(found.bounds)
     for length in range(1, WIDTH):
         numbers = np.flatnonzero(lengths == length)
@@ -142,7 +188,7 @@ def index_items(ids: list[int], texts: pa.Array) -> Items:
             whole = found.plain(length)[0][found.bounds[numbers]]
             by_hash = np.argsort(whole, kind="stable")
             short[length] = whole[by_hash], numbers[by_hash]
-    return Items(ids, found, hashes[order], places[order], short)
+    return Items(ids, found, weights, hashes[~light][order], places[~light][order], common, short)
 
 
 def _matches(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -178,6 +224,29 @@ def _consistent(own: np.ndarray, other: np.ndarray) -> bool:
     return len(pairs) == len({a for a, _ in pairs}) == len({b for _, b in pairs})
 
 
+def _hits(texts: Template, items: Items) -> tuple[np.ndarray, np.ndarray]:
+    """Places in the texts and in the items of equal windows, where a text and an item share a telling one."""
+    hashes, places = texts.windows()
+    hit, item = _matches(hashes, items.hashes)
+    first = np.stack((places[hit], items.places[item]))
+    rows, numbers = np.unique(np.stack([np.searchsorted(part.bounds, own, "right") - 1 for part, own in zip((texts, items.template), first, strict=True)]), axis=1)
+    shared, among, bounds = items.common
+    sizes = bounds[numbers + 1] - bounds[numbers]
+    asked = np.repeat(bounds[numbers] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+    if not len(asked):
+        return first, first[:, :0]
+
+    def within(rows: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+        return mix(hashes + mix(rows.astype(np.uint64) + np.uint64(1)))
+
+    own = np.searchsorted(texts.bounds, places, "right") - 1
+    near = np.flatnonzero(np.isin(own, rows))
+    known = within(own[near], hashes[near])
+    order = np.argsort(known)
+    hit, found = _matches(within(np.repeat(rows, sizes), shared[asked]), known[order])
+    return first, np.stack((places[near[order[found]]], among[asked[hit]]))
+
+
 def leaks(column: pa.Array, items: Items) -> Iterator[tuple[int, int, float, int]]:
     """(row, item number, share covered, values changed) for each item found in each text."""
     texts, lengths = template(column), np.diff(items.template.bounds)
@@ -188,9 +257,8 @@ def leaks(column: pa.Array, items: Items) -> Iterator[tuple[int, int, float, int
         hit, item = _matches(hashes[places], known)
         rows = np.searchsorted(texts.bounds, places[hit], "right") - 1
         best.update(dict.fromkeys(zip(rows.tolist(), short[item].tolist(), strict=True), (1.0, 0)))
-    hashes, places = texts.windows()
-    hit, item = _matches(hashes, items.hashes)
-    at, among = np.unique(np.stack((places[hit], items.places[item])), axis=1)
+    at, among = np.unique(np.concatenate(_hits(texts, items), axis=1), axis=1)
+    totals = _sums(items.weights, items.template.bounds)
     rows = np.searchsorted(texts.bounds, at, "right") - 1
     numbers = np.searchsorted(items.template.bounds, among, "right") - 1
     for copy in _copies(at, among, rows, numbers, lengths) if len(at) else ():
@@ -204,7 +272,8 @@ def leaks(column: pa.Array, items: Items) -> Iterator[tuple[int, int, float, int
         share = len(token) / lengths[number]
         slot = items.template.slots[token] > 0
         own, other = items.template.values[token[slot]], texts.values[match[slot]]
-        if share >= COVERAGE and _consistent(own, other):
+        weight = items.weights[token].sum() / totals[number]
+        if min(share, weight + 1e-9) >= COVERAGE and _consistent(own, other):
             key = (int(rows[copy[0]]), number)
             best[key] = max(best.get(key, (0.0, 0)), (float(share), len(np.unique(own[own != other]))))
     for (row, number), (share, changed) in best.items():
@@ -224,34 +293,39 @@ def item_blocks(benchmark: DataFrame) -> Iterator[Items]:
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, coverage, changed_values) for each benchmark item found in a document.
 
-    Every row of `documents` (doc_id, text) meets every item. Null texts and items, and items
-    without a token, are never found. Repeated rows are reported each. Other columns are
-    ignored. changed_values counts the item's values that the document replaces.
+    Every row of `documents` (doc_id, text) meets every item, one block of items after the other.
+    Null texts and items, and items without a token, are never found. Repeated rows are reported
+    each. Other columns are ignored. changed_values counts the item's values that the document
+    replaces.
     """
-    texts, found = documents.select(F.col("doc_id").cast("long"), "text"), None
-    for items in item_blocks(benchmark):
+    texts, schema = documents.select(F.col("doc_id").cast("long"), "text"), "doc_id long, item_id long, coverage double, changed_values long"
 
-        def run(batches: Iterable[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
+    def found(items: Items) -> DataFrame:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(batch["doc_id"][row].as_py(), items.ids[number], share, changed) for row, number, share, changed in leaks(batch["text"], items)]
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int64())
                 columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
                 yield pa.record_batch(columns, ["doc_id", "item_id", "coverage", "changed_values"])
 
-        part = texts.mapInArrow(run, "doc_id long, item_id long, coverage double, changed_values long")
-        found = part if found is None else found.union(part)
-    return found
+        return map_texts(texts, run, schema)
+
+    # Stored, so that only one block's index is in memory at a time.
+    return reduce(DataFrame.union, (stored(found(items)) for items in item_blocks(benchmark)))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of `documents` in which `find_leaks` finds no item, with all their columns."""
-    for items in item_blocks(benchmark):
 
-        def run(batches: Iterable[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
+    def clean(documents: DataFrame, items: Items) -> DataFrame:
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 kept = np.ones(batch.num_rows, bool)
                 kept[[row for row, *_ in leaks(batch["text"], items)]] = False
                 yield batch.filter(pa.array(kept))
 
-        documents = documents.mapInArrow(run, documents.schema)
+        return map_texts(documents, run, documents.schema)
+
+    for number, items in enumerate(item_blocks(benchmark)):
+        documents = clean(stored(documents) if number else documents, items)
     return documents
