@@ -51,39 +51,45 @@ def judged(documents: DataFrame) -> DataFrame:
     The stop-word limit holds for texts in Latin letters and in a language of the word list. A column
     named lang, if there is one, tells the language; without it the words of a text do.
     """
-    # Each step is a column of its own, so that Spark works it out once for all that use it.
-    text = F.coalesce("text", F.lit(""))
-    counted = (
-        documents.withColumn("_words", F.filter(F.split(text, WORD_BREAK), lambda word: word != ""))
-        .withColumn("_windows", _window_hashes("_words"))
-        .withColumn("_sorted", _sorted_if_repeated("_windows"))
-        .withColumn("_repeats", _repeated_places("_sorted"))
-        .withColumn("_lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
-    )
-    counts = counted.withColumn(
-        "quality",
-        F.struct(
-            F.size("_words").cast("long").alias("n_words"),
-            F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
-            F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
-            F.size("_lines").cast("long").alias("n_lines"),
-            (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-            _covered("_repeats").alias("n_repeat_words"),
-            # One is granted: a dozen words can lack them by chance.
-            (1 + F.size(F.filter("_words", lambda word: F.lower(word).isin(*STOP_WORDS)))).cast("long").alias("n_stop_words"),
-            F.regexp_count(text, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
-        ),
-    ).drop("_words", "_windows", "_sorted", "_repeats", "_lines")
-    lang = F.lower(F.regexp_extract(F.coalesce(F.col("lang").cast("string"), F.lit("")), "^[A-Za-z]*", 0)) if "lang" in documents.columns else F.lit("")
-    return counts.withColumn("quality", _verdict(_listed(text, lang)))
+    others = [f"row.`{name}`" for name in documents.columns if name != "quality"]
+    return _judged(documents).select(*others, "quality")
 
 
 def passing(documents: DataFrame) -> DataFrame:
     """The rows of `documents` that the rules keep, with their columns as they are."""
     # Spark would move a plain filter below the steps and repeat them for each word. It leaves one
     # above row numbers where it is.
-    numbered = judged(documents).withColumn("_row", F.monotonically_increasing_id())
-    return numbered.where("quality.kept and _row >= 0").select(documents.columns)
+    numbered = _judged(documents).withColumn("number", F.monotonically_increasing_id())
+    return numbered.where("quality.kept and number >= 0").select("row.*")
+
+
+def _judged(documents: DataFrame) -> DataFrame:
+    """(row, quality): each row whole, so that its columns can't clash with the steps in between."""
+    lang = F.col("lang").cast("string") if "lang" in documents.columns else F.lit(None).cast("string")
+    rows = documents.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(lang, F.lit("")).alias("lang"))
+    text = F.col("text")
+    # Each step is a column of its own, so that Spark works it out once for all that use it.
+    counted = (
+        rows.withColumn("words", F.filter(F.split(text, WORD_BREAK), lambda word: word != ""))
+        .withColumn("windows", _window_hashes("words"))
+        .withColumn("sorted", _sorted_if_repeated("windows"))
+        .withColumn("repeats", _repeated_places("sorted"))
+        .withColumn("lines", F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")))
+    )
+    counts = F.struct(
+        F.size("words").cast("long").alias("n_words"),
+        F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+        F.regexp_count(text, F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+        F.size("lines").cast("long").alias("n_lines"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
+        _covered("repeats").alias("n_repeat_words"),
+        # One is granted: a dozen words can lack them by chance.
+        (1 + F.size(F.filter("words", lambda word: F.lower(word).isin(*STOP_WORDS)))).cast("long").alias("n_stop_words"),
+        F.regexp_count(text, F.lit("[A-Z]")).cast("long").alias("n_capitals"),
+    )
+    code = F.lower(F.regexp_extract("lang", "^[A-Za-z]*", 0))
+    whole = counted.select("row", "text", "lang", counts.alias("quality"))
+    return whole.select("row", _verdict(_listed(text, code)).alias("quality"))
 
 
 def _listed(text: Column, lang: Column) -> Column:
