@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,8 +53,8 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def surrogate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts with personal data replaced, keyed by the session's ``caseflow.surrogate.key``."""
-    key = spark.conf.get("caseflow.surrogate.key", "not secret")
+    """Texts with personal data replaced, keyed by the session's ``caseflow.surrogate.key``, or by a random key that is forgotten."""
+    key = spark.conf.get("caseflow.surrogate.key", None) or secrets.token_hex(32)
     return surrogates.pseudonymised(_table(spark, folder, "documents").select("doc_id", "text"), key)
 
 
@@ -61,8 +62,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of each text, learned from positive labels outside the held-out quarter."""
     documents, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     learned = _remainder(4) != 2
-    positive = labels.where(learned & (F.col("quality") == 1)).select("doc_id").distinct().withColumn("trusted", F.lit(True))
-    model = quality_classifier.fit(documents.where(learned).join(positive, "doc_id", "left"), F.col("trusted"))
+    model = quality_classifier.fit(documents.where(learned), labels.where(learned & (F.col("quality") == 1)))
     score = F.col("score")
     return quality_classifier.scored(documents, model).select(
         "doc_id", (~learned).alias("held_out"), score, (score >= 0.7).cast("int").alias("predicted")

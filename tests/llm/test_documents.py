@@ -172,6 +172,27 @@ def test_items_that_repeat_a_phrase_are_found():
     assert leaked(["Exercise one. " + item, other, item + " " + item, "a b " * 50], [item, "a b " * 20]) == {(0, 0): 1.0, (1, 0): 1.0, (2, 0): 1.0, (3, 1): 1.0}
 
 
+def test_a_shared_opening_is_no_leak():
+    dice = np.random.default_rng(0)
+    opening = "Please read the following passage with care and then answer the question that comes after it in one word only: "
+    items = [opening + " ".join(f"w{i}" for i in dice.integers(0, 10**6, 30)) for _ in range(300)]
+    family = [f"A baker sells {i} loaves for {i + 3} coins and buys {2 * i} bags of flour, how much is left at night" for i in range(5, 9)]
+    texts = [opening * 40, "So: " + items[7], family[0].replace("5", "99"), items[8][: len(opening) + 20]]
+    found = leaked(texts, items + family)
+    assert {pair for pair in found if pair[0] != 2} == {(1, 7)} and (2, 300) in found
+
+
+def test_items_are_found_block_by_block(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 150)
+    items = [f"number {i} is asked about the {i}th river that runs through the town of Q{i} near the sea" for i in range(12)]
+    texts = [f"x {items[i]} y" if i < 12 else "clean text without any question at all in it" for i in range(14)]
+    documents = spark.createDataFrame([(i, text, "c") for i, text in enumerate(texts)], "doc_id long, text string, item_id string")
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.find_leaks(documents, benchmark).where("changed_values = 0").collect()
+    assert {(row.doc_id, row.item_id) for row in found} >= {(i, i) for i in range(12)}
+    assert [row.doc_id for row in decontamination.without_leaks(documents, benchmark).sort("doc_id").collect()] == [12, 13]
+
+
 def test_surrogates_keep_form_and_identity(spark):
     # Made-up personal data.
     texts = ["Mail anna.b@mail.example.com or ANNA.B@mail.example.com", "+1 (555) 123-4567, +1 555 123-4567", "Mrs Anna Schmidt at 10.0.0.1", "year 2024", None, ""]
@@ -214,6 +235,32 @@ def test_taken_surrogates_are_drawn_again(spark):
         surrogates.reissued(entities, "key")
 
 
+def pseudonymised(spark, texts):
+    rows = surrogates.pseudonymised(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "key").collect()
+    return [row.text for row in sorted(rows)], [row.n_entities for row in sorted(rows)]
+
+
+def test_a_person_keeps_the_family_name(spark):
+    # Made-up names.
+    (text, other, *_), counts = pseudonymised(spark, ["Mrs Anna Schmidt came. Then Mrs Schmidt left with Dr. Schmidt", "Mr Bo Schmidt", None, ""])
+    given, family = re.match(r"Mrs (\w+) (\w+) came", text).groups()
+    assert text == f"Mrs {given} {family} came. Then Mrs {family} left with Dr. {family}" and family != "Schmidt"
+    assert other.endswith(family) and counts == [3, 1, 0, 0]
+
+
+def test_thousands_of_short_names_stay_distinct(spark):
+    names = [f"Mr {chr(65 + i % 26)}{chr(97 + i // 26)}" for i in range(500)]
+    made, _ = pseudonymised(spark, names)
+    assert len({name.lower() for name in made}) == 500 and not set(made) & set(names)
+
+
+def test_plain_numbers_stay(spark):
+    texts = ["1200 1300 1400", "2020-2021-2022", "at 1719830400000 ms", "order 1234567890123456", "100 200 300 400", "4539 1488 0343 6467"]
+    made, counts = pseudonymised(spark, texts)
+    assert made[:5] == texts[:5] and counts == [0, 0, 0, 0, 0, 1]
+    assert made[5] != texts[5] and re.fullmatch(r"(\d{4} ){3}\d{4}", made[5])
+
+
 def test_languages_of_mixed_texts(spark):
     german, english = "der hund und die katze sind nicht hier ", "the dog and the cat are not in here "
     known = spark.createDataFrame([(german * 5, "de"), (english * 5, "en"), (None, "de"), ("x", None)], "text string, lang string")
@@ -223,11 +270,14 @@ def test_languages_of_mixed_texts(spark):
     assert [span.lang for span in sorted(rows)[2].spans] == ["de", "en"]
 
 
-def test_samples_and_the_prior_count_each_copy(spark):
+def test_samples_and_the_prior_count_each_copy(spark, monkeypatch):
     texts = ["the same text again and again"] * 100 + [f"text number {i} of its own, with {i * i} words" for i in range(200)]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    drawn = [row.text for row in quality_classifier.sampled(rows, 90, 0).collect()]
-    assert len(drawn) == 90 and 15 <= drawn.count(texts[0]) <= 45
+    monkeypatch.setattr(quality_classifier, "UNLABELLED", 90)
+    sample = quality_classifier.sampled(rows, rows.where("doc_id < 150"), 0).collect()
+    drawn = [row.text for row in sample if row.unlabelled]
+    assert 60 <= len(drawn) <= 120 and 15 <= drawn.count(texts[0]) <= 45
+    assert sum(row.trusted for row in sample) == 150
     model = quality_classifier.Model(np.linspace(-9, 9, quality_classifier.PAIRS).astype(np.float32), 0.0, 0.5)
     scores = model.score(quality_classifier.features(pa.array(texts)))
     cuts = np.quantile(scores, [0.1, 0.5, 0.9]) + 1e-7
