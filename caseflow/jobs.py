@@ -20,7 +20,7 @@ from caseflow.schema import STATUS_ASSIGNED, STATUS_RESOLVED
 from caseflow.session import configure
 from caseflow.sources import requests as request_log
 from caseflow.sources import snapshot
-from caseflow.sources.storage import Landing, shared_folder, stored
+from caseflow.sources.storage import Landing, leaves_only_outputs, shared_folder, stored
 from caseflow.sources.tables import Tables
 from caseflow.streaming import common as streams
 from caseflow.streaming import requests as request_streams
@@ -128,6 +128,7 @@ def email_domain_check(spark: SparkSession, root: str) -> DataFrame:
     return analytics.email_domain_check(_tables(spark, root).users)
 
 
+@leaves_only_outputs
 def build_incident_analytics(spark: SparkSession, root: str, out_dir: str | None = None, as_of: dt.datetime | None = None) -> DataFrame:
     """Publish the analytics table as the newest version in `out_dir`; earlier versions stay readable."""
     t, folder = _tables(spark, root), out_dir or f"{shared_folder(spark)}/incident_analytics"
@@ -217,6 +218,7 @@ def dimension_listings(spark: SparkSession, root: str) -> DataFrame:
     return views.dimension_listings(t.incident_types, t.locations)
 
 
+@leaves_only_outputs
 def export_case_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Case files as a table, and as one JSON document per line under `case_files_json`."""
     t, out = _tables(spark, root), Landing(spark, "export_case_files", out_dir)
@@ -228,6 +230,7 @@ def export_case_files(spark: SparkSession, root: str, out_dir: str | None = None
 # Request log ---------------------------------------------------------------------------------
 
 
+@leaves_only_outputs
 def parse_api_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "parse_api_requests", out_dir)
     checked = stored(request_log.checked_requests(t.api_requests))
@@ -235,6 +238,7 @@ def parse_api_requests(spark: SparkSession, root: str, out_dir: str | None = Non
     return out.write("requests", request_log.ranked_requests(checked), "route")
 
 
+@leaves_only_outputs
 def quarantine_bad_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "quarantine_bad_requests", out_dir)
     return out.write("quarantine", request_log.quarantine_bad_requests(t.api_requests))
@@ -249,6 +253,7 @@ def audit_request_permissions(spark: SparkSession, root: str) -> DataFrame:
 # Status, assignments, resolutions ------------------------------------------------------------
 
 
+@leaves_only_outputs
 def status_transitions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "status_transitions", out_dir)
     raw = request_log.stored_routes(t.api_requests, ["status"])
@@ -256,6 +261,7 @@ def status_transitions(spark: SparkSession, root: str, out_dir: str | None = Non
     return out.write("status_history_added", status.status_transitions(raw, t.incidents, t.status_history))
 
 
+@leaves_only_outputs
 def incidents_after_status(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "incidents_after_status", out_dir)
     states = out.write("states", status.incidents_after_status(t.api_requests, t.incidents))
@@ -263,6 +269,7 @@ def incidents_after_status(spark: SparkSession, root: str, out_dir: str | None =
     return states
 
 
+@leaves_only_outputs
 def apply_assignments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "apply_assignments", out_dir)
     raw = request_log.stored_routes(t.api_requests, ["assign"])
@@ -280,6 +287,7 @@ def assignment_history(spark: SparkSession, root: str) -> DataFrame:
     return status.assignment_history(t.api_requests, t.incidents, t.users)
 
 
+@leaves_only_outputs
 def apply_resolutions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "apply_resolutions", out_dir)
     raw = request_log.stored_routes(t.api_requests, ["resolve"])
@@ -299,6 +307,7 @@ def resolution_comments(spark: SparkSession, root: str) -> DataFrame:
     return status.resolution_comments(t.api_requests, t.incidents, t.incident_comments)
 
 
+@leaves_only_outputs
 def status_and_assignment_log(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "status_and_assignment_log", out_dir)
     steps = stored(status.status_steps(status.log_commands(t.api_requests, t.incidents, t.users), t.incidents))
@@ -316,6 +325,7 @@ def derive_notifications(spark: SparkSession, root: str) -> DataFrame:
     return notifications.derive_notifications(t.status_history, t.incident_comments, t.incidents, t.users)
 
 
+@leaves_only_outputs
 def batch_notifications(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "batch_notifications", out_dir)
     raw = request_log.stored_routes(t.api_requests, ["status", "assign", "resolve", "comment"])
@@ -337,6 +347,7 @@ def batch_notifications(spark: SparkSession, root: str, out_dir: str | None = No
 # Forum ---------------------------------------------------------------------------------------
 
 
+@leaves_only_outputs
 def apply_reactions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "apply_reactions", out_dir)
     return out.write("reactions", forum.apply_reactions(t.api_requests, t.forum_posts))
@@ -353,6 +364,7 @@ def thread_posts(spark: SparkSession, root: str, viewer_id: int | None = None) -
     return forum.thread_posts(t.forum_posts, t.users, reactions, viewer_id)
 
 
+@leaves_only_outputs
 def create_threads(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "create_threads", out_dir)
     raw = request_log.stored_routes(t.api_requests, ["thread"])
@@ -362,6 +374,7 @@ def create_threads(spark: SparkSession, root: str, out_dir: str | None = None) -
     return added
 
 
+@leaves_only_outputs
 def append_posts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "append_posts", out_dir)
     raw = request_log.stored_routes(t.api_requests, ["post"])
@@ -372,6 +385,7 @@ def append_posts(spark: SparkSession, root: str, out_dir: str | None = None) ->
 # Appends and updates -------------------------------------------------------------------------
 
 
+@leaves_only_outputs
 def append_comments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "append_comments", out_dir)
     raw = request_log.stored_routes(t.api_requests, ["comment"])
@@ -382,6 +396,7 @@ def append_comments(spark: SparkSession, root: str, out_dir: str | None = None)
     return added
 
 
+@leaves_only_outputs
 def append_photos(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "append_photos", out_dir)
     raw = request_log.stored_routes(t.api_requests, ["photo"])
@@ -389,6 +404,7 @@ def append_photos(spark: SparkSession, root: str, out_dir: str | None = None) ->
     return out.write("media_added", updates.append_photos(raw, t.incidents, t.users, t.incident_media))
 
 
+@leaves_only_outputs
 def patch_incidents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "patch_incidents", out_dir)
     raw = request_log.stored_routes(t.api_requests, ["patch_incident"])
@@ -400,6 +416,7 @@ def patch_incidents(spark: SparkSession, root: str, out_dir: str | None = None)
     return patches
 
 
+@leaves_only_outputs
 def patch_users(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "patch_users", out_dir)
     raw = request_log.stored_routes(t.api_requests, ["user_status", "user_role"])
@@ -411,6 +428,7 @@ def patch_users(spark: SparkSession, root: str, out_dir: str | None = None) -> D
     return patches
 
 
+@leaves_only_outputs
 def mark_read(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "mark_read", out_dir)
     raw = request_log.stored_routes(t.api_requests, ["read"])
@@ -420,6 +438,7 @@ def mark_read(spark: SparkSession, root: str, out_dir: str | None = None) -> Dat
     return read
 
 
+@leaves_only_outputs
 def deactivate_assignments(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "deactivate_assignments", out_dir)
     raw = request_log.stored_routes(t.api_requests, ["deactivate"])
@@ -432,6 +451,7 @@ def deactivate_assignments(spark: SparkSession, root: str, out_dir: str | None =
 # Intake and registration ---------------------------------------------------------------------
 
 
+@leaves_only_outputs
 def ingest_incidents(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "ingest_incidents", out_dir)
     checked = stored(intake.intake_checked(t.api_requests, t.incident_types, t.locations, t.users))
@@ -453,11 +473,12 @@ def ingest_incident_media(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@leaves_only_outputs
 def ingest_users(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     t, out = _tables(spark, root), Landing(spark, "ingest_users", out_dir)
     judged = registration.judged_registrations(t.api_requests, t.users)
     out.write("rejects", registration.refused_registrations(judged))
-    added = stored(registration.ingest_users(judged, t.users))
+    added = out.write("registrations", registration.ingest_users(judged, t.users))
     out.write("users_added", registration.user_rows(added, t.users.columns))
     return added
 
@@ -487,6 +508,7 @@ def check_fk(spark: SparkSession, root: str) -> DataFrame:
     return integrity.check_fk_all(_tables(spark, root))
 
 
+@leaves_only_outputs
 def cascade_delete_users(spark: SparkSession, root: str, out_dir: str | None = None, user_ids: list[int] | None = None) -> DataFrame:
     """Rows removed or detached by deleting users, by default the deactivated accounts.
 
@@ -497,7 +519,7 @@ def cascade_delete_users(spark: SparkSession, root: str, out_dir: str | None = N
     changes, affected = integrity.stored_cascade(integrity.cascade_users(t, keys))
     if out.write("blockers", integrity.blockers(t, affected)).isEmpty():
         _write_all(out, integrity.apply_cascade(t, affected))
-    return changes
+    return out.write("changes", changes)
 
 
 def cascade_delete_blocked(spark: SparkSession, root: str) -> DataFrame:
@@ -506,24 +528,27 @@ def cascade_delete_blocked(spark: SparkSession, root: str) -> DataFrame:
     return integrity.cascade_delete_blocked(t, integrity.inactive_users(t))
 
 
+@leaves_only_outputs
 def cascade_delete_incidents(spark: SparkSession, root: str, out_dir: str | None = None, incident_ids: list[int] | None = None) -> DataFrame:
     """Rows removed or detached by deleting incidents, by default the rejected ones."""
     t, out = _tables(spark, root), Landing(spark, "cascade_delete_incidents", out_dir)
     keys = t.incidents.select("incident_id").filter(F.col("incident_id").isin(incident_ids)) if incident_ids is not None else integrity.rejected_incidents(t)
     changes, affected = integrity.stored_cascade(integrity.cascade_incidents(t, keys))
     _write_all(out, integrity.apply_cascade(t, affected))
-    return changes
+    return out.write("changes", changes)
 
 
+@leaves_only_outputs
 def cascade_delete_threads(spark: SparkSession, root: str, out_dir: str | None = None, thread_ids: list[int] | None = None) -> DataFrame:
     """Rows removed by deleting forum threads, by default those about rejected incidents."""
     t, out = _tables(spark, root), Landing(spark, "cascade_delete_threads", out_dir)
     keys = t.forum_threads.select("thread_id").filter(F.col("thread_id").isin(thread_ids)) if thread_ids is not None else integrity.threads_of_rejected_incidents(t)
     changes, affected = integrity.stored_cascade(integrity.cascade_threads(t, keys))
     _write_all(out, integrity.apply_cascade(t, affected))
-    return changes
+    return out.write("changes", changes)
 
 
+@leaves_only_outputs
 def load_valid_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write `loaded/`, a snapshot without the rows that declared rules refuse, and these under `refused/`."""
     t, out = _tables(spark, root), Landing(spark, "load_valid_snapshot", out_dir)
@@ -534,6 +559,7 @@ def load_valid_snapshot(spark: SparkSession, root: str, out_dir: str | None = No
     return refused
 
 
+@leaves_only_outputs
 def merge_duplicate_users(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the tables with each person under one account, and return what was merged."""
     t, out = _tables(spark, root), Landing(spark, "merge_duplicate_users", out_dir)
@@ -543,6 +569,7 @@ def merge_duplicate_users(spark: SparkSession, root: str, out_dir: str | None =
     return out.write("merged", accounts.merged_users(t, merged))
 
 
+@leaves_only_outputs
 def repair_status_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Write the completed history and return the changes that were missing."""
     t, out = _tables(spark, root), Landing(spark, "repair_status_history", out_dir)
@@ -559,6 +586,7 @@ def describe_tables(spark: SparkSession, root: str) -> DataFrame:
     return snapshot.describe_tables(spark, root)
 
 
+@leaves_only_outputs
 def reload_snapshot(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     configure(spark)
     return snapshot.reload_snapshot(spark, root, out_dir or f"{shared_folder(spark)}/reloaded")
@@ -582,7 +610,7 @@ def stream_status_transitions(spark: SparkSession, root: str, run_dir: str | Non
     run = streams.run_folder(spark, "status_transitions", run_dir)
     source = streams.stream_table(spark, root, "api_requests", files_per_batch)
     streams.run_to_end(
-        state_streams.status_stream(source, t.incidents), state_streams.status_sink(f"{run}/out"), f"{run}/checkpoint"
+        state_streams.status_stream(source, t.incidents), state_streams.status_sink(f"{run}/out", t.incidents), f"{run}/checkpoint"
     )
     return spark.read.parquet(f"{run}/out/transitions").drop(streams.BATCH)
 
@@ -594,7 +622,7 @@ def stream_reactions(spark: SparkSession, root: str, run_dir: str | None = None,
     streams.run_to_end(
         state_streams.reaction_stream(source, t.forum_posts), state_streams.reaction_sink(f"{run}/out"), f"{run}/checkpoint"
     )
-    return state_streams.final_reactions(spark.read.parquet(f"{run}/out/states"))
+    return state_streams.final_reactions(spark.read.parquet(f"{run}/out/runs"))
 
 
 def stream_assignments(spark: SparkSession, root: str, run_dir: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -642,6 +670,7 @@ def stream_intake(spark: SparkSession, root: str, run_dir: str | None = None, fi
     return spark.read.parquet(f"{run}/out/incidents").drop(streams.BATCH)
 
 
+@leaves_only_outputs
 def apply_request_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Apply the whole request log to the snapshot and publish the new snapshot."""
     return batch.apply_request_batch(spark, _tables(spark, root), out_dir or f"{shared_folder(spark)}/nightly")

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
 from caseflow.session import checkpoint_dir
 
+_temporary: ContextVar[str | None] = ContextVar("temporary_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names, which all executors share.
@@ -22,12 +28,41 @@ def shared_folder(spark: SparkSession) -> str:
     return checkpoint_dir(spark)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Tables stored inside this block are removed at its end, also if it fails.
+
+    They lie in a new folder of their own, and only that is removed. Write what must outlive them.
+    """
+    folder = f"{shared_folder(spark)}/temporary-{uuid.uuid4()}"
+    outer = _temporary.set(folder)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def leaves_only_outputs(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For a job (spark, ...) whose result is a written table: its intermediate tables go when it ends."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **options) -> DataFrame:
+        with temporary_tables(spark):
+            return job(spark, *args, **options)
+
+    return run
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write `df` as a Parquet table to the shared folder and return the stored rows.
 
-    The tables stay there, as later results may read them; clear the folder when no job runs.
+    Outside of `temporary_tables` the tables stay there, as later results may read them; clear the
+    folder when no job runs.
     """
-    spark, path = df.sparkSession, f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4()}"
+    spark = df.sparkSession
+    path = f"{_temporary.get() or shared_folder(spark)}/table-{uuid.uuid4()}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

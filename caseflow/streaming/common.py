@@ -12,7 +12,6 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caseflow.schema import SCHEMAS
@@ -38,24 +37,6 @@ def write_batch(df: DataFrame, out_dir: str, output: str, batch_id: int) -> None
     df.write.mode("overwrite").parquet(batch_path(out_dir, output, batch_id))
 
 
-def read_output(spark: SparkSession, out_dir: str, output: str, schema) -> DataFrame:
-    """All rows written to one output of a sink folder (an empty frame when nothing was written)."""
-    path = f"{out_dir.rstrip('/')}/{output}"
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path)
-
-
-def earlier_batches(df: DataFrame, batch_id: int) -> DataFrame:
-    """Rows of a sink output written by batches before ``batch_id``."""
-    if BATCH not in df.columns:
-        return df
-    return df.filter(F.col(BATCH) < batch_id).drop(BATCH)
-
-
 def run_folder(spark: SparkSession, job: str, run_dir: str | None = None) -> str:
     """The folder that holds a streaming job's output and checkpoint.
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.operators.numbering import append_ids, number_rows
-from caseflow.plans.intake import intake_checked, intake_media
+from caseflow.operators.numbering import number_rows
+from caseflow.plans.commands import rejected
+from caseflow.plans.intake import incident_rows, intake_checked, intake_media, numbered_incidents
 from caseflow.plans.notifications import staff_comment_notifications, status_update_notifications
 from caseflow.sources.requests import ARRIVAL, UNKNOWN_ROUTE, classify, requests_of
-from caseflow.streaming.common import earlier_batches, read_output, write_batch
+from caseflow.sources.storage import stored, temporary_tables
+from caseflow.streaming.common import batch_path, write_batch
 
 PARSED_COLUMNS = ("request_id", "received_at", "route", "path_id", "path_id2", "actor_id", "body_ok")
 
@@ -69,33 +71,29 @@ def intake_stream(requests: DataFrame, incident_types: DataFrame, locations: Dat
 
 
 def intake_sink(out_dir: str, incidents: DataFrame, media: DataFrame):
-    """Number accepted requests after every id stored or written by earlier batches.
+    """Number accepted requests after every id stored or given by earlier batches.
 
-    The start of a batch's ids depends only on stored ids and on batches before it, so a
-    re-run of a batch after a restart writes the same ids again (no renumbering, no gaps).
+    Each batch leaves a record of the last ids given so far, so the next one reads a single row and
+    no earlier output. A re-run of a batch after a restart starts from the same record and writes
+    the same ids again (no renumbering, no gaps).
     """
     spark = incidents.sparkSession
+    last = (F.max("incident_id").alias("incident_id"), F.max("media_id").alias("media_id"))
+    known = [(incidents.agg(F.max("incident_id")).first()[0], media.agg(F.max("media_id")).first()[0])]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        written = earlier_batches(read_output(spark, out_dir, "incidents", "incident_id long"), batch_id)
-        written_media = earlier_batches(read_output(spark, out_dir, "media", "media_id long"), batch_id)
-        base = incidents.select("incident_id").unionByName(written.select("incident_id"))
-        media_base = media.select("media_id").unionByName(written_media.select("media_id"))
-        good = batch.filter(F.col("reason").isNull()).drop("reason")
-        numbered = append_ids(good, base, "incident_id", list(ARRIVAL), "incident_id")
-        new = numbered.select(
-            "request_id", "incident_id", "reported_by", "type_id", "location_id", "is_public", "severity_id",
-            F.lit(1).cast("long").alias("current_status_id"), "description",
-            F.col("received_at").alias("reported_time"), F.col("received_at").alias("last_updated_time"),
-        )
-        write_batch(new, out_dir, "incidents", batch_id)
-        write_batch(intake_media(numbered, media_base), out_dir, "media", batch_id)
-        write_batch(
-            batch.filter(F.col("reason").isNotNull()).select("request_id", "received_at", "reason"),
-            out_dir, "rejects", batch_id,
-        )
-        batch.unpersist()
+        with temporary_tables(spark):
+            checked = stored(batch)
+            given = spark.createDataFrame(known, "incident_id long, media_id long")
+            if batch_id:
+                given = given.unionByName(spark.read.parquet(batch_path(out_dir, "last_ids", batch_id - 1)))
+            numbered = stored(numbered_incidents(checked, given))
+            files = stored(intake_media(numbered, given))
+            write_batch(incident_rows(numbered), out_dir, "incidents", batch_id)
+            write_batch(files, out_dir, "media", batch_id)
+            write_batch(rejected(checked), out_dir, "rejects", batch_id)
+            new = numbered.select("incident_id").unionByName(files.select("media_id"), allowMissingColumns=True)
+            write_batch(given.unionByName(new).agg(*last), out_dir, "last_ids", batch_id)
 
     return handle
 

@@ -1,148 +1,154 @@
 """Keyed-state streaming jobs: status transitions per incident, reaction toggles per (post, user),
 current assignee per incident.
 
-State per key holds the last applied arrival key (received_at, request_id). Within a micro-batch
-a key's commands are applied in arrival order; a command not newer than the state is late: it
-goes to a side output and changes nothing. Group sizes are bounded by the micro-batch size
-(``maxFilesPerTrigger``), not by the history of the key, because only the state is carried over.
+The state of a key is its newest command, by (received_at, request_id). For each micro-batch the
+stream gives the commands and, for each of their keys, what was newest before (`with_earlier`). A
+command not newer than that is late: it goes to a side output and changes nothing. The others are
+applied set-wise, as in the batch jobs. So the commands of a hot key stay spread over tasks; its
+state sees one row for each slice of them.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from caseflow.plans.commands import accepted, react_commands, status_commands, assign_commands
-from caseflow.streaming.common import write_batch
+from caseflow.operators.sequence import trailing_run
+from caseflow.plans.commands import ARRIVAL, accepted, assign_commands, react_commands, status_commands
+from caseflow.plans.status import status_steps
+from caseflow.sources.storage import stored, temporary_tables
+from caseflow.streaming.common import BATCH, write_batch
 
 # The state functions run in Python workers; ship them by value so executors need no installed
 # copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-STATUS_OUT = (
-    "kind string, request_id long, incident_id long, old_status_id long, new_status_id long, "
-    "changed_by long, change_time timestamp"
-)
-STATUS_STATE = "last_time timestamp, last_request long, status long, has_status boolean"
-
-
-def _newer(t: pd.Timestamp, r: int, last_t, last_r) -> bool:
-    if last_t is None:
-        return True
-    return (t, r) > (last_t, last_r)
-
-
-def _status_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Apply one incident's commands of a micro-batch in arrival order."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "request_id"])
-    if state.exists:
-        last_t, last_r, status, _ = state.get
-    else:
-        last_t, last_r, status = None, None, None
-        first = rows.iloc[0]["stored_status"]
-        status = None if pd.isna(first) else int(first)
-    out = []
-    for row in rows.itertuples(index=False):
-        t, r = row.received_at, int(row.request_id)
-        new = None if pd.isna(row.new_status_id) else int(row.new_status_id)
-        changed_by = None if pd.isna(row.changed_by) else int(row.changed_by)
-        if not _newer(t, r, last_t, last_r):
-            out.append(("late", r, key[0], status, new, changed_by, t))
-            continue
-        if new != status:
-            out.append(("transition", r, key[0], status, new, changed_by, t))
-        status, last_t, last_r = new, t, r
-    state.update((last_t, last_r, status, status is not None))
-    yield pd.DataFrame(
-        out, columns=["kind", "request_id", "incident_id", "old_status_id", "new_status_id", "changed_by", "change_time"]
-    ).astype({"request_id": "Int64", "incident_id": "Int64", "old_status_id": "Int64", "new_status_id": "Int64", "changed_by": "Int64"})
+NEWEST = "at long, request_id long, value long"  # at: received_at in microseconds
 
 
-def status_stream(requests: DataFrame, incidents: DataFrame) -> DataFrame:
-    """Transitions and late commands from a stream of raw requests (kind 'transition' / 'late')."""
-    cmds = accepted(status_commands(requests, incidents)).join(
-        incidents.select("incident_id", F.col("current_status_id").alias("stored_status")), "incident_id", "left"
-    )
-    return (
-        cmds.select("incident_id", "request_id", "received_at", "new_status_id", "changed_by", "stored_status")
-        .groupBy("incident_id")
-        .applyInPandasWithState(_status_step, STATUS_OUT, STATUS_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
+def _newest_of_slices(keys: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def newest(slices: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in slices:
+            yield rows.sort_values(["at", "request_id"]).drop_duplicates(keys, keep="last")
 
+    return newest
 
-def status_sink(out_dir: str):
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        cols = ["request_id", "incident_id", "old_status_id", "new_status_id", "changed_by", "change_time"]
-        write_batch(batch.filter(F.col("kind") == "transition").select(*cols), out_dir, "transitions", batch_id)
-        write_batch(batch.filter(F.col("kind") == "late").select(*cols), out_dir, "late", batch_id)
 
-    return handle
+def _renew(key: tuple, slices: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Keep the newest command of a key, and give the one kept before (NULLs if there was none)."""
+    before = tuple(state.get) if state.exists else None
+    newest = before
+    for rows in slices:
+        last = tuple(map(int, rows.sort_values(["at", "request_id"])[["at", "request_id", "value"]].iloc[-1]))
+        newest = last if newest is None else max(newest, last)
+    state.update(newest)
+    names = ["earlier_at", "earlier_request", "earlier_value"]
+    yield pd.DataFrame([[*key, *(before or (None,) * 3)]], columns=[*(f"key{i}" for i in range(len(key))), *names]).astype("Int64")
+
 
+def with_earlier(commands: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
+    """A stream of commands, plus a row for each key and micro-batch with the newest command before it.
 
-REACTION_OUT = "kind string, post_id long, user_id long, reaction_type string, decided_at timestamp, request_id long"
-REACTION_STATE = "last_time timestamp, last_request long, reaction string, decided_at timestamp"
-
-
-def _reaction_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Toggle one (post, user) pair's reaction through a micro-batch of events."""
-    rows = pd.concat(list(batches), ignore_index=True).sort_values(["received_at", "request_id"])
-    last_t, last_r, reaction, decided = state.get if state.exists else (None, None, None, None)
-    out = []
-    for row in rows.itertuples(index=False):
-        t, r = row.received_at, int(row.request_id)
-        if not _newer(t, r, last_t, last_r):
-            out.append(("late", key[0], key[1], row.reaction_type, t, r))
-            continue
-        if reaction == row.reaction_type:
-            reaction, decided = None, None
-        else:
-            reaction, decided = row.reaction_type, t
-        last_t, last_r = t, r
-    state.update((last_t, last_r, reaction, decided))
-    out.append(("state", key[0], key[1], reaction, decided, last_r))
-    yield pd.DataFrame(out, columns=["kind", "post_id", "user_id", "reaction_type", "decided_at", "request_id"]).astype(
-        {"post_id": "Int64", "user_id": "Int64", "request_id": "Int64"}
+    Such a row has is_command false, the keys, and earlier_at, earlier_request and earlier_value,
+    which are NULL for a new key. Keys and `value` are long and never NULL.
+    """
+    key_schema = ", ".join(f"{key} long" for key in keys)
+    slim = commands.select(*keys, F.unix_micros("received_at").alias("at"), "request_id", value.cast("long").alias("value"))
+    out = ", ".join(f"key{i} long" for i in range(len(keys)))
+    earlier = (
+        slim.mapInPandas(_newest_of_slices(list(keys)), f"{key_schema}, {NEWEST}")
+        .groupBy(*keys)
+        .applyInPandasWithState(
+            _renew, f"{out}, earlier_at long, earlier_request long, earlier_value long", NEWEST, "append", GroupStateTimeout.NoTimeout
+        )
+        .withColumnsRenamed({f"key{i}": key for i, key in enumerate(keys)})
     )
+    return commands.withColumn("is_command", F.lit(True)).unionByName(earlier.withColumn("is_command", F.lit(False)), allowMissingColumns=True)
+
+
+def _split(batch: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The new commands of a micro-batch, its late ones, and what was newest before for each key."""
+    extra = ["earlier_at", "earlier_request", "earlier_value"]
+    earlier = batch.where("not is_command").select(*keys, *extra)
+    commands = batch.where("is_command").drop("is_command", *extra).join(earlier, list(keys), "left")
+    late = F.coalesce(F.struct(F.unix_micros("received_at"), "request_id") <= F.struct("earlier_at", "earlier_request"), F.lit(False))
+    late &= F.col("earlier_at").isNotNull()
+    return commands.where(~late).drop(*extra), commands.where(late), earlier
+
+
+def status_stream(requests: DataFrame, incidents: DataFrame) -> DataFrame:
+    """Status commands from a stream of raw requests, with the status last set before them."""
+    commands = accepted(status_commands(requests, incidents)).select("incident_id", *ARRIVAL, "new_status_id", "changed_by")
+    return with_earlier(commands, ["incident_id"], F.col("new_status_id"))
+
+
+def status_sink(out_dir: str, incidents: DataFrame):
+    """Write the real changes of each micro-batch, and its late commands.
+
+    An incident without earlier commands starts from its status in `incidents`.
+    """
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            fresh, late, earlier = _split(stored(batch), ["incident_id"])
+            status = F.when(F.col("earlier_at").isNull(), F.col("current_status_id")).otherwise(F.col("earlier_value"))
+            before = earlier.join(incidents, "incident_id").select("incident_id", status.alias("current_status_id"))
+            columns = ["request_id", "incident_id", "old_status_id", "new_status_id", "changed_by", F.col("received_at").alias("change_time")]
+            write_batch(status_steps(fresh, before).where("changed").select(columns), out_dir, "transitions", batch_id)
+            write_batch(late.withColumnRenamed("earlier_value", "old_status_id").select(columns), out_dir, "late", batch_id)
+
+    return handle
 
 
 def reaction_stream(requests: DataFrame, posts: DataFrame) -> DataFrame:
-    """Per batch: current state of every touched pair (kind 'state') and late events ('late')."""
-    events = accepted(react_commands(requests, posts))
-    return (
-        events.select("post_id", "user_id", "reaction_type", "received_at", "request_id")
-        .groupBy("post_id", "user_id")
-        .applyInPandasWithState(_reaction_step, REACTION_OUT, REACTION_STATE, "append", GroupStateTimeout.NoTimeout)
-    )
+    """Reaction toggles from a stream of raw requests, with the newest one before them."""
+    events = accepted(react_commands(requests, posts)).select("post_id", "user_id", "reaction_type", *ARRIVAL)
+    return with_earlier(events, ["post_id", "user_id"], F.lit(0))
 
 
 def reaction_sink(out_dir: str):
+    """Write how the toggles of each touched pair end in each micro-batch, and the late ones.
+
+    `run_length` counts the equal toggles at the end; `only_run` says that there were no others.
+    """
+    pair = ["post_id", "user_id"]
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(
-            batch.filter(F.col("kind") == "state").select("post_id", "user_id", "reaction_type", "decided_at"),
-            out_dir, "states", batch_id,
-        )
-        write_batch(
-            batch.filter(F.col("kind") == "late").select("post_id", "user_id", "reaction_type", "decided_at", "request_id"),
-            out_dir, "late", batch_id,
-        )
+        with temporary_tables(batch.sparkSession):
+            fresh, late, _ = _split(stored(batch), pair)
+            fresh = stored(fresh)
+            ends = trailing_run(fresh, pair, ARRIVAL, "reaction_type", carry=["received_at"])
+            runs = ends.join(fresh.groupBy(pair).agg(F.count("*").alias("n")), pair).select(
+                *pair, "reaction_type", F.col("received_at").alias("decided_at"), "run_length", (F.col("run_length") == F.col("n")).alias("only_run")
+            )
+            write_batch(runs, out_dir, "runs", batch_id)
+            write_batch(late.select(*pair, "reaction_type", F.col("received_at").alias("decided_at"), "request_id"), out_dir, "late", batch_id)
 
     return handle
 
 
-def final_reactions(states: DataFrame) -> DataFrame:
-    """The reaction table from per-batch pair states: newest batch per pair, removed pairs absent."""
-    latest = states.groupBy("post_id", "user_id").agg(
-        F.max_by(F.struct("reaction_type", "decided_at"), F.col("batch_id")).alias("s")
-    )
-    return latest.filter(F.col("s.reaction_type").isNotNull()).select(
-        "post_id", "user_id", "s.reaction_type", "s.decided_at"
-    )
+def final_reactions(runs: DataFrame) -> DataFrame:
+    """The reaction table from how each pair's toggles ended in each micro-batch.
+
+    A run of equal toggles may span batches. It leaves its reaction if its length is odd. A pair has
+    one row for each batch that touched it.
+    """
+    row = F.struct(BATCH, "reaction_type", "decided_at", "run_length", "only_run")
+
+    def joined(done: Column, run: Column) -> Column:
+        goes_on = run["only_run"] & (done["reaction_type"] == run["reaction_type"])
+        length = run["run_length"] + F.when(goes_on, done["run_length"]).otherwise(0)
+        return F.struct(run["reaction_type"].alias("reaction_type"), run["decided_at"].alias("decided_at"), length.alias("run_length"))
+
+    start = F.struct(F.lit("").alias("reaction_type"), F.lit(None).cast("timestamp").alias("decided_at"), F.lit(0).cast("long").alias("run_length"))
+    ends = runs.groupBy("post_id", "user_id").agg(F.aggregate(F.array_sort(F.collect_list(row)), start, joined).alias("end"))
+    return ends.where("end.run_length % 2 = 1").select("post_id", "user_id", "end.reaction_type", "end.decided_at")
 
 
 def assignment_stream(requests: DataFrame, incidents: DataFrame, users: DataFrame) -> DataFrame:
