@@ -89,7 +89,8 @@ def intake_sink(out_dir: str, incidents: DataFrame, media: DataFrame):
                 given = given.unionByName(spark.read.parquet(batch_path(out_dir, "last_ids", batch_id - 1)))
             numbered = stored(numbered_incidents(checked, given))
             files = stored(intake_media(numbered, given))
-            write_batch(incident_rows(numbered), out_dir, "incidents", batch_id)
+            rows = incident_rows(numbered)
+            write_batch(rows.select("request_id", *(c for c in rows.columns if c != "request_id")), out_dir, "incidents", batch_id)
             write_batch(files, out_dir, "media", batch_id)
             write_batch(rejected(checked), out_dir, "rejects", batch_id)
             new = numbered.select("incident_id").unionByName(files.select("media_id"), allowMissingColumns=True)
