@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from caseflow.operators.components import connected
-from caseflow.sources.storage import stored
+from caseflow.sources.storage import stored, temporary_tables
 from caseflow.llm.words import mix, shingle_sets
 
 GROUPS = 256  # coordinates of a count vector; each counts up to 65,535
@@ -30,6 +30,8 @@ STARS = 3  # members of each block that are compared with all others before the
 TILE = 2048  # sets of a block that one task holds on either side of the search
 LEAF, FAN = 16, 8
 SMALL = 32  # sets below this size share one class
+WORDS, WORD_BITS = 1 << 18, 63  # size of the bitmap of wanted documents
+PARTS = 8  # steps at most in which pairs are verified
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -221,12 +223,41 @@ def _children(pairs: np.ndarray, levels: list, other_levels: list, depth: int) -
     return grid[(grid[:, 0] < own_count) & (grid[:, 1] < other_count)]
 
 
-def _verified(pairs: DataFrame, documents: DataFrame, points: DataFrame) -> DataFrame:
-    """The links among stored `pairs` of sets. Only the texts of these sets are fetched."""
-    sets = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    chosen = points.select("set", "doc_id").join(sets, "set").select("doc_id")
-    texts = documents.select("doc_id", "text").join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return stored(similar(pairs, stored(shingles_of(texts)))).distinct()
+def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, text) of the `documents` whose doc_id is in the stored table `wanted`.
+
+    A bitmap of bounded size passes these and few others, so that not all texts are shuffled.
+    """
+    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(WORDS * WORD_BITS))
+    bit = F.pmod(place, F.lit(WORD_BITS)).cast("int")
+    words = wanted.select(F.floor(place / WORD_BITS).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("own"))
+    bitmap = words.groupBy("word").agg(F.bit_or("own").alias("bits"))
+    marked = (F.floor(place / WORD_BITS) == F.col("word")) & (F.getbit("bits", bit) == 1)
+    passed = documents.select("doc_id", "text").join(F.broadcast(bitmap), marked, "left_semi")
+    return passed.join(wanted, "doc_id", "left_semi")
+
+
+def _joined(pairs: DataFrame, documents: DataFrame, points: DataFrame, links: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Links that hold the components of `links` and of all links among the stored `pairs` together, and their labels.
+
+    Only the texts of these sets are fetched. A pair takes the shingles of a set through a shuffle,
+    so where there are many pairs for each set, they are verified in parts. Each part leaves out the
+    pairs that those before it have joined.
+    """
+    sets = stored(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct())
+    chosen = stored(points.select("set", "doc_id").join(sets, "set").select("doc_id"))
+    shingles = stored(shingles_of(texts_of(documents, chosen).dropDuplicates(["doc_id", "text"])))
+    parts = min(PARTS, pairs.count() // max(1, sets.count()) + 1)
+    labels = None
+    for part in range(parts):
+        rest = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(parts)) == part)
+        if labels is not None:
+            own, other = labels.toDF("a", "own"), labels.toDF("b", "other")
+            rest = stored(rest.join(own, "a", "left").join(other, "b", "left").where("own is null or other is null or own <> other").select("a", "b"))
+        found = stored(similar(rest, shingles).distinct())
+        links = found if links is None else links.union(found)
+        labels = connected(links)
+    return links, labels
 
 
 def _searched(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -268,28 +299,28 @@ def _components(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     `first` is the smallest (doc_id, set) among the sets that links lead to, of those with a doc_id.
     """
-    summary = stored(summaries(documents))
-    members = shared_blocks(section_keys(documents))
-    points = summary.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts"))
-    points = stored(points)
-
-    order = Window.partitionBy("block").orderBy(F.xxhash64("set"), "set")
-    placed = stored(members.withColumn("place", F.row_number().over(order)))
-    centres = placed.where(F.col("place") <= STARS).select("block", F.col("set").alias("centre"), F.col("place").alias("centre_place"))
-    stars = placed.join(centres, "block").where("place > centre_place").select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b"))
-    links = _verified(stored(bounded(stars.distinct(), points)), documents, points)
-    labels = connected(links)
-
-    rest = placed.where(F.col("place") > STARS).join(labels.withColumnRenamed("node", "set"), "set", "left")
-    searched = stored(_searched(rest.withColumn("label", F.coalesce("label", "set")), points))
-    if not searched.isEmpty():
-        labels = connected(links.union(_verified(searched, documents, points)))
-
-    own = points.select("set", "doc_id", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "set")).alias("own"))
-    grouped = own.join(labels.withColumnRenamed("node", "set"), "set")
-    smallest = grouped.groupBy("label").agg(F.min("own").alias("smallest"))
-    linked = grouped.join(smallest, "label").select("set", "smallest")
-    return summary, stored(own.join(linked, "set", "left").select("set", "doc_id", F.coalesce("smallest", "own").alias("first")))
+    with temporary_tables(documents.sparkSession) as keep:
+        summary = keep(summaries(documents))
+        members = shared_blocks(section_keys(documents))
+        points = summary.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts"))
+        points = stored(points)
+
+        order = Window.partitionBy("block").orderBy(F.xxhash64("set"), "set")
+        placed = stored(members.withColumn("place", F.row_number().over(order)))
+        centres = placed.where(F.col("place") <= STARS).select("block", F.col("set").alias("centre"), F.col("place").alias("centre_place"))
+        stars = placed.join(centres, "block").where("place > centre_place").select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b"))
+        links, labels = _joined(stored(bounded(stars.distinct(), points)), documents, points)
+
+        rest = placed.where(F.col("place") > STARS).join(labels.withColumnRenamed("node", "set"), "set", "left")
+        searched = stored(_searched(rest.withColumn("label", F.coalesce("label", "set")), points))
+        if not searched.isEmpty():
+            _, labels = _joined(searched, documents, points, links)
+
+        own = points.select("set", "doc_id", F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "set")).alias("own"))
+        grouped = own.join(labels.withColumnRenamed("node", "set"), "set")
+        smallest = grouped.groupBy("label").agg(F.min("own").alias("smallest"))
+        linked = grouped.join(smallest, "label").select("set", "smallest")
+        return summary, keep(own.join(linked, "set", "left").select("set", "doc_id", F.coalesce("smallest", "own").alias("first")))
 
 
 def linked_documents(documents: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from caseflow.llm import byte_pair, decontamination, language, line_dedup, quality_classifier, quality_rules, sharding, shingle_join, surrogates
+from caseflow.sources.storage import shared_folder
 
 WORD, BLANKS = re.compile(r"[^\x20\x09-\x0D]+"), " \t\n\x0b\f\r"
 SMALL = {i: i + 32 for i in range(65, 91)}
@@ -113,6 +114,20 @@ def test_links_match_all_pairs(spark, none):
     assert shingle_join.linked_documents(none).count() == 0
 
 
+def test_grouping_near_copies_leaves_only_its_result(spark, documents):
+    """Neither intermediate tables nor shuffle files stay on disk."""
+    folder = shared_folder(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    found = shingle_join.linked_documents(documents)
+    assert len(set(os.listdir(folder)) - before) == 2
+    assert found.count() == len(TEXTS)
+
+
+def test_wanted_texts(spark, documents):
+    wanted = spark.createDataFrame([(3,), (5,), (99,)], "doc_id long")
+    assert {tuple(row) for row in shingle_join.texts_of(documents, wanted).collect()} == {(3, TEXTS[3]), (5, TEXTS[5])}
+
+
 def test_unlike_texts_under_one_id_all_stay(spark):
     other, third = SENTENCE.replace("e", "o"), SENTENCE.replace("e", "u")
     rows = [(1, SENTENCE), (2, SENTENCE.upper()), (2, other), (2, third), (2, third), (3, other), (4, ""), (4, None), (4, third + " more"), (None, "x")]
