@@ -153,6 +153,17 @@ def test_repeat_reports_match_all_pairs(spark):
     assert {row[0]: tuple(row[1:]) for row in found.collect()} == {i: (e, size[e], reporters[e]) for i, e in event.items()}
 
 
+def test_rooms_of_a_building_are_one_point(spark):
+    """300 rooms at two points in reach of each other, and one place far away."""
+    rooms = [(i, "room", 40.0 + i % 2 * 0.001, -3.0, None, None) for i in range(1, 301)] + [(301, "far", 41.0, -3.0, None, None)]
+    places = spark.createDataFrame(rooms, "location_id long, location_name string, latitude double, longitude double, building string, category string")
+    near = cases.near_points(places, 200.0)
+    assert near.count() == 2 * 300 + 1
+    rows = [(i, 1, 1, i, True, 1, 1, "d", T0 + HOUR * (i % 7) / 7, None) for i in range(1, 302)]
+    found = cases.group_repeat_reports(table(spark, "incidents", rows), places)
+    assert Counter((r.event_id, r.reports) for r in found.collect()) == {(1, 300): 300, (301, 1): 1}
+
+
 def test_accounts_of_one_person_merge_once(spark, data_dir, tmp_path):
     """A chain of e-mail, phone and e-mail; then the written tables hold nobody twice."""
     user = lambda i, phone, email: (i, "n", phone, email, "x", "User", T0, True)
