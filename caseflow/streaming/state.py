@@ -5,7 +5,8 @@ The state of a key is its newest command, by (received_at, request_id). For each
 stream gives the commands and, for each of their keys, what was newest before (`with_earlier`). A
 command not newer than that is late: it goes to a side output and changes nothing. The others are
 applied set-wise, as in the batch jobs. So the commands of a hot key stay spread over tasks; its
-state sees one row for each slice of them.
+state sees one row for each slice of them. Keys are kept together in BLOCKS groups: a call of the
+state function costs more than its work, and a micro-batch may touch millions of keys.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -30,26 +32,35 @@ from caseflow.streaming.common import BATCH, write_batch
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 NEWEST = "at long, request_id long, value long"  # at: received_at in microseconds
+BLOCKS = 4096  # groups into which keys are dealt by their hash
+
+
+def _newest(rows: pd.DataFrame, keys: list[str]) -> pd.DataFrame:
+    return rows.sort_values(["at", "request_id"]).drop_duplicates(keys, keep="last")
 
 
 def _newest_of_slices(keys: list[str]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    def newest(slices: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in slices:
-            yield rows.sort_values(["at", "request_id"]).drop_duplicates(keys, keep="last")
+    return lambda slices: (_newest(rows, keys) for rows in slices)
+
 
-    return newest
+def _renew(keys: list[str]) -> Callable[[tuple, Iterator[pd.DataFrame], GroupState], Iterator[pd.DataFrame]]:
+    """Keep the newest command of each key of a block, and give the ones kept before (NULLs if there was none).
 
+    The state is a table of whole numbers as bytes, with a row for each key.
+    """
+    columns = [*keys, "at", "request_id", "value"]
+    names = [*(f"key{i}" for i in range(len(keys))), "earlier_at", "earlier_request", "earlier_value"]
+
+    def renew(_: tuple, slices: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        kept = np.frombuffer(state.get[0], np.int64) if state.exists else np.zeros(0, np.int64)
+        before = pd.DataFrame(kept.reshape(-1, len(columns)), columns=columns)
+        fresh = before.iloc[:0]
+        for rows in slices:
+            fresh = _newest(pd.concat([fresh, rows[columns]]), keys)
+        state.update((_newest(pd.concat([before, fresh]), keys).to_numpy(np.int64).tobytes(),))
+        yield fresh[keys].astype("Int64").merge(before.astype("Int64"), "left", keys).set_axis(names, axis=1)
 
-def _renew(key: tuple, slices: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the newest command of a key, and give the one kept before (NULLs if there was none)."""
-    before = tuple(state.get) if state.exists else None
-    newest = before
-    for rows in slices:
-        last = tuple(map(int, rows.sort_values(["at", "request_id"])[["at", "request_id", "value"]].iloc[-1]))
-        newest = last if newest is None else max(newest, last)
-    state.update(newest)
-    names = ["earlier_at", "earlier_request", "earlier_value"]
-    yield pd.DataFrame([[*key, *(before or (None,) * 3)]], columns=[*(f"key{i}" for i in range(len(key))), *names]).astype("Int64")
+    return renew
 
 
 def with_earlier(commands: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
@@ -63,9 +74,10 @@ def with_earlier(commands: DataFrame, keys: Sequence[str], value: Column) -> Dat
     out = ", ".join(f"key{i} long" for i in range(len(keys)))
     earlier = (
         slim.mapInPandas(_newest_of_slices(list(keys)), f"{key_schema}, {NEWEST}")
-        .groupBy(*keys)
+        .withColumn("block", F.pmod(F.xxhash64(*keys), F.lit(BLOCKS)))
+        .groupBy("block")
         .applyInPandasWithState(
-            _renew, f"{out}, earlier_at long, earlier_request long, earlier_value long", NEWEST, "append", GroupStateTimeout.NoTimeout
+            _renew(list(keys)), f"{out}, earlier_at long, earlier_request long, earlier_value long", "newest binary", "append", GroupStateTimeout.NoTimeout
         )
         .withColumnsRenamed({f"key{i}": key for i, key in enumerate(keys)})
     )

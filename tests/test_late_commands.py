@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from caseflow import jobs
 from caseflow.schema import SCHEMAS
 from caseflow.sources.storage import shared_folder
+from caseflow.streaming.common import run_to_end
+from caseflow.streaming.state import BLOCKS, with_earlier
 
 T0 = dt.datetime(2026, 7, 1)
 
@@ -56,3 +58,23 @@ def test_toggles_over_several_batches(spark, land, tmp_path):
     assert toggled((1, 7, "like"), (2, 7, "dislike"), (3, 7, "like"), (4, 8, "like")) == [(7, "like", 3), (8, "like", 4)]
     assert toggled((5, 7, "like"), (6, 8, "dislike")) == [(8, "dislike", 6)]
     assert toggled((7, 7, "like"), (0, 8, "dislike")) == [(7, "like", 7), (8, "dislike", 6)]
+
+
+def test_states_of_many_keys_are_kept_together(spark, tmp_path):
+    """Each key gets its newest earlier command, though there are fewer states than keys."""
+    keys, seen = 6000, {}
+
+    def handle(batch, number):
+        rows = batch.where("not is_command").select("incident_id", "earlier_at", "earlier_request", "earlier_value").collect()
+        seen[number] = sorted(map(tuple, rows))
+
+    for number, step in enumerate((1, 2)):
+        rows = spark.range(0, keys, step).selectExpr(
+            "id as incident_id", f"timestamp_micros(id + {number}) as received_at", f"9007199254740993 + id + {number} as request_id", "id % 5 as status"
+        )
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/log")
+        stream = spark.readStream.schema(rows.schema).parquet(f"{tmp_path}/log")
+        query = run_to_end(with_earlier(stream, ["incident_id"], F.col("status")), handle, f"{tmp_path}/checkpoint")
+        assert 0 < max(p.stateOperators[0].numRowsTotal for p in query.recentProgress) <= BLOCKS < keys
+    assert seen[0] == [(i, None, None, None) for i in range(keys)]
+    assert seen[1] == [(i, i, 9007199254740993 + i, i % 5) for i in range(0, keys, 2)]
