@@ -7,6 +7,7 @@ import json
 
 import pytest
 
+from caseflow.operators.quality import check_fk
 from caseflow.plans import forum, integrity, intake, notifications, status, updates, views
 from caseflow.plans.commands import comment_commands, photo_commands, post_commands, rejected, thread_commands
 from caseflow.schema import SCHEMAS
@@ -232,3 +233,14 @@ def test_validators(t):
         ("users", 5, "email", "not_null"), ("users", 5, "name", "max_length"), ("users", 5, "password_hash", "not_null"), ("users", 5, "role", "enum"),
     ]
     assert values(integrity.check_unique_all(t)) == [("users", "email", "a@campus.example.edu", 2)]
+
+
+def test_references_to_known_ids_are_not_shuffled(spark, capsys):
+    """Many rows with one status code would otherwise meet in one task."""
+    refs = spark.range(3000).selectExpr("'t' as table_name", "id as row_id", "'c' as column_name", "'p' as parent", "if(id < 2, -1 - id, 7) as value")
+    keys = spark.range(5_000_000).selectExpr("'p' as parent", "id as value")
+    orphans = check_fk(refs, keys)
+    assert sorted(values(orphans)) == [("t", 0, "c", -1), ("t", 1, "c", -2)]
+    orphans.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
