@@ -115,7 +115,7 @@ def test_links_match_all_pairs(spark, none):
 
 
 def test_grouping_near_copies_leaves_only_its_result(spark, documents):
-    """Neither intermediate tables nor shuffle files stay on disk."""
+    """Intermediate tables do not stay on disk."""
     folder = shared_folder(spark).removeprefix("file:")
     before = set(os.listdir(folder))
     found = shingle_join.linked_documents(documents)
