@@ -32,6 +32,7 @@ LEAF, FAN = 16, 8
 SMALL = 32  # sets below this size share one class
 WORDS, WORD_BITS = 1 << 18, 63  # size of the bitmap of wanted documents
 PARTS = 8  # steps at most in which pairs are verified
+PARTNERS = 16  # pairs for each set, on average, that one step verifies
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -113,15 +114,22 @@ def shared_blocks(keys: DataFrame) -> DataFrame:
 
 
 def shingles_of(documents: DataFrame) -> DataFrame:
-    """(set, shingles) of each text: its id and its sorted hashes as bytes."""
+    """(set, shingles, brief) of each text: its id, and its sorted hashes as bytes, whole and cut to 16 bits."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [found for found in shingle_sets(batch["text"]) if len(found)]
             ids = pa.array([set_id(found) for found in sets], pa.int64())
-            yield pa.record_batch([ids, pa.array([found.tobytes() for found in sets], pa.binary())], ["set", "shingles"])
+            whole = pa.array([found.tobytes() for found in sets], pa.binary())
+            brief = pa.array([(found >> np.uint64(48)).astype("<u2").tobytes() for found in sets], pa.binary())
+            yield pa.record_batch([ids, whole, brief], ["set", "shingles", "brief"])
 
-    return documents.select("text").mapInArrow(run, "set long, shingles binary")
+    return documents.select("text").mapInArrow(run, "set long, shingles binary, brief binary")
+
+
+def numbered(brief: np.ndarray) -> np.ndarray:
+    """Sorted 16-bit values made distinct: each with its place among equal ones."""
+    return (brief.astype(np.uint64) << np.uint64(32)) + (np.arange(len(brief)) - np.searchsorted(brief, brief)).astype(np.uint64)
 
 
 def vectors(column: pa.Array) -> np.ndarray:
@@ -154,14 +162,21 @@ def bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(own, "a").join(other, "b").select("a", "b", "own", "other").mapInArrow(run, "a long, b long")
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of set ids whose sets have a Jaccard similarity of 0.8 or more."""
+def similar(pairs: DataFrame, sets: DataFrame, brief: bool = False) -> DataFrame:
+    """The pairs (a, b) of set ids whose sets have a Jaccard similarity of 0.8 or more.
+
+    With `brief`, hashes are compared by 16 bits. That takes a quarter of the bytes, loses no pair
+    and may keep a few others.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
             for own, other in zip(batch["own"], batch["other"], strict=True):
-                left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (own, other))
+                if brief:
+                    left, right = (numbered(np.frombuffer(x.as_buffer(), "<u2")) for x in (own, other))
+                else:
+                    left, right = (np.frombuffer(x.as_buffer(), np.uint64) for x in (own, other))
                 both = np.concatenate((left, right))
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
@@ -169,8 +184,9 @@ def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             mask = pa.array(kept, pa.bool_())
             yield pa.record_batch([batch["a"].filter(mask), batch["b"].filter(mask)], ["a", "b"])
 
-    own = sets.select(F.col("set").alias("a"), F.col("shingles").alias("own"))
-    other = sets.select(F.col("set").alias("b"), F.col("shingles").alias("other"))
+    hashes = F.col("brief" if brief else "shingles")
+    own = sets.select(F.col("set").alias("a"), hashes.alias("own"))
+    other = sets.select(F.col("set").alias("b"), hashes.alias("other"))
     return pairs.join(own, "a").join(other, "b").select("a", "b", "own", "other").mapInArrow(run, "a long, b long")
 
 
@@ -240,21 +256,24 @@ def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
 def _joined(pairs: DataFrame, documents: DataFrame, points: DataFrame, links: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Links that hold the components of `links` and of all links among the stored `pairs` together, and their labels.
 
-    Only the texts of these sets are fetched. A pair takes the shingles of a set through a shuffle,
-    so where there are many pairs for each set, they are verified in parts. Each part leaves out the
-    pairs that those before it have joined.
+    Only the texts of these sets are fetched. A pair takes the shingles of a set through a shuffle.
+    So pairs that follow earlier `links`, most of which fail, are first compared by short hashes. Where
+    there are very many pairs for each set, they are verified in parts. Each part leaves out the pairs
+    that those before it have joined.
     """
     sets = stored(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct())
     chosen = stored(points.select("set", "doc_id").join(sets, "set").select("doc_id"))
     shingles = stored(shingles_of(texts_of(documents, chosen).dropDuplicates(["doc_id", "text"])))
-    parts = min(PARTS, pairs.count() // max(1, sets.count()) + 1)
+    if links is not None:
+        pairs = stored(similar(pairs, shingles, brief=True).distinct())
+    parts = min(PARTS, pairs.count() // max(1, PARTNERS * sets.count()) + 1)
     labels = None
     for part in range(parts):
         rest = pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(parts)) == part)
         if labels is not None:
             own, other = labels.toDF("a", "own"), labels.toDF("b", "other")
             rest = stored(rest.join(own, "a", "left").join(other, "b", "left").where("own is null or other is null or own <> other").select("a", "b"))
-        found = stored(similar(rest, shingles).distinct())
+        found = stored(similar(rest, shingles))
         links = found if links is None else links.union(found)
         labels = connected(links)
     return links, labels
@@ -308,11 +327,16 @@ def _components(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
         order = Window.partitionBy("block").orderBy(F.xxhash64("set"), "set")
         placed = stored(members.withColumn("place", F.row_number().over(order)))
         centres = placed.where(F.col("place") <= STARS).select("block", F.col("set").alias("centre"), F.col("place").alias("centre_place"))
-        stars = placed.join(centres, "block").where("place > centre_place").select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b"))
-        links, labels = _joined(stored(bounded(stars.distinct(), points)), documents, points)
-
+        stars = stored(placed.join(centres, "block").where("place > centre_place").select("set", "centre").distinct())
+        # One centre for each set joins most near copies; pairs within a component need no comparison any more.
+        nearest = stars.groupBy("set").agg(F.min_by("centre", F.struct(F.xxhash64("centre"), "centre")).alias("centre"))
+        links, labels = _joined(stored(bounded(nearest.toDF("a", "b"), points)), documents, points)
+
+        own, other = labels.toDF("set", "own"), labels.toDF("centre", "other")
+        apart = stars.join(own, "set", "left").join(other, "centre", "left").where("own is null or other is null or own <> other")
+        apart = bounded(apart.select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b")), points)
         rest = placed.where(F.col("place") > STARS).join(labels.withColumnRenamed("node", "set"), "set", "left")
-        searched = stored(_searched(rest.withColumn("label", F.coalesce("label", "set")), points))
+        searched = stored(_searched(rest.withColumn("label", F.coalesce("label", "set")), points).union(apart).distinct())
         if not searched.isEmpty():
             _, labels = _joined(searched, documents, points, links)
 

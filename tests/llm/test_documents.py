@@ -123,6 +123,29 @@ def test_grouping_near_copies_leaves_only_its_result(spark, documents):
     assert found.count() == len(TEXTS)
 
 
+def test_short_hashes_lose_no_similar_pair(spark):
+    """A set of 3,000 shingles has many hashes that share their first 16 bits."""
+    words = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(words), " ".join(words[:2500]), " ".join(words[:2100]), " ".join(words[::-1])]
+    sets = shingle_join.shingles_of(spark.createDataFrame([(text,) for text in texts], "text string"))
+    ids = [row.set for row in sets.select("set").collect()]
+    pairs = spark.createDataFrame([(a, b) for a in ids for b in ids if a < b], "a long, b long")
+    exact, brief = ({tuple(row) for row in shingle_join.similar(pairs, sets, short).collect()} for short in (False, True))
+    assert len(exact) == 2 and exact == brief
+
+
+def test_sets_are_compared_with_one_centre_first(spark, monkeypatch):
+    """Copies of one text take one comparison each before the search, not one for each centre they meet."""
+    compared = []
+    joined = shingle_join._joined
+    monkeypatch.setattr(shingle_join, "_joined", lambda pairs, *rest: compared.append(pairs.count()) or joined(pairs, *rest))
+    words = [f"w{i}" for i in range(200)]
+    texts = [" ".join([*words[:i], "changed", *words[i + 1 :]]) for i in range(0, 200, 10)]
+    found = shingle_join.linked_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {row.component_id for row in found.collect()} == {0}
+    assert compared[0] < len(texts)
+
+
 def test_wanted_texts(spark, documents):
     wanted = spark.createDataFrame([(3,), (5,), (99,)], "doc_id long")
     assert {tuple(row) for row in shingle_join.texts_of(documents, wanted).collect()} == {(3, TEXTS[3]), (5, TEXTS[5])}
