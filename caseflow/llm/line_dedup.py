Shared lines: split and hash each text once

Symptom: op7_line_bitmaps spent 227 CPU seconds per GB of documents, most of it in the JVM.
Evidence: two stages split all texts into lines and hashed them, one to count the lines and one to find those to drop; they took 52 s and 49 s of task time over 0.51 GB.
Fix: the hashes of long lines are stored as a table of short rows, and both steps read that.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 438 -> 350 s, shuffle 0.87 -> 0.87 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.29 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 2465 -> 1670 s, shuffle 8.66 -> 8.67 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 12.92 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 0.6 GB of input CPU 282 -> 232 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.39 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 73 -> 73 MB.

@@ -32,7 +32,8 @@ def dropped_lines(documents: DataFrame, least_length: int = 40, least_documents:
         "doc_id", F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content")
     )
     keyed = lines.withColumn("key", line_key(F.col("content"))).where(F.length("key") >= least_length)
-    hashed = keyed.select("doc_id", "text_hash", "line", F.xxhash64("key").alias("hash"), F.hash("key").alias("check"))
+    # Stored: these short rows are read twice, and to split and hash all texts again would cost far more.
+    hashed = stored(keyed.select("doc_id", "text_hash", "line", F.xxhash64("key").alias("hash"), F.hash("key").alias("check")))
 
     # A line may be in most documents, so they are counted in parts before its rows come together.
     by_document = hashed.groupBy("hash", "check", "doc_id").agg(F.lit(1).alias("one"))
