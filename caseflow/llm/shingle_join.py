@@ -146,7 +146,11 @@ def may_be_similar(left: np.ndarray, right: np.ndarray, sizes: np.ndarray) -> np
 
 
 def bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) that pass the bound of their count vectors."""
+    """The pairs (a, b) that pass the bound of their count vectors.
+
+    It also asks that neither set is more than a quarter larger. That is looked up first, as a size
+    takes far fewer bytes through a shuffle than a vector.
+    """
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,9 +161,12 @@ def bounded(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 mask = pa.array(may_be_similar(left, right, sizes))
                 yield pa.record_batch([part["a"].filter(mask), part["b"].filter(mask)], ["a", "b"])
 
+    sizes = sets.select("set", "n_shingles")
+    sized = pairs.join(sizes.toDF("a", "size"), "a").join(sizes.toDF("b", "other_size"), "b")
+    near = sized.where(5 * F.least("size", "other_size") >= 4 * F.greatest("size", "other_size")).select("a", "b")
     own = sets.select(F.col("set").alias("a"), F.col("counts").alias("own"))
     other = sets.select(F.col("set").alias("b"), F.col("counts").alias("other"))
-    return pairs.join(own, "a").join(other, "b").select("a", "b", "own", "other").mapInArrow(run, "a long, b long")
+    return near.join(other, "b").join(own, "a").select("a", "b", "own", "other").mapInArrow(run, "a long, b long")
 
 
 def similar(pairs: DataFrame, sets: DataFrame, brief: bool = False) -> DataFrame:
@@ -239,33 +246,37 @@ def _children(pairs: np.ndarray, levels: list, other_levels: list, depth: int) -
     return grid[(grid[:, 0] < own_count) & (grid[:, 1] < other_count)]
 
 
-def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(doc_id, text) of the `documents` whose doc_id is in the stored table `wanted`.
+def marked_rows(rows: DataFrame, key: str, wanted: DataFrame) -> DataFrame:
+    """The `rows` whose whole number `key` is in the stored table `wanted`, and few others.
 
-    A bitmap of bounded size passes these and few others, so that not all texts are shuffled.
+    A bitmap of bounded size tells them apart, so that not all rows are shuffled.
     """
-    place = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(WORDS * WORD_BITS))
+    place = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(WORDS * WORD_BITS))
     bit = F.pmod(place, F.lit(WORD_BITS)).cast("int")
     words = wanted.select(F.floor(place / WORD_BITS).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), bit).alias("own"))
     bitmap = words.groupBy("word").agg(F.bit_or("own").alias("bits"))
     marked = (F.floor(place / WORD_BITS) == F.col("word")) & (F.getbit("bits", bit) == 1)
-    passed = documents.select("doc_id", "text").join(F.broadcast(bitmap), marked, "left_semi")
-    return passed.join(wanted, "doc_id", "left_semi")
+    return rows.join(F.broadcast(bitmap), marked, "left_semi")
+
+
+def texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc_id, text) of the `documents` whose doc_id is in the stored table `wanted`."""
+    return marked_rows(documents.select("doc_id", "text"), "doc_id", wanted).join(wanted, "doc_id", "left_semi")
 
 
 def _joined(pairs: DataFrame, documents: DataFrame, points: DataFrame, links: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Links that hold the components of `links` and of all links among the stored `pairs` together, and their labels.
 
     Only the texts of these sets are fetched. A pair takes the shingles of a set through a shuffle.
-    So pairs that follow earlier `links`, most of which fail, are first compared by short hashes. Where
-    there are very many pairs for each set, they are verified in parts. Each part leaves out the pairs
-    that those before it have joined.
+    So pairs are first compared by short hashes, and whole ones are shuffled only for sets with a pair
+    left. Where there are very many pairs for each set, they are verified in parts. Each part leaves out
+    the pairs that those before it have joined.
     """
     sets = stored(pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct())
     chosen = stored(points.select("set", "doc_id").join(sets, "set").select("doc_id"))
     shingles = stored(shingles_of(texts_of(documents, chosen).dropDuplicates(["doc_id", "text"])))
-    if links is not None:
-        pairs = stored(similar(pairs, shingles, brief=True).distinct())
+    pairs = stored(similar(pairs, shingles, brief=True).distinct())
+    shingles = marked_rows(shingles, "set", pairs.select(F.explode(F.array("a", "b")).alias("set")))
     parts = min(PARTS, pairs.count() // max(1, PARTNERS * sets.count()) + 1)
     labels = None
     for part in range(parts):
@@ -321,20 +332,24 @@ def _components(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     with temporary_tables(documents.sparkSession) as keep:
         summary = keep(summaries(documents))
         members = shared_blocks(section_keys(documents))
-        points = summary.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("counts").alias("counts"))
+        points = summary.where("set is not null").groupBy("set").agg(
+            F.min("doc_id").alias("doc_id"), *(F.first(name).alias(name) for name in ("n_shingles", "counts"))
+        )
         points = stored(points)
 
         order = Window.partitionBy("block").orderBy(F.xxhash64("set"), "set")
         placed = stored(members.withColumn("place", F.row_number().over(order)))
         centres = placed.where(F.col("place") <= STARS).select("block", F.col("set").alias("centre"), F.col("place").alias("centre_place"))
-        stars = stored(placed.join(centres, "block").where("place > centre_place").select("set", "centre").distinct())
-        # One centre for each set joins most near copies; pairs within a component need no comparison any more.
-        nearest = stars.groupBy("set").agg(F.min_by("centre", F.struct(F.xxhash64("centre"), "centre")).alias("centre"))
-        links, labels = _joined(stored(bounded(nearest.toDF("a", "b"), points)), documents, points)
-
-        own, other = labels.toDF("set", "own"), labels.toDF("centre", "other")
-        apart = stars.join(own, "set", "left").join(other, "centre", "left").where("own is null or other is null or own <> other")
-        apart = bounded(apart.select(F.least("set", "centre").alias("a"), F.greatest("set", "centre").alias("b")), points)
+        stars = placed.join(centres, "block").where("place > centre_place").select(F.col("set").alias("a"), F.col("centre").alias("b"))
+        # Many centres are unlike texts with a common passage. Of those that pass the bound, one for each set joins
+        # most near copies; pairs within a component need no comparison any more.
+        stars = stored(bounded(stars.distinct(), points))
+        nearest = stars.groupBy("a").agg(F.min_by("b", F.struct(F.xxhash64("b"), "b")).alias("b"))
+        links, labels = _joined(stored(nearest), documents, points)
+
+        own, other = labels.toDF("a", "own"), labels.toDF("b", "other")
+        apart = stars.join(own, "a", "left").join(other, "b", "left").where("own is null or other is null or own <> other")
+        apart = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         rest = placed.where(F.col("place") > STARS).join(labels.withColumnRenamed("node", "set"), "set", "left")
         searched = stored(_searched(rest.withColumn("label", F.coalesce("label", "set")), points).union(apart).distinct())
         if not searched.isEmpty():

@@ -152,6 +152,20 @@ def test_sets_are_compared_with_one_centre_first(spark, monkeypatch):
     assert compared[0] < len(texts)
 
 
+def test_near_copies_join_before_the_search_despite_a_common_passage(spark, monkeypatch):
+    """Unlike texts that share a passage with all copies do not take the place of a copy as their centre."""
+    compared = []
+    joined = shingle_join._joined
+    monkeypatch.setattr(shingle_join, "_joined", lambda pairs, *rest: compared.append(pairs.count()) or joined(pairs, *rest))
+    passage, words = [f"p{i}" for i in range(80)], [f"w{i}" for i in range(160)]
+    copies = [" ".join([*passage, *words[:i], "changed", *words[i + 1 :]]) for i in range(0, 160, 8)]
+    unlike = [" ".join([*passage, *(f"u{k}x{i}" for i in range(160))]) for k in range(300)]
+    found = shingle_join.linked_documents(spark.createDataFrame(list(enumerate(copies + unlike)), "doc_id long, text string"))
+    groups = {row.doc_id: row.component_id for row in found.collect()}
+    assert groups == {i: 0 if i < len(copies) else i for i in range(len(copies + unlike))}
+    assert sum(compared) <= 2 * len(copies)
+
+
 def test_wanted_texts(spark, documents):
     wanted = spark.createDataFrame([(3,), (5,), (99,)], "doc_id long")
     assert {tuple(row) for row in shingle_join.texts_of(documents, wanted).collect()} == {(3, TEXTS[3]), (5, TEXTS[5])}
