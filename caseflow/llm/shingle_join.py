@@ -23,7 +23,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from caseflow.operators.components import connected
 from caseflow.sources.storage import stored, temporary_tables
-from caseflow.llm.words import mix, shingle_sets
+from caseflow.llm.words import map_texts, mix, shingle_sets
 
 GROUPS = 256  # coordinates of a count vector; each counts up to 65,535
 STARS = 3  # members of each block that are compared with all others before the search
@@ -68,7 +68,7 @@ def summaries(documents: DataFrame) -> DataFrame:
             yield pa.record_batch([batch["doc_id"], *columns], ["doc_id", "set", "n_shingles", "counts"])
 
     schema = "doc_id long, set long, n_shingles long, counts binary"
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, schema)
+    return map_texts(documents.select(F.col("doc_id").cast("long"), "text"), run, schema)
 
 
 def section_keys(documents: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def section_keys(documents: DataFrame) -> DataFrame:
                 lately.clear()
             yield pa.record_batch([np.concatenate(blocks), np.concatenate(sets)], ["block", "set"])
 
-    return documents.select("text").mapInArrow(run, "block long, set long")
+    return map_texts(documents.select("text"), run, "block long, set long")
 
 
 def shared_blocks(keys: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def shingles_of(documents: DataFrame) -> DataFrame:
             brief = pa.array([(found >> np.uint64(48)).astype("<u2").tobytes() for found in sets], pa.binary())
             yield pa.record_batch([ids, whole, brief], ["set", "shingles", "brief"])
 
-    return documents.select("text").mapInArrow(run, "set long, shingles binary, brief binary")
+    return map_texts(documents.select("text"), run, "set long, shingles binary, brief binary")
 
 
 def numbered(brief: np.ndarray) -> np.ndarray:
@@ -389,7 +389,7 @@ def _with_sets(documents: DataFrame) -> DataFrame:
             ids = pa.array([set_id(found) if len(found) else 0 for found in shingle_sets(batch["text"])], pa.int64())
             yield pa.record_batch([*batch.columns, ids], [*batch.schema.names, "_set"])
 
-    return documents.mapInArrow(run, StructType([*documents.schema.fields, StructField("_set", LongType())]))
+    return map_texts(documents, run, StructType([*documents.schema.fields, StructField("_set", LongType())]))
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
